@@ -59,17 +59,20 @@ def has_gateway_column(payments: DataFrame) -> bool:
 
 
 def accepted_payments(payments: DataFrame, gateway: str = PAYMENT_GATEWAY, status: str = PAYMENT_SUCCESS_STATUS,
-                      filter_gateway: bool | None = None) -> DataFrame:
+                      filter_gateway: bool | Column | None = None) -> DataFrame:
     """Payments of the payment channel.
 
     The gateway test applies only when the export has a gateway column
     (``filter_gateway=None`` detects it from the conformed schema); without one,
-    every accepted payment belongs to the channel.
+    every accepted payment belongs to the channel.  A boolean column decides per
+    row, for inputs stacked from exports with and without the column.
     """
     if filter_gateway is None:
         filter_gateway = has_gateway_column(payments)
     cond = status_is("status", status)
-    if filter_gateway:
+    if isinstance(filter_gateway, Column):
+        cond = cond & (~filter_gateway | gateway_is("pg_type", gateway))
+    elif filter_gateway:
         cond = gateway_is("pg_type", gateway) & cond
     return payments.where(cond)
 

@@ -156,8 +156,12 @@ def conform_territory(raw: DataFrame, table: str = "asm_territory") -> DataFrame
 
 
 def conform_orders(raw: DataFrame, table: str = "pg_orders", order_col: str | None = ROW_ORDER,
-                   fields: tuple[Field, ...] = ORDER_FIELDS) -> DataFrame:
-    """Orders in canonical form, file order kept, lenient amount and date."""
+                   fields: tuple[Field, ...] = ORDER_FIELDS, keep_raw: bool = False) -> DataFrame:
+    """Orders in canonical form, file order kept, lenient amount and date.
+
+    With ``keep_raw`` the source texts of the amount and the date are kept as
+    ``amount_raw`` and ``added_date_raw`` for quality checks.
+    """
     order = _order_column(raw, order_col)
     names = [c for c in raw.columns if c != order_col]
     found = require(names, fields, table)
@@ -186,6 +190,14 @@ def conform_orders(raw: DataFrame, table: str = "pg_orders", order_col: str | No
             if date is not None
             else F.lit(None).cast("timestamp_ntz").alias("added_date", metadata=meta(None))
         ),
+        *(
+            [
+                F.col(cols[amount]).cast("string").alias("amount_raw"),
+                (F.col(cols[date]).cast("string") if date is not None else F.lit(None).cast("string")).alias("added_date_raw"),
+            ]
+            if keep_raw
+            else []
+        ),
     )
 
 
@@ -196,8 +208,11 @@ def _timestamp(col: Column, data_type: T.DataType) -> Column:
 
 
 def conform_payments(raw: DataFrame, table: str = "pg_payments", order_col: str | None = ROW_ORDER,
-                     fields: tuple[Field, ...] = PAYMENT_FIELDS) -> DataFrame:
-    """Payments in canonical form: ids and labels unchanged, lenient amount, file order kept."""
+                     fields: tuple[Field, ...] = PAYMENT_FIELDS, keep_raw: bool = False) -> DataFrame:
+    """Payments in canonical form: ids and labels unchanged, lenient amount, file order kept.
+
+    With ``keep_raw`` the source text of the amount is kept as ``total_amount_raw``.
+    """
     order = _order_column(raw, order_col)
     names = [c for c in raw.columns if c != order_col]
     found = require(names, fields, table)
@@ -229,6 +244,7 @@ def conform_payments(raw: DataFrame, table: str = "pg_payments", order_col: str
             if created is not None
             else F.lit(None).cast("timestamp_ntz").alias("created_at", metadata={SOURCE_KEY: None})
         ),
+        *([F.col(cols[pos("total_amount")]).cast("string").alias("total_amount_raw")] if keep_raw else []),
     )
 
 

@@ -191,8 +191,12 @@ def _match_headers(headers: dict[int, str | None], spec: tuple[SheetColumn, ...]
 
 
 def decode_workbook(path: str, content: bytes, spec: tuple[SheetColumn, ...],
-                    null_markers: tuple[str, ...] = NULL_MARKERS) -> Iterator[tuple]:
-    """Records of one workbook as tuples (source_file, sheet_row, *spec columns)."""
+                    null_markers: tuple[str, ...] = NULL_MARKERS, with_present: bool = False) -> Iterator[tuple]:
+    """Records of one workbook as tuples (source_file, sheet_row, *spec columns).
+
+    ``with_present`` appends the comma-separated names of the spec columns whose
+    header the file has, so later steps can tell an absent column from blanks.
+    """
     markers = frozenset(null_markers)
     rows = iter_sheet_rows(content)
     header_row = next(rows, None)
@@ -202,6 +206,7 @@ def decode_workbook(path: str, content: bytes, spec: tuple[SheetColumn, ...],
     if missing:
         raise WorkbookHeaderError(f"{path}: missing required header(s): {', '.join(missing)}")
     positions = [found[c.name] for c in spec]
+    present = ",".join(c.name for c in spec if found[c.name] is not None)
     for row_no, cells in rows:
         if not any(v not in (None, "") for v in cells.values()):
             continue
@@ -209,16 +214,20 @@ def decode_workbook(path: str, content: bytes, spec: tuple[SheetColumn, ...],
         for p in positions:
             v = None if p is None else cells.get(p)
             values.append(None if v is None or v in markers else v)
+        if with_present:
+            values.append(present)
         yield (path, row_no, *values)
 
 
-def _decode_partition(spec: tuple[SheetColumn, ...], null_markers: tuple[str, ...], batch_rows: int):
+def _decode_partition(spec: tuple[SheetColumn, ...], null_markers: tuple[str, ...], batch_rows: int,
+                      with_present: bool):
     import pyarrow as pa
 
-    names = ["source_file", "sheet_row", *[c.name for c in spec]]
+    extra = ["present"] if with_present else []
+    names = ["source_file", "sheet_row", *[c.name for c in spec], *extra]
     schema = pa.schema(
         [pa.field("source_file", pa.string()), pa.field("sheet_row", pa.int32())]
-        + [pa.field(c.name, pa.string()) for c in spec]
+        + [pa.field(n, pa.string()) for n in names[2:]]
     )
 
     def run(batches):
@@ -227,7 +236,7 @@ def _decode_partition(spec: tuple[SheetColumn, ...], null_markers: tuple[str, ..
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
-                for record in decode_workbook(path, content, spec, null_markers):
+                for record in decode_workbook(path, content, spec, null_markers, with_present):
                     buffer.append(record)
                     if len(buffer) >= batch_rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*buffer), schema)], names=names)
@@ -238,8 +247,9 @@ def _decode_partition(spec: tuple[SheetColumn, ...], null_markers: tuple[str, ..
     return run
 
 
-def sheet_schema(spec: tuple[SheetColumn, ...]) -> str:
-    return ", ".join(["source_file string", "sheet_row int", *[f"{c.name} string" for c in spec]])
+def sheet_schema(spec: tuple[SheetColumn, ...], with_present: bool = False) -> str:
+    extra = ["present string"] if with_present else []
+    return ", ".join(["source_file string", "sheet_row int", *[f"{c.name} string" for c in spec], *extra])
 
 
 def file_name(path_col: str = "path"):
@@ -248,7 +258,7 @@ def file_name(path_col: str = "path"):
 
 def scan_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...], prefix: str | None = None,
                    null_markers: tuple[str, ...] = NULL_MARKERS, batch_rows: int = 8192,
-                   files_per_task: int = 1) -> DataFrame:
+                   files_per_task: int = 1, with_present: bool = False) -> DataFrame:
     """Decode workbook files into one table of records.
 
     ``files`` has one row per file with ``path`` and ``content`` columns: the
@@ -263,7 +273,8 @@ def scan_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...], prefix: str
     cap = max(1, spark.sparkContext.defaultParallelism * 64)
     n_parts = max(1, min(cap, -(-n_files // max(1, files_per_task))))
     spread = chosen.repartition(n_parts, "path")
-    return spread.mapInArrow(_decode_partition(spec, tuple(null_markers), batch_rows), sheet_schema(spec))
+    decode = _decode_partition(spec, tuple(null_markers), batch_rows, with_present)
+    return spread.mapInArrow(decode, sheet_schema(spec, with_present))
 
 
 def scan_order_workbooks(files: DataFrame, **kw) -> DataFrame:
