@@ -26,8 +26,9 @@ DAY_FIRST_SHAPE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 TITLE_PREFIX = "ASM WISE PG BUSINESS WITH MERCHANT COUNT "
 
 
-def _field(text: Column, shape: str, idx: int) -> Column:
-    return F.regexp_extract(text, shape, idx).try_cast("int")
+def _int(text: Column, pos: int, length: int) -> Column:
+    # the shape test has already guaranteed digits at these positions
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
@@ -36,24 +37,22 @@ def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Co
 
 
 def lenient_timestamp(raw: Column | str) -> Column:
-    """The local timestamp of a valid date text, or null."""
+    """The local timestamp of a valid date text, or null.
+
+    The shape test is one regular expression per family of forms; fields are
+    then taken by position, which the shape fixes.
+    """
     text = (F.col(raw) if isinstance(raw, str) else raw).cast("string")
-    iso_time_given = F.regexp_extract(text, ISO_SHAPE, 4) != ""
+    has_time = F.length(text) > 10
+    zero = F.lit(0)
     iso = _assemble(
-        _field(text, ISO_SHAPE, 1),
-        _field(text, ISO_SHAPE, 2),
-        _field(text, ISO_SHAPE, 3),
-        F.when(iso_time_given, _field(text, ISO_SHAPE, 4)).otherwise(F.lit(0)),
-        F.when(iso_time_given, _field(text, ISO_SHAPE, 5)).otherwise(F.lit(0)),
-        F.when(iso_time_given, _field(text, ISO_SHAPE, 6)).otherwise(F.lit(0)),
+        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2),
+        F.when(has_time, _int(text, 12, 2)).otherwise(zero),
+        F.when(has_time, _int(text, 15, 2)).otherwise(zero),
+        F.when(has_time, _int(text, 18, 2)).otherwise(zero),
     )
     day_first = _assemble(
-        _field(text, DAY_FIRST_SHAPE, 3),
-        _field(text, DAY_FIRST_SHAPE, 2),
-        _field(text, DAY_FIRST_SHAPE, 1),
-        _field(text, DAY_FIRST_SHAPE, 4),
-        _field(text, DAY_FIRST_SHAPE, 5),
-        F.lit(0),
+        _int(text, 7, 4), _int(text, 4, 2), _int(text, 1, 2), _int(text, 12, 2), _int(text, 15, 2), zero,
     )
     return (
         F.when(text.rlike(ISO_SHAPE), iso)
