@@ -332,3 +332,7 @@ SELECT CAST(date_trunc('hour', created_at) AS TIMESTAMP) AS window_start, head,
        CAST(count(*) AS BIGINT) AS rows
 FROM apt WHERE head IS NOT NULL AND asmname IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+# The streaming jobs end at the batch jobs' results once the whole table is read.
+STREAMING_ASM_REPORT_SQL = ASM_PG_BUSINESS_REPORT_SQL
+STREAMING_PG2_BY_ASM_SQL = CHANNEL_PG2_SQL
