@@ -121,6 +121,33 @@ def with_display_headers(report_df: DataFrame) -> DataFrame:
     return report_df.select(*[F.col(c).alias(DISPLAY_HEADERS.get(c, c)) for c in report_df.columns])
 
 
+#: Types of the report's columns, for reading a written report back.
+REPORT_TYPES = {
+    "title": "string", "line_no": "int", "row_kind": "string", "head": "string", "asm": "string",
+    "ftd_pg2": "decimal(28,2)", "outlets_pg2": "bigint", "ftd_pg5": "decimal(28,2)", "outlets_pg5": "bigint",
+    "total_pg": "decimal(28,2)", "total_outlets": "bigint",
+}
+
+
+def read_report_csv(spark, path: str) -> DataFrame:
+    """Read a report written as CSV with display headers back to canonical names and types."""
+    raw = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    canonical = {v: k for k, v in DISPLAY_HEADERS.items()}
+    cols = []
+    for header in raw.columns:
+        name = canonical.get(header, header)
+        col = F.col(f"`{header}`").cast(REPORT_TYPES.get(name, "string"))
+        if name == "asm":
+            col = F.coalesce(col, F.lit(""))
+        cols.append(col.alias(name))
+    return raw.select(*cols)
+
+
 def write_report(report_df: DataFrame, title_text: str, path: str, fmt: str = "parquet",
                  display_headers: bool = False) -> None:
     """Write the report with its title line to ``path``, replacing any previous output there.
@@ -133,6 +160,9 @@ def write_report(report_df: DataFrame, title_text: str, path: str, fmt: str = "p
         out = with_display_headers(out)
     writer = out.coalesce(1).write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # names keep their spaces: a head with a trailing space is its own head
+        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        ).csv(path)
     else:
         writer.format(fmt).save(path)

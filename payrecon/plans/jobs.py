@@ -287,6 +287,15 @@ def asm_pg_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*rep.REPORT_COLUMNS)
 
 
+def report_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report written as CSV under its display headers with its title, then read back."""
+    rec = reconciliation(spark, tables_dir)
+    path = job_path(spark, "report_csv")
+    title_text = rec.report_title().first()["title"]
+    rep.write_report(rec.report, title_text, path, fmt="csv", display_headers=True)
+    return rep.read_report_csv(spark, path)
+
+
 def report_sql_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation(spark, tables_dir, null_keys_match=False).report
 

@@ -8,8 +8,9 @@ For Parquet the position inside a file is Spark's hidden ``_metadata.row_index``
 column, read together with the data; no extra pass is made over a table stored as
 one file.  When a table spans several files, the offset of each file is the row
 count of all files before it: one tiny aggregate per file, a running sum over the
-file list, and a broadcast join whose size is bounded by the number of input
-files (known from the file listing before any job runs).
+file list, and a join against that offset table, broadcast while the number of
+input files (known from the file listing before any job runs) stays under
+``FILE_OFFSETS_BROADCAST_MAX``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 ROW_ORDER = "row_order"
 
+#: Largest number of input files whose offset table is broadcast (about 100 bytes a file).
+FILE_OFFSETS_BROADCAST_MAX = 100_000
+
 #: The export tables a reconciliation reads.
 TERRITORY_TABLE = "asm_territory"
 ORDERS_TABLE = "pg_orders"
@@ -54,7 +58,7 @@ def number_rows(df: DataFrame, file_col: str, pos: Column, n_files: int | None,
     if n_files is not None and n_files <= 1:
         return df.withColumn(out, pos.cast("bigint"))
     offsets = file_offsets(df, file_col)
-    if n_files is not None:
+    if n_files is not None and n_files <= FILE_OFFSETS_BROADCAST_MAX:
         offsets = F.broadcast(offsets)
     return df.join(offsets, file_col, "left").withColumn(out, (F.col("_offset") + pos).cast("bigint")).drop("_offset")
 
