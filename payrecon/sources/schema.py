@@ -207,14 +207,33 @@ def _timestamp(col: Column, data_type: T.DataType) -> Column:
     return lenient_timestamp(col)
 
 
+def loose_amount_header(columns: list[str]) -> str | None:
+    """The first header naming a total amount, else the first naming an amount (any case)."""
+    lower = [(c, c.lower()) for c in columns]
+    for c, low in lower:
+        if "total" in low and "amount" in low:
+            return c
+    return next((c for c, low in lower if "amount" in low), None)
+
+
 def conform_payments(raw: DataFrame, table: str = "pg_payments", order_col: str | None = ROW_ORDER,
-                     fields: tuple[Field, ...] = PAYMENT_FIELDS, keep_raw: bool = False) -> DataFrame:
+                     fields: tuple[Field, ...] = PAYMENT_FIELDS, keep_raw: bool = False,
+                     strict: bool = True) -> DataFrame:
     """Payments in canonical form: ids and labels unchanged, lenient amount, file order kept.
 
-    With ``keep_raw`` the source text of the amount is kept as ``total_amount_raw``.
+    The amount comes from the exact amount header.  Only when that header is
+    absent and ``strict`` is false, the first header naming a total amount (else
+    any amount) serves instead.  With ``keep_raw`` the source text of the amount
+    is kept as ``total_amount_raw``.
     """
     order = _order_column(raw, order_col)
     names = [c for c in raw.columns if c != order_col]
+    amount_field = next(f for f in fields if f.canonical == "total_amount")
+    if not strict and amount_field.header not in names:
+        fallback = loose_amount_header(names)
+        if fallback is not None:
+            fields = tuple(Field(f.canonical, fallback, f.required, False, f.checked) if f is amount_field else f
+                           for f in fields)
     found = require(names, fields, table)
     df, cols = _positional(raw)
     if order_col:

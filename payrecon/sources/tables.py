@@ -67,6 +67,9 @@ def read_with_file_order(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet at ``path`` and add ``row_order`` in file order."""
     raw = spark.read.parquet(path)
     n_files = len(raw.inputFiles())
+    if n_files <= 1:
+        # one file: the position in the file is the row's place in the table
+        return raw.select("*", F.col("_metadata.row_index").cast("bigint").alias(ROW_ORDER))
     scan = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
     return number_rows(scan, "_file", F.col("_pos"), n_files).drop("_file", "_pos")
 

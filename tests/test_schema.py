@@ -131,3 +131,17 @@ def test_input_schema_check_fails_before_work(spark):
     assert err.value.missing == ["head", "asmname", "parentcode"]
     rows_ = input_schema_check(spark, ["code"], ["RequestNo"], ["OrderId"], fail=False).collect()
     assert {r["table_name"] for r in rows_ if not r["ok"]} == {"asm_territory", "pg_orders", "pg_payments"}
+
+
+def test_loose_amount_header_only_when_asked(frame):
+    payments = rename_header(PAYMENTS, "Total Amount", "Paid Total Amount (INR)")
+    with pytest.raises(MissingColumnsError):
+        conform_payments(frame(payments), fields=PAYMENT_SHEET_FIELDS)
+    loose = conform_payments(frame(payments), fields=PAYMENT_SHEET_FIELDS, strict=False)
+    strict = conform_payments(frame(PAYMENTS), fields=PAYMENT_SHEET_FIELDS)
+    assert [r["total_amount"] for r in loose.collect()] == [r["total_amount"] for r in strict.collect()]
+    # an exact header always wins over a looser match standing before it
+    both = PAYMENTS.strip("\n").split("\n")
+    both = ["Refund Total Amount," + both[0]] + ["1.00," + line for line in both[1:]]
+    exact = conform_payments(frame("\n".join(both)), fields=PAYMENT_SHEET_FIELDS, strict=False)
+    assert [r["total_amount"] for r in exact.collect()] == [r["total_amount"] for r in strict.collect()]
