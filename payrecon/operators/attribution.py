@@ -15,8 +15,11 @@ every null territory code (the lookup behaves like a dataframe merge); pass
 Physical plan: the territory map is a dimension of fixed size, so it is
 broadcast once its row count has been checked against a bound
 (``fits_broadcast``); the hot trading code that carries a large share of all
-rows then never meets a shuffle.  Above the bound the join is a plain shuffle
-join and adaptive execution splits skewed partitions.  The payment-to-order join
+rows then never meets a shuffle.  Above the bound the join is a salted shuffle
+join: every territory row is copied into ``SALT_BUCKETS`` buckets and every
+fact row picks one bucket from its position, so one hot code (or the null code
+shared by all payments without an order) spreads over that many reducers
+instead of one.  The payment-to-order join
 is the one large-to-large join; payments without an order number cannot match,
 so their null key is replaced by a value no order number can take, spread by
 the row's position, to keep those rows from piling onto one reducer.
@@ -41,6 +44,8 @@ from payrecon.sources.schema import source_column
 
 #: Largest territory map, in rows, that is broadcast to every task.
 TERRITORY_BROADCAST_MAX_ROWS = 500_000
+#: Copies of each territory row in a shuffled lookup; a hot code spreads over this many tasks.
+SALT_BUCKETS = 32
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = TERRITORY_BROADCAST_MAX_ROWS) -> bool:
@@ -86,21 +91,39 @@ def territory_lookup(territory: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(rows: DataFrame, buckets: int) -> Column:
+    # a deterministic bucket per row: from its file position when it has one
+    spread = F.col("row_order") if "row_order" in rows.columns else F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+    return F.pmod(F.xxhash64(spread), F.lit(buckets)).cast("int")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str, *, null_keys_match: bool,
+                broadcast: bool, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Left join of fact rows to a lookup on one key: broadcast, or salted when shuffled."""
+    if broadcast:
+        left, right = rows, F.broadcast(lookup)
+    else:
+        right = lookup.withColumn("_l_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        left = rows.withColumn("_salt", _bucket(rows, salt_buckets))
+    key = left[row_key].eqNullSafe(right[lookup_key]) if null_keys_match else left[row_key] == right[lookup_key]
+    if not broadcast:
+        key = key & (left["_salt"] == right["_l_salt"])
+    joined = left.join(right, key, "left")
+    return joined.drop("_l_salt", "_salt") if not broadcast else joined
+
+
 def attribute(rows: DataFrame, territory: DataFrame, *, null_keys_match: bool = True,
-              broadcast: bool | None = None) -> DataFrame:
+              broadcast: bool | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Rows with ``head``, ``asmname`` and ``mapped`` from the territory rows sharing their code.
 
     One output row per equal territory row; with none, one row with null head
     and asmname and ``mapped`` false.  ``mapped`` is true even when the matched
     territory row has a null head.
     """
-    lookup = territory_lookup(territory)
     if broadcast is None:
         broadcast = fits_broadcast(territory)
-    if broadcast:
-        lookup = F.broadcast(lookup)
-    key = rows["code"].eqNullSafe(lookup["_t_code"]) if null_keys_match else rows["code"] == lookup["_t_code"]
-    joined = rows.join(lookup, key, "left")
+    joined = lookup_join(rows, territory_lookup(territory), "code", "_t_code", null_keys_match=null_keys_match,
+                         broadcast=broadcast, salt_buckets=salt_buckets)
     return joined.withColumn("mapped", F.coalesce(F.col("_t_hit"), F.lit(False))).drop("_t_code", "_t_hit")
 
 

@@ -23,10 +23,11 @@ LEAKAGE_CATEGORIES = (
 )
 
 
-def _pairs(df: DataFrame) -> DataFrame:
-    # (head, asm) pairs of a per-ASM result: one row per known ASM at most, so
-    # bounded by the territory map and safe to broadcast
-    return F.broadcast(df.select("head", "asm").distinct())
+def _pairs(rec: Reconciliation, df: DataFrame) -> DataFrame:
+    # (head, asm) pairs of a per-ASM result: at most one row per territory row,
+    # so broadcast whenever the territory map itself is
+    pairs = df.select("head", "asm").distinct()
+    return F.broadcast(pairs) if rec.broadcast_territory else pairs
 
 
 def unmatched_reason() -> Column:
@@ -74,12 +75,12 @@ def suppressed(rec: Reconciliation) -> DataFrame:
 
 def idle_asms(rec: Reconciliation) -> DataFrame:
     """Known ASMs with no credited row at all."""
-    return rec.roster.join(_pairs(rec.channel_comparison), ["head", "asm"], "left_anti")
+    return rec.roster.join(_pairs(rec, rec.channel_comparison), ["head", "asm"], "left_anti")
 
 
 def money_leakage(rec: Reconciliation) -> DataFrame:
     """Rows and money of each channel by where they end up; always all eleven categories."""
-    supp = _pairs(suppressed(rec)).withColumn("_supp", F.lit(True))
+    supp = _pairs(rec, suppressed(rec)).withColumn("_supp", F.lit(True))
 
     def categorise(df: DataFrame, prefix: str, amount: str, has_order: bool) -> DataFrame:
         tagged = df.select(
@@ -136,12 +137,10 @@ def payment_fanout(rec: Reconciliation) -> DataFrame:
     then one lookup per payment.
     """
     territory = rec.territory
-    per_code = territory.groupBy("code").agg(F.count(F.lit(1)).alias("_tcount"))
-    lookup = F.broadcast(per_code) if rec.broadcast_territory else per_code
-    key = rec.orders["code"].eqNullSafe(lookup["code"]) if rec.null_keys_match else rec.orders["code"] == lookup["code"]
+    per_code = territory.groupBy(F.col("code").alias("_t_code")).agg(F.count(F.lit(1)).alias("_tcount"))
     per_order = (
-        rec.orders.select("request_no", "code")
-        .join(lookup, key, "left")
+        att.lookup_join(rec.orders.select("row_order", "request_no", "code"), per_code, "code", "_t_code",
+                        null_keys_match=rec.null_keys_match, broadcast=rec.broadcast_territory)
         .groupBy("request_no")
         .agg(F.count(F.lit(1)).alias("_orders"), F.sum(F.coalesce(F.col("_tcount"), F.lit(1))).alias("_attributed"))
     )
@@ -167,7 +166,7 @@ def payment_fanout(rec: Reconciliation) -> DataFrame:
 def _reported_outlets(rec: Reconciliation) -> DataFrame:
     """Per-outlet totals of credited pairs that the report shows, retailer non-null."""
     outlets = rec.outlets.where(F.col("head").isNotNull() & F.col("retailer").isNotNull())
-    return outlets.join(_pairs(rec.asm_summary), ["head", "asm"], "left_semi")
+    return outlets.join(_pairs(rec, rec.asm_summary), ["head", "asm"], "left_semi")
 
 
 def multi_asm_retailers(rec: Reconciliation) -> DataFrame:

@@ -59,9 +59,10 @@ def test_report_matches_brute_force(spark, territory, orders, payments, null_key
     got = as_tuples(rec.report)
     assert got == want
     assert rec.unmatched.first()["amount"] == unmatched
-    # the same answer whatever the partitioning of the inputs
+    # the same answer whatever the partitioning of the inputs, and with the salted lookup
     shuffled = Reconciliation(t.repartition(3), o.repartition(5, "code"), p.repartition(2),
-                              null_keys_match=null_keys_match, filter_payment_gateway=True)
+                              null_keys_match=null_keys_match, filter_payment_gateway=True,
+                              broadcast_territory=False)
     assert as_tuples(shuffled.report) == want
 
 

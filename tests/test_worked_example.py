@@ -107,3 +107,12 @@ def test_sql_null_keys(frame):
     rec = build(frame, territory=_add_lines(TERRITORY, ",West,ASM-G,P4"), null_keys_match=False)
     assert _grand(rec.report) == ("375.50", 3, "354.00", 3, "729.50", 5)
     assert rec.report.count() == 6
+
+
+def test_salted_lookup_gives_the_same_report(frame):
+    # the shuffled, salted territory lookup used above the broadcast bound
+    assert rows(build(frame, broadcast_territory=False).report) == EXPECTED_REPORT
+    variant = build(frame, territory=_add_lines(TERRITORY, ",West,ASM-G,P4", "C3,South,ASM-C,P2"),
+                    broadcast_territory=False)
+    same = build(frame, territory=_add_lines(TERRITORY, ",West,ASM-G,P4", "C3,South,ASM-C,P2"))
+    assert rows(variant.report) == rows(same.report)
