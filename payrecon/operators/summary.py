@@ -35,14 +35,15 @@ PG5 = "PG-5"
 MEASURES = ("ftd_pg2", "outlets_pg2", "ftd_pg5", "outlets_pg5", "total_pg", "total_outlets")
 
 
-def credited(attributed: DataFrame) -> Column:
+def credited() -> Column:
+    """An attributed row is credited when it reached both a head and an ASM."""
     return F.col("head").isNotNull() & F.col("asmname").isNotNull()
 
 
 def channel_rows(attributed: DataFrame, channel: str, amount_col: str, keys: Sequence[str] = (),
                  keep_unmatched: bool = False) -> DataFrame:
     """Activity rows of one channel: credited rows, plus the unmatched bucket if asked."""
-    is_credited = credited(attributed)
+    is_credited = credited()
     rows = attributed.where(is_credited | F.col("head").isNull()) if keep_unmatched else attributed.where(is_credited)
     return rows.select(
         *keys,
@@ -129,7 +130,7 @@ def unmatched_totals(per_asm: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def channel_summary(attributed: DataFrame, amount_col: str, ftd: str, outlets: str,
                     keys: Sequence[str] = ()) -> DataFrame:
     """One channel on its own: money and distinct non-null retailers per (head, asm)."""
-    rows = attributed.where(credited(attributed))
+    rows = attributed.where(credited())
     return rows.groupBy(*keys, F.col("head"), F.col("asmname").alias("asm")).agg(
         as_total(F.sum(amount_col)).alias(ftd),
         F.count_distinct("retailer").alias(outlets),

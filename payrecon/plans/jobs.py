@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.operators import approx as apx
+from payrecon.operators import attribution as att
 from payrecon.operators import quality as qual
 from payrecon.operators import report as rep
 from payrecon.operators import summary as summ
@@ -147,9 +148,7 @@ def accepted_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accepted_payments_from(payments_df: DataFrame) -> DataFrame:
     """Accepted payments of conformed payments, with the gateway test decided by their headers."""
-    from payrecon.operators.attribution import accepted_payments as accepted
-
-    return accepted(payments_df).select("row_order", "payment_id", "order_id", "total_amount")
+    return att.accepted_payments(payments_df).select("row_order", "payment_id", "order_id", "total_amount")
 
 
 def attribute_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

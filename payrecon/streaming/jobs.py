@@ -34,9 +34,12 @@ from payrecon.functions.money import as_total
 from payrecon.operators import attribution as att
 from payrecon.operators import report as rep
 from payrecon.operators import summary as summ
+from payrecon.plans import jobs
+from payrecon.plans.diagnostics import unmatched_payment_anomalies
 from payrecon.plans.reconciliation import Reconciliation
 from payrecon.sources.schema import conform_orders, conform_payments
-from payrecon.streaming.sources import read_stream
+from payrecon.sources.tables import ORDERS_TABLE, PAYMENTS_TABLE, table_path
+from payrecon.streaming.sources import read_stream, stream_home
 
 POSITION = "_pos"
 
@@ -125,7 +128,7 @@ def stream_hourly_pg5(spark: SparkSession, payments_path: str, orders: DataFrame
     broadcast = att.fits_broadcast(territory)
     attributed, _ = _credited_payment_stream(read_stream(spark, payments_path, max_files_per_trigger), orders,
                                              territory, broadcast, keep_unmatched=False)
-    credited = attributed.where(summ.credited(attributed))
+    credited = attributed.where(summ.credited())
     state = credited.groupBy(
         F.window("created_at", "1 hour").start.alias("window_start"),
         F.col("head"), F.col("asmname").alias("asm"), F.col("retailer"),
@@ -156,8 +159,6 @@ def _ledger_offsets(session: SparkSession, batch: DataFrame, ledger_path: str, b
 def stream_unmatched_alerts(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame,
                             home: str, once: bool = True, max_files_per_trigger: int | None = None):
     """Append every unmatched accepted payment once to the alert table at ``home/alerts``."""
-    from payrecon.plans.diagnostics import unmatched_payment_anomalies
-
     broadcast = att.fits_broadcast(territory)
     out_path = f"{home}/alerts"
     ledger_path = f"{home}/ledger"
@@ -181,17 +182,12 @@ def stream_unmatched_alerts(spark: SparkSession, payments_path: str, orders: Dat
 # -- the jobs over a folder of export tables ----------------------------------------
 
 
-def _tables(spark: SparkSession, tables_dir: str):
-    from payrecon.plans import jobs
-
+def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return jobs.territory(spark, tables_dir), jobs.orders(spark, tables_dir)
 
 
 def streaming_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report kept current while ``pg_payments`` streams in; returns the published report."""
-    from payrecon.sources.tables import PAYMENTS_TABLE, table_path
-    from payrecon.streaming.sources import stream_home
-
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
     out = stream_report(spark, source, orders, territory, stream_home(spark, "asm_report", source))
@@ -199,19 +195,12 @@ def streaming_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_pg2_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from payrecon.plans import jobs
-    from payrecon.sources.tables import ORDERS_TABLE, table_path
-    from payrecon.streaming.sources import stream_home
-
     source = table_path(tables_dir, ORDERS_TABLE)
     out = stream_pg2_by_asm(spark, source, jobs.territory(spark, tables_dir), stream_home(spark, "pg2_by_asm", source))
     return spark.read.parquet(out).select("head", "asm", "ftd_pg2", "outlets_pg2")
 
 
 def hourly_pg5_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from payrecon.sources.tables import PAYMENTS_TABLE, table_path
-    from payrecon.streaming.sources import stream_home
-
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
     out = stream_hourly_pg5(spark, source, orders, territory, stream_home(spark, "hourly_pg5", source))
@@ -219,9 +208,6 @@ def hourly_pg5_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_unmatched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from payrecon.sources.tables import PAYMENTS_TABLE, table_path
-    from payrecon.streaming.sources import stream_home
-
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
     out = stream_unmatched_alerts(spark, source, orders, territory, stream_home(spark, "unmatched_alerts", source))
