@@ -1,5 +1,10 @@
 """The report once per export batch, straight from spreadsheet files.
 
+Order workbooks must carry ``RequestNo``, ``code`` and ``Retailer`` exactly as
+spelled; status, gateway, amount and date headers may come in any case, and the
+date column may be missing.  A file missing a required header fails the job with
+its name and the missing headers.
+
 A batch is one day folder and one file-name suffix: ``<day>/orders_<part>`` and
 ``<day>/payments_<part>`` belong together, and the batch is named
 ``<day>/<part>``.  Both kinds of workbook are decoded in parallel, conformed, and
@@ -20,7 +25,7 @@ from payrecon.operators import report as rep
 from payrecon.plans.reconciliation import Reconciliation
 from payrecon.sources.schema import SOURCE_KEY
 from payrecon.sources.tables import number_rows
-from payrecon.sources.workbook import scan_order_workbooks, scan_payment_workbooks
+from payrecon.sources.workbook import ORDER_REPORT_SHEET, scan_order_workbooks, scan_payment_workbooks
 
 BATCH = "batch"
 
@@ -69,7 +74,7 @@ def sheet_payments(rows: DataFrame) -> DataFrame:
 
 
 def batch_reconciliation(files: DataFrame, territory: DataFrame, **kw) -> Reconciliation:
-    orders = sheet_orders(scan_order_workbooks(files))
+    orders = sheet_orders(scan_order_workbooks(files, ORDER_REPORT_SHEET))
     payments = sheet_payments(scan_payment_workbooks(files, with_present=True))
     return Reconciliation(territory, orders, payments, scope=(BATCH,),
                           filter_payment_gateway=F.col("_gateway_column"), **kw)

@@ -65,6 +65,18 @@ ORDER_SHEET = (
     SheetColumn("added_date", "AddedDate", required=False, any_case=True),
 )
 
+# Order export workbooks as the report reads them: identifiers exact, the
+# status, gateway, amount and date headers in any case.
+ORDER_REPORT_SHEET = (
+    SheetColumn("request_no", "RequestNo"),
+    SheetColumn("code", "code"),
+    SheetColumn("retailer", "Retailer"),
+    SheetColumn("status", "Status", any_case=True),
+    SheetColumn("pg_type", "PGType", any_case=True),
+    SheetColumn("amount", "Amount", any_case=True),
+    SheetColumn("added_date", "AddedDate", required=False, any_case=True),
+)
+
 # Payment export workbooks: headers found by exact name, in any position.
 PAYMENT_SHEET = (
     SheetColumn("payment_id", "Payment Id", required=False),
@@ -277,9 +289,9 @@ def scan_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...], prefix: str
     return spread.mapInArrow(decode, sheet_schema(spec, with_present))
 
 
-def scan_order_workbooks(files: DataFrame, **kw) -> DataFrame:
+def scan_order_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...] = ORDER_SHEET, **kw) -> DataFrame:
     """Order-export workbooks (file names starting ``orders_``) as one table."""
-    return scan_workbooks(files, ORDER_SHEET, ORDERS_PREFIX, **kw)
+    return scan_workbooks(files, spec, ORDERS_PREFIX, **kw)
 
 
 def scan_payment_workbooks(files: DataFrame, **kw) -> DataFrame:

@@ -38,11 +38,15 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return stream.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
 
 
+#: Layout version of the streaming state; a new layout starts fresh checkpoints.
+STATE_VERSION = "v1"
+
+
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint and output folder of one streaming job over one source.
 
-    The source path is part of the name, so a checkpoint never resumes over
-    another source's files.
+    The source path and the state layout version are part of the name, so a
+    checkpoint never resumes over another source's files or an older layout.
     """
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return job_path(spark, "streams", job, digest)
+    return job_path(spark, "streams", job, STATE_VERSION, digest)

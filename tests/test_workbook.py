@@ -81,11 +81,13 @@ def test_scan_fails_naming_file(spark):
 
 def test_batch_reports_are_independent(spark, frame):
     territory = conform_territory(frame("code,head,asmname,parentcode\nDB1,North,A1,P\nDB2,North,A2,P\n", with_row_order=False))
+    order_rows = dict(ORDER_ROWS)
+    order_rows[1] = ["RequestNo", "code", "Retailer", "STATUS", "pgtype", "amount", "AddedDate"]
     files = {
-        "/landing/exports/2026-10-06/orders_b00.xlsx": build_xlsx(ORDER_ROWS),
+        "/landing/exports/2026-10-06/orders_b00.xlsx": build_xlsx(order_rows),
         "/landing/exports/2026-10-06/payments_b00.xlsx": build_xlsx(PAYMENT_ROWS),
         # the second batch pays for an order of the first batch: it must not match
-        "/landing/exports/2026-10-07/orders_b01.xlsx": build_xlsx({1: ORDER_ROWS[1], 2: ORDER_ROWS[7]}),
+        "/landing/exports/2026-10-07/orders_b01.xlsx": build_xlsx({1: order_rows[1], 2: ORDER_ROWS[7]}),
         "/landing/exports/2026-10-07/payments_b01.xlsx": build_xlsx(
             {1: ["Order Id", "Status", "Total Amount"], 2: ["4000000000005", "Accepted", Num("50")]}
         ),
@@ -105,3 +107,16 @@ def test_batch_reports_are_independent(spark, frame):
     assert len([k for k in got if k[0] == b0]) == 3
     # batch 1 has only a negative order and an unmatched payment: an empty report
     assert [k for k in got if k[0] == b1] == []
+
+
+def test_batch_report_needs_exact_identifier_headers(spark, frame):
+    territory = conform_territory(frame("code,head,asmname,parentcode\nDB1,North,A1,P\n", with_row_order=False))
+    rows = dict(ORDER_ROWS)
+    rows[1] = ["RequestNo", "CODE", "Retailer", "Status", "PGType", "Amount"]
+    files = {
+        "/landing/exports/2026-10-06/orders_b00.xlsx": build_xlsx(rows),
+        "/landing/exports/2026-10-06/payments_b00.xlsx": build_xlsx(PAYMENT_ROWS),
+    }
+    with pytest.raises(Exception) as err:
+        batch_reports(_files(spark, files), territory).collect()
+    assert "orders_b00.xlsx" in str(err.value) and "code" in str(err.value)
