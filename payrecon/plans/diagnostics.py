@@ -239,3 +239,45 @@ def balance_check(rec: Reconciliation) -> DataFrame:
     return checked.where(F.col("_grand_rows") > 0).select(
         "subtotal_pg5", "subtotal_total", "unmatched", "grand_pg5", "grand_total", balanced.alias("balanced")
     )
+
+
+def reference_shape() -> Column:
+    """What is wrong with a payment's order reference, judged from its text alone."""
+    ref = F.col("order_id")
+    return (
+        F.when(ref.isNull(), "null")
+        .when(F.upper(ref).startswith("TEST"), "test_value")
+        .when(ref != F.trim(ref), "padded")
+        .when(ref.rlike(r"\A[0-9]+\.0+\z"), "decimal_suffix")
+        .when(ref.rlike(r"\A[0-9]+\z"), "unknown_number")
+        .otherwise("other")
+    )
+
+
+def unmatched_by_order_reference(rec: Reconciliation) -> DataFrame:
+    """Unmatched payment money by the shape of the order reference and the reason it found no head."""
+    rows = rec.attributed_payments.where(F.col("head").isNull())
+    shaped = rows.select(
+        F.when(F.col("order_found"), "matched_order").otherwise(reference_shape()).alias("reference"),
+        unmatched_reason().alias("reason"),
+        "total_amount",
+    )
+    return shaped.groupBy("reference", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), as_total(F.sum("total_amount")).alias("amount")
+    )
+
+
+def payment_amount_mismatch(rec: Reconciliation) -> DataFrame:
+    """Accepted payments whose amount differs from the amount of the order they match.
+
+    The report never compares the two; this lists the pairs that disagree, one
+    row per (payment row, matching order row), with the difference.
+    """
+    orders = rec.orders.select(F.col("request_no").alias("_m_request_no"), F.col("row_order").alias("order_row"),
+                               F.col("amount").alias("order_amount"))
+    payments = rec.accepted_payments.where(F.col("order_id").isNotNull())
+    joined = payments.join(orders, payments["order_id"] == orders["_m_request_no"], "inner")
+    return joined.where(F.col("total_amount") != F.col("order_amount")).select(
+        F.col("row_order").alias("payment_row"), "payment_id", "order_id", "order_row", "order_amount",
+        "total_amount", (F.col("total_amount") - F.col("order_amount")).cast("decimal(19,2)").alias("difference"),
+    )

@@ -268,13 +268,22 @@ def payment_order_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.payment_fanout(reconciliation(spark, tables_dir))
 
 
+def unmatched_by_order_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diag.unmatched_by_order_reference(reconciliation(spark, tables_dir))
+
+
+def payment_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diag.payment_amount_mismatch(reconciliation(spark, tables_dir))
+
+
 # -- the report -----------------------------------------------------------------------
 
 
-def publish_report(rec: Reconciliation, path: str, as_of: _dt.date | None = None, fmt: str = "parquet") -> DataFrame:
+def publish_report(rec: Reconciliation, path: str, as_of: _dt.date | str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
     """Write the report with its title line to ``path`` (replacing earlier output) and return it."""
     title_text = rec.report_title(as_of).first()["title"]
-    rep.write_report(rec.report, title_text, path, fmt=fmt)
+    rep.write_report(rec.report, title_text, path, fmt=fmt, display_headers=fmt == "csv")
     return rec.report
 
 

@@ -336,3 +336,20 @@ GROUP BY 1, 2, 3"""
 # The streaming jobs end at the batch jobs' results once the whole table is read.
 STREAMING_ASM_REPORT_SQL = ASM_PG_BUSINESS_REPORT_SQL
 STREAMING_PG2_BY_ASM_SQL = CHANNEL_PG2_SQL
+
+UNMATCHED_BY_ORDER_REFERENCE_SQL = BASE_SQL + """
+SELECT CASE WHEN order_found THEN 'matched_order'
+            WHEN order_id IS NULL THEN 'null'
+            WHEN starts_with(upper(order_id), 'TEST') THEN 'test_value'
+            WHEN order_id <> trim(order_id, ' ') THEN 'padded'
+            WHEN regexp_full_match(order_id, '[0-9]+\\.0+') THEN 'decimal_suffix'
+            WHEN regexp_full_match(order_id, '[0-9]+') THEN 'unknown_number'
+            ELSE 'other' END AS reference,
+       CASE WHEN NOT order_found THEN 'no_order' WHEN NOT mapped THEN 'code_not_mapped' ELSE 'no_head' END AS reason,
+       CAST(count(*) AS BIGINT) AS rows, CAST(sum(total_amount) AS DECIMAL(28,2)) AS amount
+FROM apt WHERE head IS NULL GROUP BY 1, 2"""
+PAYMENT_AMOUNT_MISMATCH_SQL = BASE_SQL + """
+SELECT ap.row_order AS payment_row, ap.payment_id, ap.order_id, o.row_order AS order_row, o.amount AS order_amount,
+       ap.total_amount, CAST(ap.total_amount - o.amount AS DECIMAL(19,2)) AS difference
+FROM ap JOIN o ON ap.order_id = o.request_no
+WHERE ap.total_amount <> o.amount"""
