@@ -24,7 +24,7 @@ from payrecon.plans import batches as bat
 from payrecon.plans import daily as day
 from payrecon.plans import diagnostics as diag
 from payrecon.plans.reconciliation import Reconciliation
-from payrecon.plans.storage import job_path
+from payrecon.plans.storage import output_path
 from payrecon.sources import schema as sch
 from payrecon.sources import tables as tab
 from payrecon.sources import workbook as wb
@@ -93,19 +93,20 @@ def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.coerce_dates(orders(spark, tables_dir, keep_raw=True).select(F.col("added_date_raw").alias("raw")))
 
 
-def _quarantine(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = job_path(spark, "quarantine", name)
+def _quarantine(spark: SparkSession, df: DataFrame, name: str, tables_dir: str) -> DataFrame:
+    path = output_path(spark, f"quarantine/{name}", tables_dir)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def invalid_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = qual.invalid_amount_rows(orders(spark, tables_dir, keep_raw=True), payments(spark, tables_dir, keep_raw=True))
-    return _quarantine(spark, rows, "invalid_amount_rows")
+    return _quarantine(spark, rows, "invalid_amount_rows", tables_dir)
 
 
 def invalid_date_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _quarantine(spark, qual.invalid_date_rows(orders(spark, tables_dir, keep_raw=True)), "invalid_date_rows")
+    rows = qual.invalid_date_rows(orders(spark, tables_dir, keep_raw=True))
+    return _quarantine(spark, rows, "invalid_date_rows", tables_dir)
 
 
 def status_gateway_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +291,7 @@ def publish_report(rec: Reconciliation, path: str, as_of: _dt.date | str | None
 def asm_pg_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: checked inputs, the report written with its title, and returned."""
     rec = reconciliation(spark, tables_dir)
-    path = job_path(spark, "asm_pg_business_report")
+    path = output_path(spark, "asm_pg_business_report", tables_dir)
     publish_report(rec, path)
     return spark.read.parquet(path).select(*rep.REPORT_COLUMNS)
 
@@ -298,7 +299,7 @@ def asm_pg_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written as CSV under its display headers with its title, then read back."""
     rec = reconciliation(spark, tables_dir)
-    path = job_path(spark, "report_csv")
+    path = output_path(spark, "report_csv", tables_dir)
     title_text = rec.report_title().first()["title"]
     rep.write_report(rec.report, title_text, path, fmt="csv", display_headers=True)
     return rep.read_report_csv(spark, path)
@@ -345,6 +346,6 @@ def workbook_scan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_reports_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = bat.batch_reports(workbooks(spark, tables_dir), territory(spark, tables_dir))
-    path = job_path(spark, "batch_reports")
+    path = output_path(spark, "batch_reports", tables_dir)
     bat.write_batch_reports(reports, path)
     return spark.read.parquet(path).select(bat.BATCH, *rep.REPORT_COLUMNS)

@@ -9,12 +9,10 @@ the file source watches folders.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.plans.storage import job_path
+from payrecon.plans.storage import job_path, source_key
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -48,5 +46,4 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     The source path and the state layout version are part of the name, so a
     checkpoint never resumes over another source's files or an older layout.
     """
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return job_path(spark, "streams", job, STATE_VERSION, digest)
+    return job_path(spark, "streams", job, STATE_VERSION, source_key(source))

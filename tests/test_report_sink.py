@@ -26,7 +26,9 @@ def test_parquet_output_replaced_on_rerun(spark, tmp_path):
         first = sorted(tuple(r) for r in jobs.asm_pg_business_report(spark, folder).collect())
         second = sorted(tuple(r) for r in jobs.asm_pg_business_report(spark, folder).collect())
         assert first == second
-        written = spark.read.parquet(str(tmp_path / "payrecon" / "asm_pg_business_report"))
+        from payrecon.plans.storage import output_path
+
+        written = spark.read.parquet(output_path(spark, "asm_pg_business_report", folder))
         assert written.count() == len(first)
         assert written.select("title").distinct().count() == 1
         back = jobs.report_sink_roundtrip(spark, folder)
