@@ -25,7 +25,12 @@ from payrecon.operators import report as rep
 from payrecon.plans.reconciliation import Reconciliation
 from payrecon.sources.schema import SOURCE_KEY
 from payrecon.sources.tables import number_rows
-from payrecon.sources.workbook import ORDER_REPORT_SHEET, scan_order_workbooks, scan_payment_workbooks
+from payrecon.sources.workbook import (
+    ORDER_REPORT_SHEET,
+    PAYMENT_REPORT_SHEET,
+    scan_order_workbooks,
+    scan_payment_workbooks,
+)
 
 BATCH = "batch"
 
@@ -75,7 +80,7 @@ def sheet_payments(rows: DataFrame) -> DataFrame:
 
 def batch_reconciliation(files: DataFrame, territory: DataFrame, **kw) -> Reconciliation:
     orders = sheet_orders(scan_order_workbooks(files, ORDER_REPORT_SHEET))
-    payments = sheet_payments(scan_payment_workbooks(files, with_present=True))
+    payments = sheet_payments(scan_payment_workbooks(files, PAYMENT_REPORT_SHEET, with_present=True))
     return Reconciliation(territory, orders, payments, scope=(BATCH,),
                           filter_payment_gateway=F.col("_gateway_column"), **kw)
 

@@ -52,6 +52,7 @@ class SheetColumn:
     header: str
     required: bool = True
     any_case: bool = False
+    prefer_exact: bool = False  # with any_case: an exact header wins over an earlier case variant
 
 
 # Order export workbooks: headers matched ignoring case; the date column may be absent.
@@ -77,8 +78,21 @@ ORDER_REPORT_SHEET = (
     SheetColumn("added_date", "AddedDate", required=False, any_case=True),
 )
 
-# Payment export workbooks: headers found by exact name, in any position.
+# Payment export workbooks as a table: headers found by name in any position
+# (an exact name first, else one differing only in case); absent ones read null.
 PAYMENT_SHEET = (
+    SheetColumn("payment_id", "Payment Id", required=False, any_case=True, prefer_exact=True),
+    SheetColumn("order_id", "Order Id", required=False, any_case=True, prefer_exact=True),
+    SheetColumn("status", "Status", required=False, any_case=True, prefer_exact=True),
+    SheetColumn("total_amount", "Total Amount", required=False, any_case=True, prefer_exact=True),
+    SheetColumn("pg_type", "PGType", required=False, any_case=True, prefer_exact=True),
+    SheetColumn("created_at", "Created At", required=False, any_case=True, prefer_exact=True),
+)
+
+# Payment export workbooks as the report reads them: the order reference,
+# status and amount headers are required and exact; the gateway header counts
+# only when spelled exactly, so without it every accepted payment is PG-5.
+PAYMENT_REPORT_SHEET = (
     SheetColumn("payment_id", "Payment Id", required=False),
     SheetColumn("order_id", "Order Id"),
     SheetColumn("status", "Status"),
@@ -195,10 +209,13 @@ def _match_headers(headers: dict[int, str | None], spec: tuple[SheetColumn, ...]
     ordered = sorted((i, h) for i, h in headers.items() if h is not None)
     found: dict[str, int | None] = {}
     for col in spec:
-        found[col.name] = next(
-            (i for i, h in ordered if h == col.header or (col.any_case and h.lower() == col.header.lower())),
-            None,
-        )
+        exact = next((i for i, h in ordered if h == col.header), None)
+        loose = next((i for i, h in ordered if h.lower() == col.header.lower()), None) if col.any_case else None
+        if col.prefer_exact:
+            found[col.name] = exact if exact is not None else loose
+        else:
+            # the first header from the left that matches, exactly or (if allowed) in any case
+            found[col.name] = loose if col.any_case else exact
     return found
 
 
@@ -294,9 +311,9 @@ def scan_order_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...] = ORDER
     return scan_workbooks(files, spec, ORDERS_PREFIX, **kw)
 
 
-def scan_payment_workbooks(files: DataFrame, **kw) -> DataFrame:
+def scan_payment_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...] = PAYMENT_SHEET, **kw) -> DataFrame:
     """Payment-export workbooks (file names starting ``payments_``) as one table."""
-    return scan_workbooks(files, PAYMENT_SHEET, PAYMENTS_PREFIX, **kw)
+    return scan_workbooks(files, spec, PAYMENTS_PREFIX, **kw)
 
 
 # Executors decode with the functions of this module; ship them by value so that

@@ -120,3 +120,19 @@ def test_batch_report_needs_exact_identifier_headers(spark, frame):
     with pytest.raises(Exception) as err:
         batch_reports(_files(spark, files), territory).collect()
     assert "orders_b00.xlsx" in str(err.value) and "code" in str(err.value)
+
+
+def test_payment_scan_reads_absent_headers_as_null():
+    from payrecon.sources.workbook import PAYMENT_SHEET
+
+    rows = {1: ["STATUS", "Order Id", "Status"], 2: ["x", "4000000000005", "Accepted"]}
+    recs = list(decode_workbook("/x/payments_b2.xlsx", build_xlsx(rows), PAYMENT_SHEET))
+    # the exact 'Status' wins over the earlier 'STATUS'; absent headers give null
+    assert recs == [("/x/payments_b2.xlsx", 2, None, "4000000000005", "Accepted", None, None, None)]
+
+
+def test_order_headers_take_the_first_match_from_the_left():
+    rows = {1: ["RequestNo", "code", "Retailer", "STATUS", "Status", "PGType", "Amount"],
+            2: [Num("1"), "c", "r", "first", "second", "PG-2", Num("1")]}
+    recs = list(decode_workbook("/x/orders_b3.xlsx", build_xlsx(rows), ORDER_SHEET))
+    assert recs[0][5] == "first"
