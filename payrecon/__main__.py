@@ -3,8 +3,9 @@
     python -m payrecon report --tables /data/exports --out /shared/reports/today
     python -m payrecon job unmatched_payment_anomalies --tables /data/exports --out /shared/anomalies
 
-``--out`` is a folder on storage every executor can reach; the result is written
-there as Parquet (``--format csv`` for CSV), replacing earlier output.
+``--out`` is a folder on storage every executor can reach.  Each run is published
+there as a new run folder (Parquet, or ``--format csv``); readers take the newest
+published run, and earlier runs are kept (see ``payrecon.plans.publish``).
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from payrecon.operators import report as rep
 from payrecon.plans import jobs
+from payrecon.plans.publish import publish
 from payrecon.streaming import jobs as streaming
 
 
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("name", choices=job_names())
     for p in (report, job):
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-        p.add_argument("--out", required=True, help="output folder, replaced on each run")
+        p.add_argument("--out", required=True, help="output folder; each run is published there as a new run")
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     report.add_argument("--as-of", default=None, help="report date when the orders carry none (yyyy-MM-dd)")
     args = parser.parse_args(argv)
@@ -51,11 +52,15 @@ def main(argv: list[str] | None = None) -> None:
         return
     fn = getattr(jobs, args.name, None) or getattr(streaming, args.name)
     result = fn(spark, args.tables)
-    writer = result.write.mode("overwrite")
-    if args.format == "csv":
-        writer.option("header", True).csv(args.out)
-    else:
-        writer.parquet(args.out)
+
+    def write(path: str) -> None:
+        writer = result.write.mode("errorifexists")
+        if args.format == "csv":
+            writer.option("header", True).csv(path)
+        else:
+            writer.parquet(path)
+
+    publish(spark, args.out, write)
 
 
 if __name__ == "__main__":

@@ -150,15 +150,17 @@ def read_report_csv(spark, path: str) -> DataFrame:
 
 def write_report(report_df: DataFrame, title_text: str, path: str, fmt: str = "parquet",
                  display_headers: bool = False) -> None:
-    """Write the report with its title line to ``path``, replacing any previous output there.
+    """Write the report with its title line to a new folder ``path``.
 
     Every row carries the title, so the output stays one self-describing table.
-    The report is small (bounded by the territory map), so it is written as one file.
+    The report is small (bounded by the territory map), so it is written as one
+    file.  The folder must not exist yet; ``payrecon.plans.publish`` gives every
+    run its own folder and publishes it.
     """
     out = report_df.select(F.lit(title_text).alias("title"), *report_df.columns)
     if display_headers:
         out = with_display_headers(out)
-    writer = out.coalesce(1).write.mode("overwrite")
+    writer = out.coalesce(1).write.mode("errorifexists")
     if fmt == "csv":
         # names keep their spaces: a head with a trailing space is its own head
         writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(

@@ -92,5 +92,5 @@ def batch_reports(files: DataFrame, territory: DataFrame, **kw) -> DataFrame:
 
 
 def write_batch_reports(reports: DataFrame, path: str) -> None:
-    """Write one report folder per batch under ``path``, replacing earlier output."""
-    reports.write.mode("overwrite").partitionBy(BATCH).parquet(path)
+    """Write one report folder per batch (``batch=<name>``) under the new folder ``path``."""
+    reports.write.mode("errorifexists").partitionBy(BATCH).parquet(path)

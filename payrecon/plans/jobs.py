@@ -24,6 +24,7 @@ from payrecon.plans import batches as bat
 from payrecon.plans import daily as day
 from payrecon.plans import diagnostics as diag
 from payrecon.plans.reconciliation import Reconciliation
+from payrecon.plans.publish import publish
 from payrecon.plans.storage import output_path
 from payrecon.sources import schema as sch
 from payrecon.sources import tables as tab
@@ -94,9 +95,8 @@ def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, df: DataFrame, name: str, tables_dir: str) -> DataFrame:
-    path = output_path(spark, f"quarantine/{name}", tables_dir)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    base = output_path(spark, f"quarantine/{name}", tables_dir)
+    return spark.read.parquet(publish(spark, base, df.write.parquet))
 
 
 def invalid_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,29 +280,30 @@ def payment_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- the report -----------------------------------------------------------------------
 
 
-def publish_report(rec: Reconciliation, path: str, as_of: _dt.date | str | None = None,
-                   fmt: str = "parquet") -> DataFrame:
-    """Write the report with its title line to ``path`` (replacing earlier output) and return it."""
+def publish_report(rec: Reconciliation, base: str, as_of: _dt.date | str | None = None,
+                   fmt: str = "parquet") -> str:
+    """Publish the report with its title line as a new run under ``base``; returns the run's folder.
+
+    Readers of ``base`` switch to this run as a whole; earlier runs are kept.
+    """
     title_text = rec.report_title(as_of).first()["title"]
-    rep.write_report(rec.report, title_text, path, fmt=fmt, display_headers=fmt == "csv")
-    return rec.report
+    spark = rec.orders.sparkSession
+    return publish(spark, base, lambda path: rep.write_report(rec.report, title_text, path, fmt=fmt,
+                                                              display_headers=fmt == "csv"))
 
 
 def asm_pg_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: checked inputs, the report written with its title, and returned."""
     rec = reconciliation(spark, tables_dir)
-    path = output_path(spark, "asm_pg_business_report", tables_dir)
-    publish_report(rec, path)
-    return spark.read.parquet(path).select(*rep.REPORT_COLUMNS)
+    run = publish_report(rec, output_path(spark, "asm_pg_business_report", tables_dir))
+    return spark.read.parquet(run).select(*rep.REPORT_COLUMNS)
 
 
 def report_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written as CSV under its display headers with its title, then read back."""
     rec = reconciliation(spark, tables_dir)
-    path = output_path(spark, "report_csv", tables_dir)
-    title_text = rec.report_title().first()["title"]
-    rep.write_report(rec.report, title_text, path, fmt="csv", display_headers=True)
-    return rep.read_report_csv(spark, path)
+    run = publish_report(rec, output_path(spark, "report_csv", tables_dir), fmt="csv")
+    return rep.read_report_csv(spark, run)
 
 
 def report_sql_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,6 +347,5 @@ def workbook_scan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_reports_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = bat.batch_reports(workbooks(spark, tables_dir), territory(spark, tables_dir))
-    path = output_path(spark, "batch_reports", tables_dir)
-    bat.write_batch_reports(reports, path)
-    return spark.read.parquet(path).select(bat.BATCH, *rep.REPORT_COLUMNS)
+    run = publish(spark, output_path(spark, "batch_reports", tables_dir), lambda p: bat.write_batch_reports(reports, p))
+    return spark.read.parquet(run).select(bat.BATCH, *rep.REPORT_COLUMNS)

@@ -14,10 +14,14 @@ for lateness, so there is no watermark.
 * ``stream_hourly_pg5``: PG-5 money and outlets per ASM in one-hour windows of
   payment creation time.
 * ``stream_unmatched_alerts``: every unmatched accepted payment is appended
-  once to an alert table.  Each micro-batch writes its own partition
-  (``batch_id=N``) and replaces it on a replay, so alerts are written exactly
-  once.  File positions turn into export-wide row numbers through a small
-  ledger of row counts per file, which assumes files arrive in path order.
+  once to an alert table.  Each micro-batch writes its own folder and commits it
+  with a marker; a replayed batch that finds its marker writes nothing, so
+  alerts are written exactly once and nothing is ever deleted.  File positions
+  turn into export-wide row numbers through a small ledger of row counts per
+  file, which assumes files arrive in path order.
+
+Published outputs (report, per-ASM and hourly tables) are append-only runs: each
+update publishes a new run and readers take the newest (``payrecon.plans.publish``).
 
 State is kept per (head, asm, retailer) or per (hour, head, asm, retailer), so
 it grows with the number of active outlets, not with the number of rows.
@@ -35,6 +39,7 @@ from payrecon.operators import attribution as att
 from payrecon.operators import report as rep
 from payrecon.operators import summary as summ
 from payrecon.plans import jobs
+from payrecon.plans import publish as pub
 from payrecon.plans.diagnostics import unmatched_payment_anomalies
 from payrecon.plans.reconciliation import Reconciliation
 from payrecon.sources.schema import conform_orders, conform_payments
@@ -71,8 +76,8 @@ def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, te
     # the fixed order side, aggregated once per outlet and written out, so that
     # every update reads a small table instead of re-running the order lineage
     pg2_orders = att.attribute(att.captured_orders(orders), territory, broadcast=broadcast)
-    pg2_path = f"{home}/pg2_outlets"
-    summ.outlet_totals(summ.channel_rows(pg2_orders, summ.PG2, "amount")).write.mode("overwrite").parquet(pg2_path)
+    pg2_path = f"{home}/pg2_outlets/runs/{pub.new_run_id()}"
+    summ.outlet_totals(summ.channel_rows(pg2_orders, summ.PG2, "amount")).write.parquet(pg2_path)
     title_text = rep.report_title(orders, as_of).first()["title"]
 
     _, rows = _credited_payment_stream(read_stream(spark, payments_path, max_files_per_trigger), orders, territory,
@@ -80,7 +85,7 @@ def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, te
     state = rows.groupBy("head", "asm", "retailer").agg(
         F.count(F.lit(1)).alias("pg5_rows"), F.sum("amount").alias("pg5_amount")
     )
-    out_path = f"{home}/report"
+    out_base = f"{home}/report"
 
     def publish(pg5: DataFrame, batch_id: int) -> None:
         session = pg5.sparkSession
@@ -96,10 +101,11 @@ def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, te
             F.sum("pg2_rows").alias("pg2_rows"), F.sum("pg2_amount").alias("pg2_amount"),
             F.sum("pg5_rows").alias("pg5_rows"), F.sum("pg5_amount").alias("pg5_amount"),
         )
-        rep.write_report(rep.report(summ.asm_totals(outlets)), title_text, out_path)
+        report = rep.report(summ.asm_totals(outlets))
+        pub.publish(session, out_base, lambda path: rep.write_report(report, title_text, path))
 
     _run(state, publish, f"{home}/checkpoint", "complete", once)
-    return out_path
+    return out_base
 
 
 def stream_pg2_by_asm(spark: SparkSession, orders_path: str, territory: DataFrame, home: str, once: bool = True,
@@ -110,16 +116,16 @@ def stream_pg2_by_asm(spark: SparkSession, orders_path: str, territory: DataFram
     state = summ.channel_rows(attributed, summ.PG2, "amount").groupBy("head", "asm", "retailer").agg(
         F.sum("amount").alias("amount")
     )
-    out_path = f"{home}/channel_pg2"
+    out_base = f"{home}/channel_pg2"
 
     def publish(outlets: DataFrame, batch_id: int) -> None:
         per_asm = outlets.groupBy("head", "asm").agg(
             as_total(F.sum("amount")).alias("ftd_pg2"), F.count("retailer").alias("outlets_pg2")
         )
-        per_asm.write.mode("overwrite").parquet(out_path)
+        pub.publish(outlets.sparkSession, out_base, per_asm.write.parquet)
 
     _run(state, publish, f"{home}/checkpoint", "complete", once)
-    return out_path
+    return out_base
 
 
 def stream_hourly_pg5(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame, home: str,
@@ -133,7 +139,7 @@ def stream_hourly_pg5(spark: SparkSession, payments_path: str, orders: DataFrame
         F.window("created_at", "1 hour").start.alias("window_start"),
         F.col("head"), F.col("asmname").alias("asm"), F.col("retailer"),
     ).agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("amount"))
-    out_path = f"{home}/hourly_pg5"
+    out_base = f"{home}/hourly_pg5"
 
     def publish(outlets: DataFrame, batch_id: int) -> None:
         per_window = outlets.groupBy("window_start", "head", "asm").agg(
@@ -141,42 +147,68 @@ def stream_hourly_pg5(spark: SparkSession, payments_path: str, orders: DataFrame
             F.count("retailer").alias("outlets_pg5"),
             F.sum("rows").cast("bigint").alias("rows"),
         )
-        per_window.write.mode("overwrite").parquet(out_path)
+        pub.publish(outlets.sparkSession, out_base, per_window.write.parquet)
 
     _run(state, publish, f"{home}/checkpoint", "complete", once)
-    return out_path
+    return out_base
+
+
+ALERT_COLUMNS = ("row_order", "payment_id", "order_id", "amount", "request_no", "code", "reason")
+ALERT_SCHEMA = ("row_order bigint, payment_id string, order_id string, amount decimal(18,2), request_no string, "
+                "code string, reason string")
 
 
-def _ledger_offsets(session: SparkSession, batch: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
-    """Row offset of each file of this micro-batch, counting rows of all earlier-path files seen so far."""
-    counts = batch.groupBy("_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    counts.write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
-    ledger = session.read.parquet(ledger_path).where(F.col("batch_id") <= batch_id).select("_file", "rows")
+def _file_offsets(session: SparkSession, counts: DataFrame, home: str, batch_id: int) -> DataFrame:
+    """Row offset of each file of this micro-batch: rows of all files with a smaller path seen so far.
+
+    Earlier files come from the ledger of committed batches; the batch's own
+    files from ``counts``.
+    """
+    earlier = pub.committed_paths(session, home, "ledger", up_to=batch_id - 1)
+    seen = counts.withColumn("_mine", F.lit(True))
+    if earlier:
+        seen = session.read.parquet(*earlier).withColumn("_mine", F.lit(False)).unionByName(seen)
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    return ledger.select("_file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
+    offsets = seen.select("_file", "_mine", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
+    return offsets.where("_mine").drop("_mine")
 
 
 def stream_unmatched_alerts(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame,
                             home: str, once: bool = True, max_files_per_trigger: int | None = None):
-    """Append every unmatched accepted payment once to the alert table at ``home/alerts``."""
+    """Append every unmatched accepted payment once to the alert table under ``home``.
+
+    Each micro-batch writes its alerts and its ledger of per-file row counts
+    under an attempt folder and commits them with one marker; a replayed batch
+    that was committed does nothing.
+    """
     broadcast = att.fits_broadcast(territory)
-    out_path = f"{home}/alerts"
-    ledger_path = f"{home}/ledger"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        offsets = _ledger_offsets(session, batch, ledger_path, batch_id)
-        numbered = batch.join(F.broadcast(offsets), "_file", "left").withColumn(
-            "row_order", (F.col("_offset") + F.col(POSITION)).cast("bigint")
-        ).drop("_file", POSITION, "_offset")
-        rec = Reconciliation(territory, orders, conform_payments(numbered), broadcast_territory=broadcast)
-        alerts = unmatched_payment_anomalies(rec).select(
-            "row_order", "payment_id", "order_id", "amount", "request_no", "code", "reason"
-        )
-        alerts.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+        def write(attempt: str) -> None:
+            counts = batch.groupBy("_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+            counts.write.parquet(f"{home}/ledger/batch_id={batch_id}/attempt={attempt}")
+            offsets = _file_offsets(session, counts, home, batch_id)
+            numbered = batch.join(F.broadcast(offsets), "_file", "left").withColumn(
+                "row_order", (F.col("_offset") + F.col(POSITION)).cast("bigint")
+            ).drop("_file", POSITION, "_offset")
+            rec = Reconciliation(territory, orders, conform_payments(numbered), broadcast_territory=broadcast)
+            alerts = unmatched_payment_anomalies(rec).select(*ALERT_COLUMNS)
+            alerts.write.parquet(f"{home}/alerts/batch_id={batch_id}/attempt={attempt}")
+
+        pub.commit_batch(session, home, batch_id, write)
 
     _run(read_stream(spark, payments_path, max_files_per_trigger), publish, f"{home}/checkpoint", "append", once)
-    return out_path
+    return home
+
+
+def read_alerts(spark: SparkSession, home: str) -> DataFrame:
+    """Every committed alert of a ``stream_unmatched_alerts`` job, once each."""
+    paths = pub.committed_paths(spark, home, "alerts")
+    if not paths:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(*paths)
 
 
 # -- the jobs over a folder of export tables ----------------------------------------
@@ -191,24 +223,24 @@ def streaming_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
     out = stream_report(spark, source, orders, territory, stream_home(spark, "asm_report", source))
-    return spark.read.parquet(out).select(*rep.REPORT_COLUMNS)
+    return pub.read_latest(spark, out).select(*rep.REPORT_COLUMNS)
 
 
 def streaming_pg2_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, ORDERS_TABLE)
     out = stream_pg2_by_asm(spark, source, jobs.territory(spark, tables_dir), stream_home(spark, "pg2_by_asm", source))
-    return spark.read.parquet(out).select("head", "asm", "ftd_pg2", "outlets_pg2")
+    return pub.read_latest(spark, out).select("head", "asm", "ftd_pg2", "outlets_pg2")
 
 
 def hourly_pg5_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
     out = stream_hourly_pg5(spark, source, orders, territory, stream_home(spark, "hourly_pg5", source))
-    return spark.read.parquet(out).select("window_start", "head", "asm", "ftd_pg5", "outlets_pg5", "rows")
+    return pub.read_latest(spark, out).select("window_start", "head", "asm", "ftd_pg5", "outlets_pg5", "rows")
 
 
 def streaming_unmatched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
-    out = stream_unmatched_alerts(spark, source, orders, territory, stream_home(spark, "unmatched_alerts", source))
-    return spark.read.parquet(out).select("row_order", "payment_id", "order_id", "amount", "request_no", "code", "reason")
+    home = stream_unmatched_alerts(spark, source, orders, territory, stream_home(spark, "unmatched_alerts", source))
+    return read_alerts(spark, home)

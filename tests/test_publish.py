@@ -1,0 +1,29 @@
+"""Append-only publishing: reruns replace what readers see, and nothing is deleted."""
+
+from payrecon.plans import publish as pub
+
+
+def test_publish_and_latest(spark, tmp_path):
+    base = str(tmp_path / "table")
+    assert pub.latest(spark, base) is None
+    first = pub.publish(spark, base, spark.range(3).write.parquet)
+    second = pub.publish(spark, base, spark.range(5).write.parquet)
+    assert pub.latest(spark, base) == second
+    assert pub.read_latest(spark, base).count() == 5
+    assert spark.read.parquet(first).count() == 3
+
+
+def test_commit_batch_runs_once(spark, tmp_path):
+    base = str(tmp_path / "stream")
+    calls = []
+
+    def write(attempt):
+        calls.append(attempt)
+        spark.range(2).write.parquet(f"{base}/t/batch_id=0/attempt={attempt}")
+
+    assert pub.commit_batch(spark, base, 0, write)
+    assert not pub.commit_batch(spark, base, 0, write)
+    assert len(calls) == 1
+    # an attempt that died before its marker is ignored by readers
+    spark.range(7).write.parquet(f"{base}/t/batch_id=1/attempt=dead")
+    assert pub.committed_paths(spark, base, "t") == [f"{base}/t/batch_id=0/attempt={calls[0]}"]

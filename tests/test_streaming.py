@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from payrecon import Reconciliation
 from payrecon.plans import jobs
+from payrecon.plans import publish as pub
 from payrecon.plans.diagnostics import unmatched_payment_anomalies
 from payrecon.sources import conform_payments, read_with_file_order
 from payrecon.streaming import jobs as sj
@@ -37,7 +38,8 @@ def test_alerts_and_report_survive_a_restart(spark, tmp_path):
 
     sj.stream_unmatched_alerts(spark, str(exports), orders, territory, home + "/alerts")
     sj.stream_report(spark, str(exports), orders, territory, home + "/report")
-    after_first = spark.read.parquet(home + "/alerts/alerts").count()
+    after_first = sj.read_alerts(spark, home + "/alerts").count()
+    first_report = pub.latest(spark, home + "/report/report")
 
     # more export files arrive; the restarted streams take only the new ones
     rest.coalesce(1).write.parquet(str(exports / "part=b"))
@@ -50,13 +52,16 @@ def test_alerts_and_report_survive_a_restart(spark, tmp_path):
     assert whole.count() == n
     rec = Reconciliation(territory, orders, conform_payments(whole.drop("part")))
     cols = ["row_order", "payment_id", "order_id", "amount", "request_no", "code", "reason"]
-    alerts = spark.read.parquet(home + "/alerts/alerts")
+    alerts = sj.read_alerts(spark, home + "/alerts")
     assert alerts.count() >= after_first
     assert counter(alerts, cols) == counter(unmatched_payment_anomalies(rec), cols)
 
     report_cols = ["line_no", "row_kind", "head", "asm", "ftd_pg2", "outlets_pg2", "ftd_pg5", "outlets_pg5",
                    "total_pg", "total_outlets"]
-    published = spark.read.parquet(home + "/report/report")
+    published = pub.read_latest(spark, home + "/report/report")
+    # the first run's report is still there, untouched; readers moved to the newer run
+    assert pub.latest(spark, home + "/report/report") != first_report
+    assert spark.read.parquet(first_report).count() > 0
     assert counter(published, report_cols) == counter(rec.report, report_cols)
     assert published.select("title").distinct().count() == 1
 
@@ -65,7 +70,7 @@ def test_hourly_and_order_streams_match_batch(spark, tmp_path):
     territory = jobs.territory(spark, str(SOURCE))
     orders = jobs.orders(spark, str(SOURCE))
     home = str(tmp_path / "home")
-    hourly = spark.read.parquet(sj.stream_hourly_pg5(
+    hourly = pub.read_latest(spark, sj.stream_hourly_pg5(
         spark, str(SOURCE / "pg_payments.parquet"), orders, territory, home + "/hourly", max_files_per_trigger=1))
     rec = jobs.reconciliation(spark, str(SOURCE))
     credited = rec.attributed_payments.where(F.col("head").isNotNull() & F.col("asmname").isNotNull())
@@ -76,6 +81,6 @@ def test_hourly_and_order_streams_match_batch(spark, tmp_path):
     cols = ["window_start", "head", "asm", "ftd_pg5", "outlets_pg5", "rows"]
     assert counter(hourly, cols) == counter(want, cols)
 
-    pg2 = spark.read.parquet(sj.stream_pg2_by_asm(spark, str(SOURCE / "pg_orders.parquet"), territory, home + "/pg2"))
+    pg2 = pub.read_latest(spark, sj.stream_pg2_by_asm(spark, str(SOURCE / "pg_orders.parquet"), territory, home + "/pg2"))
     cols = ["head", "asm", "ftd_pg2", "outlets_pg2"]
     assert counter(pg2, cols) == counter(rec.channel_pg2, cols)
