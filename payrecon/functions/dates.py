@@ -8,10 +8,11 @@ two-digit fields as shown, a real calendar date and a 24-hour time:
 * ``yyyy-MM-dd`` (midnight)
 * ``dd/MM/yyyy HH:mm`` (day first, seconds 0)
 
-The value is a local time without zone (``timestamp_ntz``).  Fields are pulled
-out with regular expressions and assembled with ``try_make_timestamp_ntz``, which
-rejects impossible dates such as 31 February; the result does not depend on the
-session time zone.
+The value is a local time without zone (``timestamp_ntz``).  One regular
+expression per family of forms checks the shape; the fields are then taken by
+position, the calendar is checked with integer arithmetic (month lengths, leap
+years), and only valid fields are assembled into a timestamp.  The result does
+not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -31,9 +32,15 @@ def _int(text: Column, pos: int, length: int) -> Column:
     return F.substring(text, pos, length).try_cast("int")
 
 
+def _real_date(year: Column, month: Column, day: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    return (year >= 1) & month.between(1, 12) & (day >= 1) & (day <= month_days)
+
+
 def _assemble(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    in_range = (year >= 1) & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    valid = _real_date(year, month, day) & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def lenient_timestamp(raw: Column | str) -> Column:
