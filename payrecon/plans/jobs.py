@@ -34,22 +34,27 @@ from payrecon.sources import workbook as wb
 
 
 def territory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conformed territory map of a tables folder."""
     return sch.conform_territory(tab.read_table(spark, tables_dir, tab.TERRITORY_TABLE))
 
 
 def raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order export with its file order."""
     return tab.read_with_file_order(spark, tab.table_path(tables_dir, tab.ORDERS_TABLE))
 
 
 def raw_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment export with its file order."""
     return tab.read_with_file_order(spark, tab.table_path(tables_dir, tab.PAYMENTS_TABLE))
 
 
 def orders(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataFrame:
+    """The conformed order export of a tables folder."""
     return sch.conform_orders(raw_orders(spark, tables_dir), keep_raw=keep_raw)
 
 
 def payments(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataFrame:
+    """The conformed payment export of a tables folder."""
     return sch.conform_payments(raw_payments(spark, tables_dir), keep_raw=keep_raw)
 
 
@@ -69,51 +74,62 @@ def check_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def input_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which source header serves each canonical column of the three inputs, and whether each table passes."""
     return check_inputs(spark, tables_dir)
 
 
 def conform_territory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The territory map in canonical form: code, head, asmname, parentcode as exported, every row kept."""
     return territory(spark, tables_dir)
 
 
 def conform_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in canonical form with file order, lenient amounts and lenient dates."""
     return orders(spark, tables_dir)
 
 
 def conform_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments in canonical form with file order and lenient amounts; ids and labels as exported."""
     return payments(spark, tables_dir)
 
 
 def coerce_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct amount text of both exports with its cent value and whether it is readable."""
     o = orders(spark, tables_dir, keep_raw=True).select(F.col("amount_raw").alias("raw"))
     p = payments(spark, tables_dir, keep_raw=True).select(F.col("total_amount_raw").alias("raw"))
     return qual.coerce_amounts(o, p)
 
 
 def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct order-date text with its timestamp and whether it is a valid date."""
     return qual.coerce_dates(orders(spark, tables_dir, keep_raw=True).select(F.col("added_date_raw").alias("raw")))
 
 
 def _quarantine(spark: SparkSession, df: DataFrame, name: str, tables_dir: str) -> DataFrame:
+    """Publish quarantined rows as their own table and return what was written."""
     base = output_path(spark, f"quarantine/{name}", tables_dir)
     return spark.read.parquet(publish(spark, base, df.write.parquet))
 
 
 def invalid_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine list (published) of order and payment rows whose amount is unreadable and counts as 0."""
     rows = qual.invalid_amount_rows(orders(spark, tables_dir, keep_raw=True), payments(spark, tables_dir, keep_raw=True))
     return _quarantine(spark, rows, "invalid_amount_rows", tables_dir)
 
 
 def invalid_date_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine list (published) of orders whose date text is present but no valid date."""
     rows = qual.invalid_date_rows(orders(spark, tables_dir, keep_raw=True))
     return _quarantine(spark, rows, "invalid_date_rows", tables_dir)
 
 
 def status_gateway_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per raw status and gateway label in each export, and whether its channel counts them."""
     return qual.status_gateway_profile(orders(spark, tables_dir), payments(spark, tables_dir))
 
 
 def duplicate_request_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order numbers exported more than once: copies, distinct variants and distinct statuses."""
     raw = tab.read_table(spark, tables_dir, tab.ORDERS_TABLE)
     sch.require(raw.columns, sch.ORDER_FIELDS, tab.ORDERS_TABLE)
     status = raw.columns[sch.resolve(raw.columns, sch.ORDER_FIELDS)["status"]]
@@ -122,6 +138,7 @@ def duplicate_request_numbers(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def duplicate_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment ids exported more than once: copies and distinct variants."""
     raw = tab.read_table(spark, tables_dir, tab.PAYMENTS_TABLE)
     return qual.repeated_keys(raw, "PaymentId", exclude=()).select(
         F.col("PaymentId").alias("payment_id"), "rows", "variants"
@@ -129,10 +146,12 @@ def duplicate_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def territory_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes listed more than once in the map, and whether they name different (head, ASM) pairs."""
     return qual.territory_code_conflicts(territory(spark, tables_dir))
 
 
 def late_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments created more than an hour before the latest payment above them in the export."""
     return qual.late_rows(payments(spark, tables_dir))
 
 
@@ -140,10 +159,12 @@ def late_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def captured_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order channel's input: orders of gateway PG-2 with status captured."""
     return reconciliation(spark, tables_dir).captured_orders.select("row_order", "request_no", "code", "retailer", "amount")
 
 
 def accepted_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment channel's input: accepted payments of gateway PG-5."""
     return reconciliation(spark, tables_dir).accepted_payments.select("row_order", "payment_id", "order_id", "total_amount")
 
 
@@ -153,6 +174,7 @@ def accepted_payments_from(payments_df: DataFrame) -> DataFrame:
 
 
 def attribute_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured orders with the head and ASM of every territory row sharing their code."""
     return reconciliation(spark, tables_dir).attributed_orders.select(
         "row_order", "request_no", "code", "retailer", "amount", "head", "asmname", "mapped"
     )
@@ -162,10 +184,12 @@ MATCH_COLUMNS = ("row_order", "payment_id", "order_id", "total_amount", "request
 
 
 def match_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted payments with the code and retailer of every order sharing their order number."""
     return reconciliation(spark, tables_dir).matched_payments.select(*MATCH_COLUMNS)
 
 
 def attribute_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched payments with the head and ASM of every territory row sharing their order's code."""
     return reconciliation(spark, tables_dir).attributed_payments.select(*MATCH_COLUMNS, "head", "asmname", "mapped")
 
 
@@ -173,68 +197,84 @@ def attribute_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_pg2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-channel money and distinct outlets per head and ASM, before the activity filter."""
     return reconciliation(spark, tables_dir).channel_pg2
 
 
 def channel_pg5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment-channel money and distinct outlets per head and ASM, before the activity filter."""
     return reconciliation(spark, tables_dir).channel_pg5
 
 
 def combined_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct outlets per head and ASM across both channels."""
     return reconciliation(spark, tables_dir).combined_outlets
 
 
 def channel_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both channels side by side per head and ASM, with combined outlets and total money."""
     return reconciliation(spark, tables_dir).channel_comparison
 
 
 def asm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's detail rows: ASMs with positive money in at least one channel."""
     return reconciliation(spark, tables_dir).asm_summary
 
 
 def asm_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known ASM: distinct (head, ASM) pairs of the territory map."""
     return summ.roster(territory(spark, tables_dir))
 
 
 def roster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known ASM with its figures, zeros for idle ones."""
     return reconciliation(spark, tables_dir).roster_summary
 
 
 def idle_asms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known ASMs without any credited order or payment."""
     return diag.idle_asms(reconciliation(spark, tables_dir))
 
 
 def suppressed_asms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ASMs with credited activity that the report drops because neither sum is positive."""
     return diag.suppressed(reconciliation(spark, tables_dir))
 
 
 def outlet_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and money per outlet within each head and ASM, both channels."""
     return diag.outlet_activity(reconciliation(spark, tables_dir))
 
 
 def multi_asm_retailers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retailers active under several reported ASMs, which the totals count more than once."""
     return diag.multi_asm_retailers(reconciliation(spark, tables_dir))
 
 
 def retailer_channel_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reported ASM, outlets active in both channels, only orders, or only payments."""
     return diag.retailer_channel_overlap(reconciliation(spark, tables_dir))
 
 
 def head_distinct_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per head, the report's added-up outlet count next to the truly distinct count."""
     return diag.head_distinct_outlets(reconciliation(spark, tables_dir))
 
 
 def approx_outlet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based outlet counts per head and ASM for each channel and combined."""
     rec = reconciliation(spark, tables_dir)
     return apx.approx_outlet_counts(apx.pair_sketches(rec.activity))
 
 
 def approx_head_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct outlets per reported head."""
     rec = reconciliation(spark, tables_dir)
     return apx.approx_head_outlets(apx.pair_sketches(rec.activity))
 
 
 def daily_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's detail rows per calendar day (order date, payment creation date)."""
     return day.daily_summary(reconciliation(spark, tables_dir))
 
 
@@ -242,38 +282,47 @@ def daily_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_payment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every accepted payment row that reaches no head, with the reason."""
     return diag.unmatched_payment_anomalies(reconciliation(spark, tables_dir)).drop("row_order")
 
 
 def unmatched_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money and rows of the unmatched payments, which the grand total adds to PG-5."""
     return reconciliation(spark, tables_dir).unmatched
 
 
 def unmapped_pg2_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured orders credited nowhere, with the reason; their money is in no total."""
     return diag.unmapped_orders(reconciliation(spark, tables_dir))
 
 
 def vanished_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of either channel that reach a head but no ASM: neither credited nor unmatched."""
     return diag.vanished_rows(reconciliation(spark, tables_dir))
 
 
 def money_leakage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and money of both channels by where they end up, eleven fixed categories."""
     return diag.money_leakage(reconciliation(spark, tables_dir))
 
 
 def double_channel_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured orders that also have accepted payments, money credited in both channels."""
     return diag.double_channel_orders(reconciliation(spark, tables_dir))
 
 
 def payment_order_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted payments multiplied by repeated order numbers or codes, and the money added."""
     return diag.payment_fanout(reconciliation(spark, tables_dir))
 
 
 def unmatched_by_order_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched payment money by the shape of the order reference and the reason."""
     return diag.unmatched_by_order_reference(reconciliation(spark, tables_dir))
 
 
 def payment_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted payments whose amount differs from their order's amount."""
     return diag.payment_amount_mismatch(reconciliation(spark, tables_dir))
 
 
@@ -307,26 +356,32 @@ def report_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_sql_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report with SQL join semantics: null codes match nothing."""
     return reconciliation(spark, tables_dir, null_keys_match=False).report
 
 
 def head_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One subtotal per reported head, outlet counts added up."""
     return reconciliation(spark, tables_dir).head_subtotals
 
 
 def grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's last line, unmatched money included in PG-5."""
     return reconciliation(spark, tables_dir).grand_total
 
 
 def report_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The balance law: grand total = head subtotals + unmatched amount."""
     return diag.balance_check(reconciliation(spark, tables_dir))
 
 
 def report_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first valid order date in file order and its label."""
     return rep.report_date(orders(spark, tables_dir))
 
 
 def report_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's title line, dated by the report date or today."""
     return rep.report_title(orders(spark, tables_dir))
 
 
@@ -334,18 +389,22 @@ def report_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spreadsheet export files, one row per file."""
     return tab.read_table(spark, tables_dir, tab.WORKBOOKS_TABLE)
 
 
 def workbook_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-export workbooks decoded into one table of sheet records."""
     return wb.scan_order_workbooks(workbooks(spark, tables_dir))
 
 
 def workbook_scan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment-export workbooks decoded into one table of sheet records."""
     return wb.scan_payment_workbooks(workbooks(spark, tables_dir))
 
 
 def batch_reports_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report per export batch straight from the workbooks, published per batch."""
     reports = bat.batch_reports(workbooks(spark, tables_dir), territory(spark, tables_dir))
     run = publish(spark, output_path(spark, "batch_reports", tables_dir), lambda p: bat.write_batch_reports(reports, p))
     return spark.read.parquet(run).select(bat.BATCH, *rep.REPORT_COLUMNS)

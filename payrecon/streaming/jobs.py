@@ -51,6 +51,7 @@ POSITION = "_pos"
 
 def _run(stream_df: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
          once: bool = True):
+    """Start a query whose micro-batches go to ``publish``; with ``once``, process what is there and stop."""
     writer = stream_df.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -227,12 +228,14 @@ def streaming_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_pg2_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-channel money and outlets per ASM kept current while ``pg_orders`` streams in."""
     source = table_path(tables_dir, ORDERS_TABLE)
     out = stream_pg2_by_asm(spark, source, jobs.territory(spark, tables_dir), stream_home(spark, "pg2_by_asm", source))
     return pub.read_latest(spark, out).select("head", "asm", "ftd_pg2", "outlets_pg2")
 
 
 def hourly_pg5_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment-channel money and outlets per ASM and creation hour while ``pg_payments`` streams in."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
     out = stream_hourly_pg5(spark, source, orders, territory, stream_home(spark, "hourly_pg5", source))
@@ -240,6 +243,7 @@ def hourly_pg5_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_unmatched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for unmatched accepted payments, appended once each while ``pg_payments`` streams in."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
     home = stream_unmatched_alerts(spark, source, orders, territory, stream_home(spark, "unmatched_alerts", source))
