@@ -27,3 +27,22 @@ def daily_summary(rec: Reconciliation) -> DataFrame:
     ).where(F.col(DAY).isNotNull())
     per_asm = summ.asm_totals(summ.outlet_totals(rows, keys), keys)
     return summ.summary(per_asm, keys)
+
+
+def outlet_first_seen(rec: Reconciliation) -> DataFrame:
+    """Per (head, asm, retailer), the first day the outlet was credited in either channel.
+
+    Days are order dates for the order channel and payment creation dates for
+    the payment channel; rows without a valid date and rows without a retailer
+    are left out.  Counting outlets by their first day gives newly active
+    merchants per day.
+    """
+    keys = (DAY,)
+    rows = summ.activity(
+        rec.attributed_orders, rec.attributed_payments, keys, with_unmatched=False,
+        order_keys=[F.to_date("added_date")], payment_keys=[F.to_date("created_at")],
+    ).where(F.col(DAY).isNotNull() & F.col("retailer").isNotNull())
+    return rows.groupBy("head", "asm", "retailer").agg(
+        F.min(DAY).alias("first_day"),
+        F.min_by("channel", F.struct(F.col(DAY), F.col("channel"))).alias("first_channel"),
+    )

@@ -273,6 +273,11 @@ def approx_head_outlets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apx.approx_head_outlets(apx.pair_sketches(rec.activity))
 
 
+def outlet_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet and ASM, the first day it was credited in either channel (newly active merchants)."""
+    return day.outlet_first_seen(reconciliation(spark, tables_dir))
+
+
 def daily_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's detail rows per calendar day (order date, payment creation date)."""
     return day.daily_summary(reconciliation(spark, tables_dir))

@@ -353,3 +353,12 @@ SELECT ap.row_order AS payment_row, ap.payment_id, ap.order_id, o.row_order AS o
        ap.total_amount, CAST(ap.total_amount - o.amount AS DECIMAL(19,2)) AS difference
 FROM ap JOIN o ON ap.order_id = o.request_no
 WHERE ap.total_amount <> o.amount"""
+OUTLET_FIRST_SEEN_SQL = BASE_SQL + """,
+dact AS (
+  SELECT CAST(added_date AS DATE) AS day, 'PG-2' AS channel, head, asmname AS asm, retailer FROM ao
+  WHERE head IS NOT NULL AND asmname IS NOT NULL AND added_date IS NOT NULL AND retailer IS NOT NULL
+  UNION ALL
+  SELECT CAST(created_at AS DATE), 'PG-5', head, asmname, retailer FROM apt
+  WHERE head IS NOT NULL AND asmname IS NOT NULL AND created_at IS NOT NULL AND retailer IS NOT NULL)
+SELECT head, asm, retailer, min(day) AS first_day, arg_min(channel, (day, channel)) AS first_channel
+FROM dact GROUP BY head, asm, retailer"""
