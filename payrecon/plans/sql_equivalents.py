@@ -353,6 +353,8 @@ SELECT ap.row_order AS payment_row, ap.payment_id, ap.order_id, o.row_order AS o
        ap.total_amount, CAST(ap.total_amount - o.amount AS DECIMAL(19,2)) AS difference
 FROM ap JOIN o ON ap.order_id = o.request_no
 WHERE ap.total_amount <> o.amount"""
+
+# First credited day per outlet and ASM, either channel.
 OUTLET_FIRST_SEEN_SQL = BASE_SQL + """,
 dact AS (
   SELECT CAST(added_date AS DATE) AS day, 'PG-2' AS channel, head, asmname AS asm, retailer FROM ao
@@ -362,3 +364,37 @@ dact AS (
   WHERE head IS NOT NULL AND asmname IS NOT NULL AND created_at IS NOT NULL AND retailer IS NOT NULL)
 SELECT head, asm, retailer, min(day) AS first_day, arg_min(channel, (day, channel)) AS first_channel
 FROM dact GROUP BY head, asm, retailer"""
+
+# The published report: every report row with the title line.
+REPORT_SINK_ROUNDTRIP_SQL = REPORT_TITLE_SQL.replace(
+    "SELECT report_date, upper(strftime(report_date, '%d %b %Y')) AS date_label,\n"
+    "       'ASM WISE PG BUSINESS WITH MERCHANT COUNT ' || upper(strftime(report_date, '%d %b %Y')) AS title\n"
+    "FROM d",
+    "SELECT 'ASM WISE PG BUSINESS WITH MERCHANT COUNT ' || upper(strftime(d.report_date, '%d %b %Y')) AS title,\n"
+    "       rpt.line_no, rpt.row_kind, rpt.head, rpt.asm, rpt.ftd_pg2, rpt.outlets_pg2, rpt.ftd_pg5, rpt.outlets_pg5,\n"
+    "       rpt.total_pg, rpt.total_outlets\n"
+    "FROM rpt CROSS JOIN d",
+)
+
+# Which header serves each canonical column (the first from the left that
+# matches, exactly or in any case as allowed), and whether each table has all
+# of its required ones.
+INPUT_SCHEMA_CHECK_SQL = """
+WITH spec(table_name, canonical, required, any_case) AS (VALUES
+  ('asm_territory', 'code', true, false), ('asm_territory', 'head', true, false),
+  ('asm_territory', 'asmname', true, false), ('asm_territory', 'parentcode', true, false),
+  ('pg_orders', 'RequestNo', true, false), ('pg_orders', 'code', true, false), ('pg_orders', 'Retailer', true, false),
+  ('pg_orders', 'Status', true, true), ('pg_orders', 'PGType', true, true), ('pg_orders', 'Amount', true, true),
+  ('pg_orders', 'AddedDate', false, true),
+  ('pg_payments', 'OrderId', true, false), ('pg_payments', 'Status', true, false),
+  ('pg_payments', 'TotalAmount', true, false), ('pg_payments', 'PGType', false, false)),
+cols AS (SELECT table_name, column_name, ordinal_position FROM information_schema.columns
+         WHERE table_name IN ('asm_territory', 'pg_orders', 'pg_payments')),
+m AS (SELECT s.table_name, s.canonical, s.required,
+             (SELECT c.column_name FROM cols c
+              WHERE c.table_name = s.table_name
+                AND (c.column_name = s.canonical OR (s.any_case AND lower(c.column_name) = lower(s.canonical)))
+              ORDER BY c.ordinal_position LIMIT 1) AS source_column
+      FROM spec s),
+t AS (SELECT table_name, bool_and(source_column IS NOT NULL OR NOT required) AS ok FROM m GROUP BY table_name)
+SELECT m.table_name, m.canonical, m.required, m.source_column, t.ok FROM m JOIN t ON m.table_name = t.table_name"""
