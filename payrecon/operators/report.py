@@ -102,10 +102,14 @@ def grand_total(per_asm: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def report_date(orders: DataFrame) -> DataFrame:
-    """The first valid order date in file order over all orders, and its label; nulls if none."""
-    first = orders.where(F.col("added_date").isNotNull()).agg(
-        F.min_by("added_date", "row_order").alias("report_date")
-    )
+    """The first valid order date in file order over all orders, and its label; nulls if none.
+
+    Rows without a valid date get no ordering value, so ``min_by`` skips them;
+    the date is parsed once per row, inside the aggregate (a separate filter
+    would parse it a second time).
+    """
+    dated = F.when(F.col("added_date").isNotNull(), F.col("row_order"))
+    first = orders.agg(F.min_by("added_date", dated).alias("report_date"))
     return first.select("report_date", date_label("report_date").alias("date_label"))
 
 
