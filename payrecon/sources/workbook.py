@@ -301,9 +301,12 @@ def scan_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...], prefix: str
     spark = files.sparkSession
     cap = max(1, spark.sparkContext.defaultParallelism * 64)
     n_parts = max(1, min(cap, -(-n_files // max(1, files_per_task))))
-    spread = chosen.repartition(n_parts, "path")
+    # a file listing read with the binaryFile source is already split per file;
+    # a table holding many files per row group is spread by path first
+    if chosen.rdd.getNumPartitions() < n_parts:
+        chosen = chosen.repartition(n_parts, "path")
     decode = _decode_partition(spec, tuple(null_markers), batch_rows, with_present)
-    return spread.mapInArrow(decode, sheet_schema(spec, with_present))
+    return chosen.mapInArrow(decode, sheet_schema(spec, with_present))
 
 
 def scan_order_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...] = ORDER_SHEET, **kw) -> DataFrame:

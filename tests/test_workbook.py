@@ -136,3 +136,14 @@ def test_order_headers_take_the_first_match_from_the_left():
             2: [Num("1"), "c", "r", "first", "second", "PG-2", Num("1")]}
     recs = list(decode_workbook("/x/orders_b3.xlsx", build_xlsx(rows), ORDER_SHEET))
     assert recs[0][5] == "first"
+
+
+def test_scan_reads_a_folder_of_files(spark, tmp_path):
+    folder = tmp_path / "exports" / "2026-10-06"
+    folder.mkdir(parents=True)
+    (folder / "orders_b00.xlsx").write_bytes(build_xlsx(ORDER_ROWS))
+    (folder / "payments_b00.xlsx").write_bytes(build_xlsx(PAYMENT_ROWS))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(str(tmp_path / "exports" / "*"))
+    orders = scan_order_workbooks(files).collect()
+    assert len(orders) == 4 and all(r["source_file"].endswith("orders_b00.xlsx") for r in orders)
+    assert len(scan_payment_workbooks(files).collect()) == 4
