@@ -70,8 +70,11 @@ def activity(attributed_orders: DataFrame, attributed_payments: DataFrame, keys:
     )
 
 
-def outlet_totals(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per (keys, head, asm, retailer): row counts and money of each channel (null money when none)."""
+def outlet_totals(rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
+    """Per (keys, head, asm, retailer): row counts and money of each channel (null money when none).
+
+    ``extra`` adds aggregate columns to the same pass.
+    """
     is2 = F.col("channel") == PG2
     is5 = F.col("channel") == PG5
     return rows.groupBy(*keys, "head", "asm", "retailer").agg(
@@ -79,6 +82,7 @@ def outlet_totals(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.sum(F.when(is2, F.col("amount"))).alias("pg2_amount"),
         F.count(F.when(is5, 1)).alias("pg5_rows"),
         F.sum(F.when(is5, F.col("amount"))).alias("pg5_amount"),
+        *extra,
     )
 
 

@@ -24,9 +24,13 @@ def daily_summary(rec: Reconciliation) -> DataFrame:
     rows = summ.activity(
         rec.attributed_orders, rec.attributed_payments, keys, with_unmatched=False,
         order_keys=[F.to_date("added_date")], payment_keys=[F.to_date("created_at")],
-    ).where(F.col(DAY).isNotNull())
-    per_asm = summ.asm_totals(summ.outlet_totals(rows, keys), keys)
-    return summ.summary(per_asm, keys)
+    )
+    # rows without a day form one group that is dropped after the first
+    # aggregate: a filter on the day itself would be pushed down to the scan and
+    # parse every order date a second time
+    outlets = summ.outlet_totals(rows, keys, extra=[F.count(DAY).alias("_dated")])
+    outlets = outlets.where(F.col("_dated") > 0).drop("_dated")
+    return summ.summary(summ.asm_totals(outlets, keys), keys)
 
 
 def outlet_first_seen(rec: Reconciliation) -> DataFrame:
@@ -41,8 +45,11 @@ def outlet_first_seen(rec: Reconciliation) -> DataFrame:
     rows = summ.activity(
         rec.attributed_orders, rec.attributed_payments, keys, with_unmatched=False,
         order_keys=[F.to_date("added_date")], payment_keys=[F.to_date("created_at")],
-    ).where(F.col(DAY).isNotNull() & F.col("retailer").isNotNull())
-    return rows.groupBy("head", "asm", "retailer").agg(
-        F.min(DAY).alias("first_day"),
-        F.min_by("channel", F.struct(F.col(DAY), F.col("channel"))).alias("first_channel"),
+    ).where(F.col("retailer").isNotNull())
+    dated = F.when(F.col(DAY).isNotNull(), F.struct(F.col(DAY), F.col("channel")))
+    first = rows.groupBy("head", "asm", "retailer").agg(
+        F.min(DAY).alias("first_day"), F.min_by("channel", dated).alias("first_channel")
     )
+    # outlets never credited on a valid day drop out here, after the aggregate,
+    # so the order dates are parsed once
+    return first.where(F.col("first_day").isNotNull())
