@@ -24,10 +24,10 @@ LEAKAGE_CATEGORIES = (
 
 
 def _pairs(rec: Reconciliation, df: DataFrame) -> DataFrame:
-    # (head, asm) pairs of a per-ASM result: at most one row per territory row,
-    # so broadcast whenever the territory map itself is
+    # (head, asm) pairs of a per-ASM result: a subset of the roster, whose size
+    # is checked on the map, so broadcast whenever the roster fits
     pairs = df.select("head", "asm").distinct()
-    return F.broadcast(pairs) if rec.broadcast_territory else pairs
+    return F.broadcast(pairs) if rec.broadcast_pairs else pairs
 
 
 def unmatched_reason() -> Column:

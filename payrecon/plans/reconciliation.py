@@ -55,6 +55,17 @@ class Reconciliation:
             return att.fits_broadcast(self.territory)
         return self._broadcast
 
+    @cached_property
+    def broadcast_pairs(self) -> bool:
+        """Whether lists of (head, asm) pairs can be broadcast.
+
+        Every such list is a subset of the roster (distinct pairs of the map),
+        so the roster's size, checked once on the map alone, bounds them all.
+        """
+        if self.broadcast_territory:
+            return True
+        return att.fits_broadcast(self.roster)
+
     @cached_property
     def captured_orders(self) -> DataFrame:
         return att.captured_orders(self.orders, self.order_gateway, self.order_status)
