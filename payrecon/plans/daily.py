@@ -53,3 +53,35 @@ def outlet_first_seen(rec: Reconciliation) -> DataFrame:
     # outlets never credited on a valid day drop out here, after the aggregate,
     # so the order dates are parsed once
     return first.where(F.col("first_day").isNotNull())
+
+
+WEEK = "week_start"
+
+
+def weekly_trend(rec: Reconciliation) -> DataFrame:
+    """Per credited (head, asm) and calendar week (Monday start): both channels' money and outlets,
+    next to the same ASM's total money of the calendar week before (0.00 when it had none).
+
+    Weeks use the same days as the daily report.  Outlets are distinct within the
+    week.  The previous week comes from a join of the weekly table with itself
+    shifted by seven days, so a gap week counts as zero rather than reaching back
+    to an older week.
+    """
+    keys = (WEEK,)
+    rows = summ.activity(
+        rec.attributed_orders, rec.attributed_payments, keys, with_unmatched=False,
+        order_keys=[F.date_trunc("week", F.to_date("added_date")).cast("date")],
+        payment_keys=[F.date_trunc("week", F.to_date("created_at")).cast("date")],
+    )
+    outlets = summ.outlet_totals(rows, keys, extra=[F.count(WEEK).alias("_dated")])
+    outlets = outlets.where(F.col("_dated") > 0).drop("_dated")
+    weeks = summ.comparison(summ.asm_totals(outlets, keys), keys)
+    before = weeks.select(
+        F.date_add(WEEK, 7).alias(WEEK), "head", "asm", F.col("total_pg").alias("prev_total_pg")
+    )
+    joined = weeks.join(before, [WEEK, "head", "asm"], "left")
+    prev = F.coalesce(F.col("prev_total_pg"), F.lit(0).cast(summ.TOTAL_TYPE))
+    return joined.select(
+        WEEK, "head", "asm", "ftd_pg2", "ftd_pg5", "total_pg", "total_outlets",
+        prev.alias("prev_total_pg"), (F.col("total_pg") - prev).cast(summ.TOTAL_TYPE).alias("change_pg"),
+    )

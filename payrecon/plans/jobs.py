@@ -278,6 +278,11 @@ def outlet_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return day.outlet_first_seen(reconciliation(spark, tables_dir))
 
 
+def asm_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ASM and calendar week, money and outlets next to the previous week's total money."""
+    return day.weekly_trend(reconciliation(spark, tables_dir))
+
+
 def daily_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's detail rows per calendar day (order date, payment creation date)."""
     return day.daily_summary(reconciliation(spark, tables_dir))

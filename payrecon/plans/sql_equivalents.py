@@ -398,3 +398,24 @@ m AS (SELECT s.table_name, s.canonical, s.required,
       FROM spec s),
 t AS (SELECT table_name, bool_and(source_column IS NOT NULL OR NOT required) AS ok FROM m GROUP BY table_name)
 SELECT m.table_name, m.canonical, m.required, m.source_column, t.ok FROM m JOIN t ON m.table_name = t.table_name"""
+
+# Weekly money and outlets per ASM with the previous calendar week's total.
+ASM_WEEKLY_TREND_SQL = BASE_SQL + """,
+wact AS (
+  SELECT CAST(date_trunc('week', CAST(added_date AS DATE)) AS DATE) AS week_start, 'PG-2' AS channel, head,
+         asmname AS asm, retailer, amount FROM ao
+  WHERE head IS NOT NULL AND asmname IS NOT NULL AND added_date IS NOT NULL
+  UNION ALL
+  SELECT CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE), 'PG-5', head, asmname, retailer, total_amount
+  FROM apt WHERE head IS NOT NULL AND asmname IS NOT NULL AND created_at IS NOT NULL),
+w AS (
+  SELECT week_start, head, asm,
+         CAST(coalesce(sum(amount) FILTER (WHERE channel = 'PG-2'), 0) AS DECIMAL(28,2)) AS ftd_pg2,
+         CAST(coalesce(sum(amount) FILTER (WHERE channel = 'PG-5'), 0) AS DECIMAL(28,2)) AS ftd_pg5,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_pg,
+         CAST(count(DISTINCT retailer) AS BIGINT) AS total_outlets
+  FROM wact GROUP BY week_start, head, asm)
+SELECT w.week_start, w.head, w.asm, w.ftd_pg2, w.ftd_pg5, w.total_pg, w.total_outlets,
+       CAST(coalesce(p.total_pg, 0) AS DECIMAL(28,2)) AS prev_total_pg,
+       CAST(w.total_pg - coalesce(p.total_pg, 0) AS DECIMAL(28,2)) AS change_pg
+FROM w LEFT JOIN w p ON p.head = w.head AND p.asm = w.asm AND p.week_start = w.week_start - INTERVAL 7 DAY"""
