@@ -60,8 +60,12 @@ def payments(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> Da
 
 def reconciliation(spark: SparkSession, tables_dir: str, **kw) -> Reconciliation:
     """The reconciliation of the folder's three tables, headers checked first."""
-    check_inputs(spark, tables_dir)
-    return Reconciliation(territory(spark, tables_dir), orders(spark, tables_dir), payments(spark, tables_dir), **kw)
+    raw_t = tab.read_table(spark, tables_dir, tab.TERRITORY_TABLE)
+    raw_o = raw_orders(spark, tables_dir)
+    raw_p = raw_payments(spark, tables_dir)
+    sch.check_headers(raw_t.columns, [c for c in raw_o.columns if c != tab.ROW_ORDER],
+                      [c for c in raw_p.columns if c != tab.ROW_ORDER])
+    return Reconciliation(sch.conform_territory(raw_t), sch.conform_orders(raw_o), sch.conform_payments(raw_p), **kw)
 
 
 def check_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

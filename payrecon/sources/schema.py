@@ -280,6 +280,23 @@ def header_check_rows(table: str, columns: list[str], fields: tuple[Field, ...])
     ]
 
 
+def _inputs(territory_columns: list[str], orders_columns: list[str], payments_columns: list[str]):
+    return [
+        ("asm_territory", territory_columns, TERRITORY_FIELDS),
+        ("pg_orders", orders_columns, ORDER_FIELDS),
+        ("pg_payments", payments_columns, PAYMENT_FIELDS),
+    ]
+
+
+def check_headers(territory_columns: list[str], orders_columns: list[str], payments_columns: list[str]) -> None:
+    """Raise before any data work when a required header is missing, naming every one of them."""
+    problems = [(name, missing_headers(cols, fields))
+                for name, cols, fields in _inputs(territory_columns, orders_columns, payments_columns)]
+    problems = [(n, m) for n, m in problems if m]
+    if problems:
+        raise MissingColumnsError("; ".join(n for n, _ in problems), [c for _, m in problems for c in m])
+
+
 def input_schema_check(spark: SparkSession, territory_columns: list[str], orders_columns: list[str],
                        payments_columns: list[str], *, fail: bool = True) -> DataFrame:
     """One row per (table, canonical column): the header serving it and whether the table passes.
@@ -287,15 +304,8 @@ def input_schema_check(spark: SparkSession, territory_columns: list[str], orders
     With ``fail`` the call raises before any data work when a required header
     is missing, naming every missing header of each failing table.
     """
-    tables = [
-        ("asm_territory", territory_columns, TERRITORY_FIELDS),
-        ("pg_orders", orders_columns, ORDER_FIELDS),
-        ("pg_payments", payments_columns, PAYMENT_FIELDS),
-    ]
     if fail:
-        problems = [(name, missing_headers(cols, fields)) for name, cols, fields in tables]
-        problems = [(n, m) for n, m in problems if m]
-        if problems:
-            raise MissingColumnsError("; ".join(n for n, _ in problems), [c for _, m in problems for c in m])
-    rows = [row for name, cols, fields in tables for row in header_check_rows(name, cols, fields)]
+        check_headers(territory_columns, orders_columns, payments_columns)
+    rows = [row for name, cols, fields in _inputs(territory_columns, orders_columns, payments_columns)
+            for row in header_check_rows(name, cols, fields)]
     return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
