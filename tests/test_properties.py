@@ -92,3 +92,19 @@ def test_amount_type_of_generated_frames(spark):
     assert dict(o.dtypes)["amount"] == "decimal(18,2)" and AMOUNT_TYPE.simpleString() == "decimal(18,2)"
     assert Reconciliation(t, o, p, filter_payment_gateway=True).report.count() == 0
     assert o.select(F.lit(1)).count() == 0
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(territory=territory_rows, orders_a=order_rows, orders_b=order_rows, payments_a=payment_rows,
+       payments_b=payment_rows)
+def test_scoped_report_equals_separate_reports(spark, territory, orders_a, orders_b, payments_a, payments_b):
+    # two independent batches run side by side give each batch's own report
+    t, oa, pa = frames(spark, territory, orders_a, payments_a)
+    _, ob, pb = frames(spark, territory, orders_b, payments_b)
+    o = oa.withColumn("batch", F.lit("a")).unionByName(ob.withColumn("batch", F.lit("b")))
+    p = pa.withColumn("batch", F.lit("a")).unionByName(pb.withColumn("batch", F.lit("b")))
+    scoped = Reconciliation(t, o, p, scope=("batch",), filter_payment_gateway=True).report
+    for name, oo, pp in (("a", oa, pa), ("b", ob, pb)):
+        alone = as_tuples(Reconciliation(t, oo, pp, filter_payment_gateway=True).report)
+        got = [tuple(r)[1:] for r in scoped.where(F.col("batch") == name).orderBy("line_no").collect()]
+        assert got == alone
