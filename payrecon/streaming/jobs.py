@@ -74,12 +74,20 @@ def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, te
                   once: bool = True, max_files_per_trigger: int | None = None, as_of=None):
     """Keep the report at ``home/report`` current while payments stream in."""
     broadcast = att.fits_broadcast(territory)
-    # the fixed order side, aggregated once per outlet and written out, so that
-    # every update reads a small table instead of re-running the order lineage
-    pg2_orders = att.attribute(att.captured_orders(orders), territory, broadcast=broadcast)
-    pg2_path = f"{home}/pg2_outlets/runs/{pub.new_run_id()}"
-    summ.outlet_totals(summ.channel_rows(pg2_orders, summ.PG2, "amount")).write.parquet(pg2_path)
-    title_text = rep.report_title(orders, as_of).first()["title"]
+    fixed: dict[str, str] = {}
+
+    def order_side() -> tuple[str, str]:
+        # the fixed order side, aggregated once per outlet and written out on the
+        # first update of this run, so that every update reads a small table
+        # instead of re-running the order lineage; a run without new payments
+        # does no order work at all
+        if not fixed:
+            pg2_orders = att.attribute(att.captured_orders(orders), territory, broadcast=broadcast)
+            path = f"{home}/pg2_outlets/runs/{pub.new_run_id()}"
+            summ.outlet_totals(summ.channel_rows(pg2_orders, summ.PG2, "amount")).write.parquet(path)
+            fixed["path"] = path
+            fixed["title"] = rep.report_title(orders, as_of).first()["title"]
+        return fixed["path"], fixed["title"]
 
     _, rows = _credited_payment_stream(read_stream(spark, payments_path, max_files_per_trigger), orders, territory,
                                        broadcast, keep_unmatched=True)
@@ -90,6 +98,7 @@ def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, te
 
     def publish(pg5: DataFrame, batch_id: int) -> None:
         session = pg5.sparkSession
+        pg2_path, title_text = order_side()
         pg2 = session.read.parquet(pg2_path)
         zero = F.lit(0).cast("bigint")
         no_money = F.lit(None).cast(summ.TOTAL_TYPE)
