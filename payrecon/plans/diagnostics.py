@@ -79,31 +79,55 @@ def idle_asms(rec: Reconciliation) -> DataFrame:
 
 
 def money_leakage(rec: Reconciliation) -> DataFrame:
-    """Rows and money of each channel by where they end up; always all eleven categories."""
-    supp = _pairs(rec, suppressed(rec)).withColumn("_supp", F.lit(True))
-
-    def categorise(df: DataFrame, prefix: str, amount: str, has_order: bool) -> DataFrame:
-        tagged = df.select(
-            F.col("head"), F.col("asmname").alias("asm"), F.col(amount).alias("amount"), F.col("mapped"),
-            (F.col("order_found") if has_order else F.lit(True)).alias("order_found"),
-        ).join(supp, ["head", "asm"], "left")
+    """Rows and money of each channel by where they end up; always all eleven categories.
+
+    One pass over the attributed rows: they are first reduced to one row per
+    (channel, head, asm, base category) with a map-side partial aggregate.  The
+    suppressed pairs (credited pairs without positive money in either channel)
+    come from that small table, so the inputs are not read a second time.
+    """
+    def base(df: DataFrame, prefix: str, amount: str, has_order: bool) -> DataFrame:
+        order_found = F.col("order_found") if has_order else F.lit(True)
         category = (
-            F.when(F.col("head").isNotNull() & F.col("asm").isNotNull(),
-                   F.when(F.col("_supp"), "suppressed").otherwise("credited"))
+            F.when(F.col("head").isNotNull() & F.col("asmname").isNotNull(), "credited")
             .when(F.col("head").isNotNull(), "no_asm")
-            .when(~F.col("order_found"), "no_order")
+            .when(~order_found, "no_order")
             .when(~F.col("mapped"), "code_not_mapped")
             .otherwise("no_head")
         )
-        return tagged.select(F.concat(F.lit(prefix), category).alias("category"), "amount")
+        credited = category == "credited"
+        return df.select(
+            F.lit(prefix).alias("prefix"), category.alias("base"),
+            F.when(credited, F.col("head")).alias("head"), F.when(credited, F.col("asmname")).alias("asm"),
+            F.col(amount).alias("amount"),
+        )
 
-    rows = categorise(rec.attributed_orders, "pg2_", "amount", False).unionByName(
-        categorise(rec.attributed_payments, "pg5_", "total_amount", True)
+    rows = base(rec.attributed_orders, "pg2_", "amount", False).unionByName(
+        base(rec.attributed_payments, "pg5_", "total_amount", True)
+    )
+    grouped = rows.groupBy("prefix", "base", "head", "asm").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
+    )
+    per_pair = grouped.where(F.col("base") == "credited").groupBy("head", "asm").agg(
+        F.sum(F.when(F.col("prefix") == "pg2_", F.col("amount"))).alias("_m2"),
+        F.sum(F.when(F.col("prefix") == "pg5_", F.col("amount"))).alias("_m5"),
+    )
+    positive = (F.coalesce(F.col("_m2"), F.lit(0)) > 0) | (F.coalesce(F.col("_m5"), F.lit(0)) > 0)
+    supp = per_pair.where(~positive).select("head", "asm", F.lit(True).alias("_supp"))
+    if rec.broadcast_pairs:
+        supp = F.broadcast(supp)
+    tagged = grouped.join(supp, ["head", "asm"], "left")
+    category = F.concat(
+        F.col("prefix"),
+        F.when((F.col("base") == "credited") & F.coalesce(F.col("_supp"), F.lit(False)), "suppressed")
+        .otherwise(F.col("base")),
+    )
+    totals = tagged.groupBy(category.alias("category")).agg(
+        F.sum("rows").alias("rows"), as_total(F.sum("amount")).alias("amount")
     )
-    totals = rows.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), as_total(F.sum("amount")).alias("amount"))
     spark = rec.orders.sparkSession
     # the fixed list of categories, so that empty ones report zeros
-    categories = spark.createDataFrame([(c, i) for i, c in enumerate(LEAKAGE_CATEGORIES)], "category string, _pos int")
+    categories = spark.createDataFrame([(c,) for c in LEAKAGE_CATEGORIES], "category string")
     return (
         categories.join(totals, "category", "left")
         .select(
