@@ -49,12 +49,32 @@ from payrecon.streaming.sources import read_stream, stream_home
 POSITION = "_pos"
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for streaming state: the cluster's parallelism, one state store per core."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _run(stream_df: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
-         once: bool = True):
-    """Start a query whose micro-batches go to ``publish``; with ``once``, process what is there and stop."""
+         once: bool = True, partitions: int | None = None):
+    """Start a query whose micro-batches go to ``publish``; with ``once``, process what is there and stop.
+
+    ``partitions`` sizes the query's shuffles and state stores.  A query takes
+    the session's setting when it starts (and keeps it in its checkpoint), so it
+    is set only around ``start`` and the session's own value is restored.
+    """
     writer = stream_df.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    spark = stream_df.sparkSession
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    if partitions is not None:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
     if once:
         query.awaitTermination()
     return query
@@ -71,7 +91,8 @@ def _credited_payment_stream(payments_stream: DataFrame, orders: DataFrame, terr
 
 
 def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame, home: str,
-                  once: bool = True, max_files_per_trigger: int | None = None, as_of=None):
+                  once: bool = True, max_files_per_trigger: int | None = None, as_of=None,
+                  partitions: int | None = None):
     """Keep the report at ``home/report`` current while payments stream in."""
     broadcast = att.fits_broadcast(territory)
     fixed: dict[str, str] = {}
@@ -114,12 +135,12 @@ def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, te
         report = rep.report(summ.asm_totals(outlets))
         pub.publish(session, out_base, lambda path: rep.write_report(report, title_text, path))
 
-    _run(state, publish, f"{home}/checkpoint", "complete", once)
+    _run(state, publish, f"{home}/checkpoint", "complete", once, partitions)
     return out_base
 
 
 def stream_pg2_by_asm(spark: SparkSession, orders_path: str, territory: DataFrame, home: str, once: bool = True,
-                      max_files_per_trigger: int | None = None):
+                      max_files_per_trigger: int | None = None, partitions: int | None = None):
     """Keep the order channel's money and outlets per ASM at ``home/channel_pg2`` as orders stream in."""
     orders = conform_orders(read_stream(spark, orders_path, max_files_per_trigger).drop("_file"), order_col=POSITION)
     attributed = att.attribute(att.captured_orders(orders), territory)
@@ -134,12 +155,12 @@ def stream_pg2_by_asm(spark: SparkSession, orders_path: str, territory: DataFram
         )
         pub.publish(outlets.sparkSession, out_base, per_asm.write.parquet)
 
-    _run(state, publish, f"{home}/checkpoint", "complete", once)
+    _run(state, publish, f"{home}/checkpoint", "complete", once, partitions)
     return out_base
 
 
 def stream_hourly_pg5(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame, home: str,
-                      once: bool = True, max_files_per_trigger: int | None = None):
+                      once: bool = True, max_files_per_trigger: int | None = None, partitions: int | None = None):
     """PG-5 money and outlets per ASM in one-hour windows of payment creation, at ``home/hourly_pg5``."""
     broadcast = att.fits_broadcast(territory)
     attributed, _ = _credited_payment_stream(read_stream(spark, payments_path, max_files_per_trigger), orders,
@@ -159,7 +180,7 @@ def stream_hourly_pg5(spark: SparkSession, payments_path: str, orders: DataFrame
         )
         pub.publish(outlets.sparkSession, out_base, per_window.write.parquet)
 
-    _run(state, publish, f"{home}/checkpoint", "complete", once)
+    _run(state, publish, f"{home}/checkpoint", "complete", once, partitions)
     return out_base
 
 
@@ -184,7 +205,8 @@ def _file_offsets(session: SparkSession, counts: DataFrame, home: str, batch_id:
 
 
 def stream_unmatched_alerts(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame,
-                            home: str, once: bool = True, max_files_per_trigger: int | None = None):
+                            home: str, once: bool = True, max_files_per_trigger: int | None = None,
+                            partitions: int | None = None):
     """Append every unmatched accepted payment once to the alert table under ``home``.
 
     Each micro-batch writes its alerts and its ledger of per-file row counts
@@ -209,7 +231,8 @@ def stream_unmatched_alerts(spark: SparkSession, payments_path: str, orders: Dat
 
         pub.commit_batch(session, home, batch_id, write)
 
-    _run(read_stream(spark, payments_path, max_files_per_trigger), publish, f"{home}/checkpoint", "append", once)
+    _run(read_stream(spark, payments_path, max_files_per_trigger), publish, f"{home}/checkpoint", "append", once,
+         partitions)
     return home
 
 
@@ -232,14 +255,16 @@ def streaming_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report kept current while ``pg_payments`` streams in; returns the published report."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
-    out = stream_report(spark, source, orders, territory, stream_home(spark, "asm_report", source))
+    out = stream_report(spark, source, orders, territory, stream_home(spark, "asm_report", source),
+                        partitions=state_partitions(spark))
     return pub.read_latest(spark, out).select(*rep.REPORT_COLUMNS)
 
 
 def streaming_pg2_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-channel money and outlets per ASM kept current while ``pg_orders`` streams in."""
     source = table_path(tables_dir, ORDERS_TABLE)
-    out = stream_pg2_by_asm(spark, source, jobs.territory(spark, tables_dir), stream_home(spark, "pg2_by_asm", source))
+    out = stream_pg2_by_asm(spark, source, jobs.territory(spark, tables_dir), stream_home(spark, "pg2_by_asm", source),
+                            partitions=state_partitions(spark))
     return pub.read_latest(spark, out).select("head", "asm", "ftd_pg2", "outlets_pg2")
 
 
@@ -247,7 +272,8 @@ def hourly_pg5_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment-channel money and outlets per ASM and creation hour while ``pg_payments`` streams in."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
-    out = stream_hourly_pg5(spark, source, orders, territory, stream_home(spark, "hourly_pg5", source))
+    out = stream_hourly_pg5(spark, source, orders, territory, stream_home(spark, "hourly_pg5", source),
+                            partitions=state_partitions(spark))
     return pub.read_latest(spark, out).select("window_start", "head", "asm", "ftd_pg5", "outlets_pg5", "rows")
 
 
@@ -255,5 +281,6 @@ def streaming_unmatched_payments(spark: SparkSession, tables_dir: str) -> DataFr
     """Alerts for unmatched accepted payments, appended once each while ``pg_payments`` streams in."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
-    home = stream_unmatched_alerts(spark, source, orders, territory, stream_home(spark, "unmatched_alerts", source))
+    home = stream_unmatched_alerts(spark, source, orders, territory, stream_home(spark, "unmatched_alerts", source),
+                                   partitions=state_partitions(spark))
     return read_alerts(spark, home)
