@@ -116,3 +116,12 @@ def test_salted_lookup_gives_the_same_report(frame):
                     broadcast_territory=False)
     same = build(frame, territory=_add_lines(TERRITORY, ",West,ASM-G,P4", "C3,South,ASM-C,P2"))
     assert rows(variant.report) == rows(same.report)
+
+
+def test_empty_report_keeps_its_schema(frame):
+    # a map whose only code no order uses: unmatched money exists, but no ASM is reported
+    rec = build(frame, territory=_only(TERRITORY, "C7"))
+    assert rec.report.count() == 0
+    assert rec.grand_total.count() == 0
+    assert rec.unmatched.first()["amount"] > 0
+    assert rec.report.dtypes == build(frame).report.dtypes
