@@ -47,9 +47,10 @@ def _blocks(rows: Iterator[tuple[object, str | None]]) -> Iterator[tuple[int, di
     documents, size = [], 0
     for doc_id, text in rows:
         found = split(text or "")
-        for word in set(found).difference(places):
-            places[word] = 0
-        documents.append((doc_id, found))
+        # places follow the order of first use, which is the same each time the table is read
+        new = [word for word in dict.fromkeys(found) if word not in places]
+        places.update(zip(new, range(len(places), len(places) + len(new))))
+        documents.append((doc_id, np.fromiter(map(places.__getitem__, found), "<u4", len(found))))
         size += len(text or "")
         if size >= BLOCK_CHARS:
             yield block, places, documents
@@ -58,13 +59,6 @@ def _blocks(rows: Iterator[tuple[object, str | None]]) -> Iterator[tuple[int, di
         yield block, places, documents
 
 
-def _in_order(places: dict[str, int]) -> list[str]:
-    """The distinct pre-tokens sorted, with each one's place noted: the same in every run."""
-    words = sorted(places)
-    places.update(zip(words, range(len(words))))
-    return words
-
-
 def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """One row per document: its other columns' ``doc_id`` and ``ids``, the token ids in order.
 
@@ -77,19 +71,17 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, places, _ in _blocks(pairs(batches)):
-            words = _in_order(places)
+            words = list(places)
             for start in range(0, len(words), 50_000):
                 part = words[start : start + 50_000]
                 yield pd.DataFrame({"block": block, "place": np.arange(start, start + len(part)), "word": part})
 
     def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        for block, places, documents in _blocks(pairs(batches)):
-            _in_order(places)
-            get = places.__getitem__
+        for block, _, documents in _blocks(pairs(batches)):
             for start in range(0, len(documents), 1000):
                 part = documents[start : start + 1000]
-                codes = [pack(np.fromiter(map(get, found), "<u4", len(found)).tobytes()) for _, found in part]
+                codes = [pack(places.tobytes()) for _, places in part]
                 yield pd.DataFrame({"block": block, "doc_id": [d for d, _ in part], "places": codes})
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
