@@ -7,7 +7,9 @@ Everything else (blank, thousands commas, words, ``NaN``, ``1.2.3``, exponents)
 is unreadable and counts as zero, while the row itself is kept.
 
 Parsing goes straight from text to decimal, never through a double, so ``NaN``
-and ``inf`` cannot leak into sums and cents stay exact.  All of it is built from
+and ``inf`` cannot leak into sums and cents stay exact.  Columns that hold numbers
+already are rounded to cents as they are; a number that doesn't fit, or isn't
+finite, is unreadable.  All of it is built from
 JVM-side expressions and stays inside whole-stage codegen.
 """
 
@@ -27,15 +29,18 @@ TOTAL_TYPE = DecimalType(28, 2)
 AMOUNT_SHAPE = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
-def _as_text(raw: Column | str) -> Column:
-    col = F.col(raw) if isinstance(raw, str) else raw
-    return col.cast("string")
+# Spark's names of the types whose values are numbers already.
+NUMBER_TYPES = r"^(tinyint|smallint|int|bigint|float|double|decimal)"
 
 
 def amount_or_null(raw: Column | str) -> Column:
-    """The amount of a valid text, rounded half away from zero to cents; null otherwise."""
-    text = F.trim(_as_text(raw))
-    return F.when(text.rlike(AMOUNT_SHAPE), text.try_cast(AMOUNT_TYPE))
+    """The amount of a number or valid text, rounded half away from zero to cents; null otherwise."""
+    col = F.col(raw) if isinstance(raw, str) else raw
+    text = F.trim(col.cast("string"))
+    # the type is known when Spark plans the query, so only one of the two branches ever runs
+    return F.when(F.typeof(col).rlike(NUMBER_TYPES), col.try_cast(AMOUNT_TYPE)).when(
+        text.rlike(AMOUNT_SHAPE), text.try_cast(AMOUNT_TYPE)
+    )
 
 
 def lenient_amount(raw: Column | str) -> Column:

@@ -40,7 +40,7 @@ from payrecon.functions.rules import (
     gateway_is,
     status_is,
 )
-from payrecon.sources.schema import source_column
+from payrecon.sources.schema import known_absent
 
 #: Largest territory map, in rows, that is broadcast to every task.
 TERRITORY_BROADCAST_MAX_ROWS = 500_000
@@ -59,8 +59,8 @@ def captured_orders(orders: DataFrame, gateway: str = ORDER_GATEWAY, status: str
 
 
 def has_gateway_column(payments: DataFrame) -> bool:
-    """Whether conformed payments came from an export with a gateway column."""
-    return "pg_type" in payments.columns and source_column(payments, "pg_type") is not None
+    """Whether payments have gateway labels: false only without the column or if its export had none."""
+    return "pg_type" in payments.columns and not known_absent(payments, "pg_type")
 
 
 def accepted_payments(payments: DataFrame, gateway: str = PAYMENT_GATEWAY, status: str = PAYMENT_SUCCESS_STATUS,

@@ -10,7 +10,7 @@ aggregates, so all days are computed in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.operators import summary as summ
@@ -63,9 +63,9 @@ def weekly_trend(rec: Reconciliation) -> DataFrame:
     next to the same ASM's total money of the calendar week before (0.00 when it had none).
 
     Weeks use the same days as the daily report.  Outlets are distinct within the
-    week.  The previous week comes from a join of the weekly table with itself
-    shifted by seven days, so a gap week counts as zero rather than reaching back
-    to an older week.
+    week.  A gap week counts as zero rather than reaching back to an older week.  An ASM
+    that stops trading still has a row, with no money, for the week after its last one, unless
+    the data ends before that week.
     """
     keys = (WEEK,)
     rows = summ.activity(
@@ -76,12 +76,18 @@ def weekly_trend(rec: Reconciliation) -> DataFrame:
     outlets = summ.outlet_totals(rows, keys, extra=[F.count(WEEK).alias("_dated")])
     outlets = outlets.where(F.col("_dated") > 0).drop("_dated")
     weeks = summ.comparison(summ.asm_totals(outlets, keys), keys)
-    before = weeks.select(
-        F.date_add(WEEK, 7).alias(WEEK), "head", "asm", F.col("total_pg").alias("prev_total_pg")
+    # each week's row also serves the week after it, so the joins below this run once
+    zero, money = F.lit(0).cast(summ.TOTAL_TYPE), ("ftd_pg2", "ftd_pg5", "total_pg")
+    own = F.struct(F.col(WEEK), *money, F.col("total_outlets"), zero.alias("prev_total_pg"))
+    later = F.struct(
+        F.date_add(WEEK, 7).alias(WEEK), *[zero.alias(c) for c in money],
+        F.lit(0).cast("bigint").alias("total_outlets"), F.col("total_pg").alias("prev_total_pg"),
     )
-    joined = weeks.join(before, [WEEK, "head", "asm"], "left")
-    prev = F.coalesce(F.col("prev_total_pg"), F.lit(0).cast(summ.TOTAL_TYPE))
+    last = F.max(WEEK).over(Window.partitionBy())
+    both = weeks.select("head", "asm", last.alias("_last"), F.inline(F.array(own, later))).where(F.col(WEEK) <= F.col("_last"))
+    added = [F.sum(c).cast(summ.TOTAL_TYPE).alias(c) for c in (*money, "prev_total_pg")]
+    joined = both.groupBy(WEEK, "head", "asm").agg(*added, F.sum("total_outlets").alias("total_outlets"))
     return joined.select(
-        WEEK, "head", "asm", "ftd_pg2", "ftd_pg5", "total_pg", "total_outlets",
-        prev.alias("prev_total_pg"), (F.col("total_pg") - prev).cast(summ.TOTAL_TYPE).alias("change_pg"),
+        WEEK, "head", "asm", *money, "total_outlets", "prev_total_pg",
+        (F.col("total_pg") - F.col("prev_total_pg")).cast(summ.TOTAL_TYPE).alias("change_pg"),
     )

@@ -408,13 +408,18 @@ wact AS (
   UNION ALL
   SELECT CAST(date_trunc('week', CAST(created_at AS DATE)) AS DATE), 'PG-5', head, asmname, retailer, total_amount
   FROM apt WHERE head IS NOT NULL AND asmname IS NOT NULL AND created_at IS NOT NULL),
-w AS (
+traded AS (
   SELECT week_start, head, asm,
          CAST(coalesce(sum(amount) FILTER (WHERE channel = 'PG-2'), 0) AS DECIMAL(28,2)) AS ftd_pg2,
          CAST(coalesce(sum(amount) FILTER (WHERE channel = 'PG-5'), 0) AS DECIMAL(28,2)) AS ftd_pg5,
          CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_pg,
          CAST(count(DISTINCT retailer) AS BIGINT) AS total_outlets
-  FROM wact GROUP BY week_start, head, asm)
+  FROM wact GROUP BY week_start, head, asm),
+w AS (
+  SELECT * FROM traded UNION ALL
+  SELECT CAST(t.week_start + INTERVAL 7 DAY AS DATE), head, asm, 0, 0, 0, 0 FROM traded t
+  WHERE t.week_start < (SELECT max(week_start) FROM traded) AND NOT EXISTS (
+    SELECT 1 FROM traded n WHERE n.head = t.head AND n.asm = t.asm AND n.week_start = t.week_start + INTERVAL 7 DAY))
 SELECT w.week_start, w.head, w.asm, w.ftd_pg2, w.ftd_pg5, w.total_pg, w.total_outlets,
        CAST(coalesce(p.total_pg, 0) AS DECIMAL(28,2)) AS prev_total_pg,
        CAST(w.total_pg - coalesce(p.total_pg, 0) AS DECIMAL(28,2)) AS change_pg

@@ -89,6 +89,13 @@ class MissingColumnsError(ValueError):
         self.missing = list(missing)
         super().__init__(f"{table}: missing required column(s): {', '.join(self.missing)}")
 
+    @classmethod
+    def of_tables(cls, problems: list[tuple[str, list[str]]]) -> MissingColumnsError:
+        """One error for several tables, whose message names each table with its own columns."""
+        error = cls("; ".join(table for table, _ in problems), [c for _, missing in problems for c in missing])
+        error.args = ("; ".join(str(cls(table, missing)) for table, missing in problems),)
+        return error
+
 
 def resolve(columns: list[str], fields: tuple[Field, ...]) -> dict[str, int | None]:
     """Position of the header serving each canonical column, or None."""
@@ -125,6 +132,16 @@ def source_column(df: DataFrame, canonical: str) -> str | None:
     return df.schema[canonical].metadata.get(SOURCE_KEY)
 
 
+def known_absent(df: DataFrame, canonical: str) -> bool:
+    """Whether a conformed column stands for a header that its export lacked.
+
+    An expression on the column drops that mark, and so do frames built elsewhere;
+    their columns count as present.
+    """
+    metadata = df.schema[canonical].metadata
+    return SOURCE_KEY in metadata and metadata[SOURCE_KEY] is None
+
+
 def request_text(col: Column, data_type: T.DataType) -> Column:
     """An order number as plain decimal text: no leading zeros, no ``.0``."""
     if isinstance(data_type, T.IntegralType):
@@ -294,7 +311,7 @@ def check_headers(territory_columns: list[str], orders_columns: list[str], payme
                 for name, cols, fields in _inputs(territory_columns, orders_columns, payments_columns)]
     problems = [(n, m) for n, m in problems if m]
     if problems:
-        raise MissingColumnsError("; ".join(n for n, _ in problems), [c for _, m in problems for c in m])
+        raise MissingColumnsError.of_tables(problems)
 
 
 def input_schema_check(spark: SparkSession, territory_columns: list[str], orders_columns: list[str],

@@ -133,8 +133,10 @@ def _plain_number(text: str) -> str:
 
 
 def _text_of(elem: ET.Element) -> str:
-    # inline strings and shared strings: plain <t> or rich-text runs <r><t>
-    return "".join(t.text or "" for t in elem.iter(f"{_MAIN_NS}t"))
+    # inline strings and shared strings: plain <t> or rich-text runs <r><t>, but not the
+    # phonetic guides <rPh><t> that may follow them
+    guides = {t for guide in elem.iter(f"{_MAIN_NS}rPh") for t in guide.iter(f"{_MAIN_NS}t")}
+    return "".join(t.text or "" for t in elem.iter(f"{_MAIN_NS}t") if t not in guides)
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
@@ -298,13 +300,11 @@ def scan_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...], prefix: str
     if prefix is not None:
         chosen = chosen.where(file_name("path").startswith(prefix))
     n_files = chosen.select("path").count()
-    spark = files.sparkSession
-    cap = max(1, spark.sparkContext.defaultParallelism * 64)
-    n_parts = max(1, min(cap, -(-n_files // max(1, files_per_task))))
-    # a file listing read with the binaryFile source is already split per file;
-    # a table holding many files per row group is spread by path first
+    n_parts = max(1, -(-n_files // max(1, files_per_task)))
+    # a file listing read with the binaryFile source is already split per file; a table
+    # holding many files per row group is dealt out in turn, so that every task gets its share
     if chosen.rdd.getNumPartitions() < n_parts:
-        chosen = chosen.repartition(n_parts, "path")
+        chosen = chosen.repartition(n_parts)
     decode = _decode_partition(spec, tuple(null_markers), batch_rows, with_present)
     return chosen.mapInArrow(decode, sheet_schema(spec, with_present))
 

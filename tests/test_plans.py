@@ -29,8 +29,14 @@ def test_report_plan_shape(spark):
 
 def test_territory_above_bound_is_not_broadcast(spark):
     rec = jobs.reconciliation(spark, SOURCE, broadcast_territory=False)
-    text = formatted(rec.attributed_orders)
-    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text or "BroadcastHashJoin" in text
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = formatted(rec.attributed_orders.select("*"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+    assert "BroadcastHashJoin" not in text
+    assert "SortMergeJoin" in text or "ShuffledHashJoin" in text
 
 
 def test_sketches_avoid_exact_distinct(spark):
