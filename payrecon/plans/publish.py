@@ -1,10 +1,11 @@
 """Publishing tables without deleting anything.
 
 A published table is a folder of runs.  Every run writes a new folder under
-``<base>/runs/<run id>`` and then drops an empty marker ``<base>/_published/<run
+``<base>/run=<run id>`` and then drops an empty marker ``<base>/_published/<run
 id>``; readers take the newest marker, so a rerun replaces the published output
 whole (readers switch from one complete run to the next) while no file of an
-earlier run is touched.  Run ids sort by time.  Old runs stay until an operator
+earlier run is touched.  Any tool that reads partitioned tables can open ``<base>``
+itself; it sees every run, told apart by the column ``run``.  Run ids sort by time.  Old runs stay until an operator
 removes them.
 
 Streaming micro-batches commit the same way: a batch writes its files under an
@@ -51,7 +52,7 @@ def new_run_id() -> str:
 def publish(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
     """Write one run with ``write(path)`` and publish it; returns the run's folder."""
     run_id = new_run_id()
-    path = f"{base}/runs/{run_id}"
+    path = f"{base}/run={run_id}"
     write(path)
     _touch(spark, f"{base}/_published/{run_id}")
     return path
@@ -60,7 +61,7 @@ def publish(spark: SparkSession, base: str, write: Callable[[str], None]) -> str
 def latest(spark: SparkSession, base: str) -> str | None:
     """Folder of the newest published run, or None if nothing was published."""
     runs = _names(spark, f"{base}/_published")
-    return f"{base}/runs/{runs[-1]}" if runs else None
+    return f"{base}/run={runs[-1]}" if runs else None
 
 
 def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", **options) -> DataFrame:

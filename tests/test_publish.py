@@ -11,6 +11,8 @@ def test_publish_and_latest(spark, tmp_path):
     assert pub.latest(spark, base) == second
     assert pub.read_latest(spark, base).count() == 5
     assert spark.read.parquet(first).count() == 3
+    by_run = {r["run"]: r["count"] for r in spark.read.parquet(base).groupBy("run").count().collect()}
+    assert [by_run[run] for run in sorted(by_run)] == [3, 5]
 
 
 def test_commit_batch_runs_once(spark, tmp_path):
