@@ -11,7 +11,7 @@ def test_cli_report_and_job(spark, tmp_path):
     out = str(tmp_path / "report")
     main(["report", "--tables", SOURCE, "--out", out, "--format", "csv"])
     main(["report", "--tables", SOURCE, "--out", out])
-    runs = sorted(p.name for p in (tmp_path / "report" / "runs").iterdir())
+    runs = sorted(p.name for p in (tmp_path / "report").glob("run=*"))
     assert len(runs) == 2
     latest = pub.read_latest(spark, out)
     assert "title" in latest.columns and latest.count() > 0
