@@ -90,8 +90,8 @@ def _repeats(words: Column) -> Column:
     )
 
 
-def measure(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with a struct column ``measures``; a column of that name is replaced."""
+def measures(text: str = "text") -> Column:
+    """All measures of a text as one struct, which a query computes once wherever it uses them."""
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = F.filter(F.split(value, f"{SPACE_CLASS}+"), lambda w: w != "")
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(WORD_CLASS))
@@ -112,39 +112,48 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
         ),
     )
     symbols = F.length(F.regexp_replace(value, r"[^#*$%&|<>]+", "")).cast("long")
-    out = df.withColumn("measures", F.struct(counts.alias("c"), by_line.alias("l"), symbols.alias("n_symbols")))
-    c, line = F.col("measures.c"), F.col("measures.l")
     share = lambda part, whole: part / F.greatest(whole, F.lit(1))
-    return out.withColumn(
-        "measures",
-        F.struct(
+
+    def described(m: Column) -> Column:
+        c, line = m["c"], m["l"]
+        return F.struct(
             *[c[x].alias(x) for x in ("n_words", "word_chars", "n_repeat_words", "n_stop_words")],
             *[line[x].alias(x) for x in ("n_lines", "n_dup_lines")],
-            F.col("measures.n_symbols").alias("n_symbols"),
+            m["n_symbols"].alias("n_symbols"),
             share(c["n_repeat_words"], c["n_words"]).alias("repeat_share"),
             share(c["word_chars"], c["n_words"]).alias("mean_word_chars"),
-            share(F.col("measures.n_symbols"), c["n_words"]).alias("symbols_per_word"),
+            share(m["n_symbols"], c["n_words"]).alias("symbols_per_word"),
             share(c["n_stop_words"], c["n_words"]).alias("stop_word_share"),
             share(line["n_dup_lines"], line["n_lines"]).alias("duplicate_line_share"),
-        ),
-    )
+        )
 
+    return bound(F.struct(counts.alias("c"), by_line.alias("l"), symbols.alias("n_symbols")), described)
 
-def broken_rules(thresholds: Sequence[Threshold]) -> Column:
-    """The threshold table as one column over ``measures``: the names of the broken rules."""
+
+def broken_rules(measured: Column, thresholds: Sequence[Threshold]) -> Column:
+    """The threshold table as one column over a struct of measures: the names of the broken rules."""
 
     def broken(t: Threshold) -> Column:
-        value = F.col("measures")[t.measure]
+        value = measured[t.measure]
         outside = F.lit(False)
         if t.least is not None:
             outside = outside | (value < t.least)
         if t.most is not None:
             outside = outside | (value > t.most)
-        return F.when(outside & (F.col("measures.n_words") >= t.from_words), F.lit(t.rule))
+        return F.when(outside & (measured["n_words"] >= t.from_words), F.lit(t.rule))
 
     return F.array_compact(F.array(*[broken(t) for t in thresholds]).cast("array<string>"))
 
 
 def judge(df: DataFrame, thresholds: Sequence[Threshold] = BASE_RULES + PROSE_RULES, text: str = "text") -> DataFrame:
-    """``df`` with ``measures`` and ``broken``; a document is kept if ``broken`` is empty."""
-    return measure(df, text).withColumn("broken", broken_rules(thresholds))
+    """``df`` with ``measures`` and ``broken``; a document is kept if ``broken`` is empty.
+
+    Columns of those names are replaced.
+    """
+    # one expression for both: a filter on ``broken`` moves below the projection and takes along
+    # a copy of the measures for each time that it names them
+    both = bound(
+        measures(text), lambda m: F.struct(m.alias("measures"), broken_rules(m, thresholds).alias("broken"))
+    )
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in ("measures", "broken")]
+    return df.select(*kept, both.alias("__judged")).select(*kept, "__judged.measures", "__judged.broken")

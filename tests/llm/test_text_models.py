@@ -88,3 +88,11 @@ def test_quality_rules_keep_prose(spark):
     found = [r.broken for r in quality_rules.judge(spark.createDataFrame(rows, "text string")).collect()]
     assert found[0] == [] and found[1] == ["too_few_words"]
     assert "symbols" in found[2] and "repeated_passages" in found[3]
+
+
+def test_a_filter_on_broken_rules_measures_each_text_once(spark):
+    rows = spark.createDataFrame([("too short", "old")], "text string, broken string")
+    judged = quality_rules.judge(rows)
+    assert judged.columns == ["text", "measures", "broken"]
+    plan = judged.where(F.size("broken") == 0).select("text")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
