@@ -70,19 +70,22 @@ def repeated_keys(raw: DataFrame, key: str, exclude: tuple[str, ...] = ("row_ord
                   count_values_of: str | None = None) -> DataFrame:
     """Keys held by two or more rows: their rows and distinct whole-row variants.
 
-    Whole rows are compared on every column (nulls equal to nulls) by grouping on
-    all of them first; that step combines exact copies inside each task, and the
-    second step sees one row per distinct variant.  ``count_values_of`` adds the
+    Whole rows are compared by a SHA-256 digest of all columns as text (nulls equal to
+    nulls), so that long texts never travel: a shuffled row holds the key and the digest.
+    Exact copies are combined inside each task first.  ``count_values_of`` adds the
     number of distinct values of that column among the key's rows, null counting
     as one value.
     """
-    cols = [c for c in raw.columns if c not in exclude]
-    variants = raw.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
+    texts = [F.col(f"`{c}`").cast("string") for c in raw.columns if c not in exclude]
+    # each text after its length, so that no two different rows read the same
+    whole = F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts])
+    values = [] if count_values_of is None else [F.col(f"`{count_values_of}`").alias("_value")]
+    rows = raw.select(F.col(f"`{key}`"), *values, F.sha2(whole.cast("binary"), 256).alias("_digest"))
+    variants = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("variants")]
-    if count_values_of is not None:
-        aggs.append(F.count_distinct(F.struct(F.col(f"`{count_values_of}`"))).alias("values"))
-    per_key = variants.groupBy(F.col(f"`{key}`")).agg(*aggs)
-    return per_key.where(F.col("rows") > 1)
+    if values:
+        aggs.append(F.count_distinct(F.struct("_value")).alias("values"))
+    return variants.groupBy(F.col(f"`{key}`")).agg(*aggs).where(F.col("rows") > 1)
 
 
 def territory_code_conflicts(territory: DataFrame) -> DataFrame:
