@@ -2,8 +2,9 @@
 
 Order workbooks must carry ``RequestNo``, ``code`` and ``Retailer`` exactly as
 spelled; status, gateway, amount and date headers may come in any case, and the
-date column may be missing.  A file missing a required header fails the job with
-its name and the missing headers.
+date column may be missing.  ``failed_batches`` finds the files that lack a required
+header, and ``without_batches`` leaves their batches out; a report over such a file
+fails with its name and the missing headers.
 
 A batch is one day folder and one file-name suffix: ``<day>/orders_<part>`` and
 ``<day>/payments_<part>`` belong together, and the batch is named
@@ -27,7 +28,10 @@ from payrecon.sources.schema import SOURCE_KEY
 from payrecon.sources.tables import number_rows
 from payrecon.sources.workbook import (
     ORDER_REPORT_SHEET,
+    ORDERS_PREFIX,
     PAYMENT_REPORT_SHEET,
+    PAYMENTS_PREFIX,
+    header_faults,
     scan_order_workbooks,
     scan_payment_workbooks,
 )
@@ -85,6 +89,20 @@ def batch_reconciliation(files: DataFrame, territory: DataFrame, **kw) -> Reconc
                           filter_payment_gateway=F.col("_gateway_column"), **kw)
 
 
+def failed_batches(files: DataFrame) -> DataFrame:
+    """Workbooks without their required headers: their batch, ``path`` and ``missing`` headers."""
+    faults = header_faults(files, ORDER_REPORT_SHEET, ORDERS_PREFIX).unionByName(
+        header_faults(files, PAYMENT_REPORT_SHEET, PAYMENTS_PREFIX)
+    )
+    return faults.select(batch_of(F.col("path")).alias(BATCH), "path", "missing")
+
+
+def without_batches(files: DataFrame, failed: DataFrame) -> DataFrame:
+    """The files of all other batches."""
+    names = failed.select(F.col(BATCH).alias("_failed")).distinct()
+    return files.join(names, batch_of(files["path"]) == names["_failed"], "left_anti")
+
+
 def batch_reports(files: DataFrame, territory: DataFrame, **kw) -> DataFrame:
     """One report per batch: ``batch`` followed by the report's columns."""
     rec = batch_reconciliation(files, territory, **kw)

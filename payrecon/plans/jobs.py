@@ -11,6 +11,7 @@ what they wrote.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from payrecon.sources import schema as sch
 from payrecon.sources import tables as tab
 from payrecon.sources import workbook as wb
 
+_log = logging.getLogger(__name__)
+
 # -- inputs ---------------------------------------------------------------------------
 
 
@@ -418,7 +421,18 @@ def workbook_scan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_reports_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report per export batch straight from the workbooks, published per batch."""
-    reports = bat.batch_reports(workbooks(spark, tables_dir), territory(spark, tables_dir))
+    """One report per export batch straight from the workbooks, published per batch.
+
+    A batch with a workbook that lacks required headers gets no report; it is published with
+    the file and its missing headers under ``failed_batches``, and the others go on.
+    """
+    files = workbooks(spark, tables_dir)
+    faults = bat.failed_batches(files)
+    faults_run = publish(spark, output_path(spark, "failed_batches", tables_dir), faults.write.parquet)
+    failed = spark.read.schema(faults.schema).parquet(faults_run)
+    if n_failed := failed.count():
+        _log.warning("%d workbook(s) lack required headers and their batches have no report: %s", n_failed, faults_run)
+    reports = bat.batch_reports(bat.without_batches(files, failed), territory(spark, tables_dir))
     run = publish(spark, output_path(spark, "batch_reports", tables_dir), lambda p: bat.write_batch_reports(reports, p))
-    return spark.read.parquet(run).select(bat.BATCH, *rep.REPORT_COLUMNS)
+    # without any reported ASM the folder holds no file to take the columns from
+    return spark.read.schema(reports.schema).parquet(run).select(bat.BATCH, *rep.REPORT_COLUMNS)

@@ -309,6 +309,30 @@ def scan_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...], prefix: str
     return chosen.mapInArrow(decode, sheet_schema(spec, with_present))
 
 
+def header_faults(files: DataFrame, spec: tuple[SheetColumn, ...], prefix: str) -> DataFrame:
+    """Workbooks of one kind that lack required headers: ``path`` and the ``missing`` headers.
+
+    Only the first row of each sheet is decoded.
+    """
+    def check(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            faults = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                row_no, headers = next(iter_sheet_rows(content), (1, {}))
+                found = _match_headers(headers if row_no == 1 else {}, spec)
+                missing = [c.header for c in spec if c.required and found[c.name] is None]
+                if missing:
+                    faults.append({"path": path, "missing": missing})
+            yield pa.RecordBatch.from_pylist(
+                faults, pa.schema([("path", pa.string()), ("missing", pa.list_(pa.string()))])
+            )
+
+    chosen = files.select("path", "content").where(file_name("path").startswith(prefix))
+    return chosen.mapInArrow(check, "path string, missing array<string>")
+
+
 def scan_order_workbooks(files: DataFrame, spec: tuple[SheetColumn, ...] = ORDER_SHEET, **kw) -> DataFrame:
     """Order-export workbooks (file names starting ``orders_``) as one table."""
     return scan_workbooks(files, spec, ORDERS_PREFIX, **kw)

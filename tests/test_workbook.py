@@ -2,7 +2,8 @@ import datetime as dt
 
 import pytest
 
-from payrecon.plans.batches import batch_reports
+from payrecon.plans import jobs
+from payrecon.plans.batches import batch_reports, failed_batches
 from payrecon.sources import ORDER_SHEET, PAYMENT_SHEET, WorkbookHeaderError, conform_territory, decode_workbook
 from payrecon.sources.workbook import scan_order_workbooks, scan_payment_workbooks
 from tests.xlsx_builder import Num, build_xlsx
@@ -122,6 +123,30 @@ def test_batch_report_needs_exact_identifier_headers(spark, frame):
     assert "orders_b00.xlsx" in str(err.value) and "code" in str(err.value)
 
 
+def test_a_faulty_workbook_fails_only_its_own_batch(spark, tmp_path):
+    header = ["RequestNo", "code", "Retailer", "Status", "PGType", "Amount"]
+    files = {
+        "/landing/exports/2026-10-06/orders_b00.xlsx": build_xlsx({1: header, 2: ORDER_ROWS[2][:6]}),
+        "/landing/exports/2026-10-06/payments_b00.xlsx": build_xlsx(PAYMENT_ROWS),
+        "/landing/exports/2026-10-06/orders_b01.xlsx": build_xlsx({1: header, 2: ORDER_ROWS[2][:6]}),
+        "/landing/exports/2026-10-06/payments_b01.xlsx": build_xlsx({1: ["Order Id", "Status"], 2: ["1", "Accepted"]}),
+    }
+    failed = failed_batches(_files(spark, files)).collect()
+    assert [(r["batch"], r["path"][-17:], r["missing"]) for r in failed] == [
+        ("2026-10-06/b01.xlsx", "payments_b01.xlsx", ["Total Amount"])
+    ]
+    reports = {}
+    for code in ("DB1", "unused"):
+        folder = str(tmp_path / code)
+        _files(spark, files).write.parquet(f"{folder}/export_workbooks.parquet")
+        spark.createDataFrame([(code, "North", "A1", "P")], "code string, head string, asmname string, parentcode string") \
+            .write.parquet(f"{folder}/asm_territory.parquet")
+        reports[code] = jobs.batch_reports_from_workbooks(spark, folder)
+    assert {r["batch"] for r in reports["DB1"].collect()} == {"2026-10-06/b00.xlsx"}
+    # nothing maps: an empty report with all of its columns
+    assert reports["unused"].count() == 0 and reports["unused"].columns == reports["DB1"].columns
+
+
 def test_payment_scan_reads_absent_headers_as_null():
     from payrecon.sources.workbook import PAYMENT_SHEET
 
