@@ -36,6 +36,8 @@ SIMILAR_PERCENT = 75
 BANDS, FIRST_BANDS = 32, 4
 #: Documents that one task compares at once; larger groups are compared in blocks.
 BLOCK_DOCUMENTS = 1024
+#: Parts that the copies of one text are dealt to when they get its representative.
+COPY_SLICES = 256
 BITMAP_BITS = 1024
 FAN_OUT = 8
 _RANDOM = np.random.default_rng(20_240_229)
@@ -218,8 +220,13 @@ def find_components(df: DataFrame, text: str = "text") -> DataFrame:
     ``doc_id`` is a whole number that names one document.  Rows without one can't be linked and are left out.
     """
     described = persisted(describe(df, text))
-    classes = described.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("document"))
-    placed = described.drop("keys").join(classes, "digest", "left")
+    # copies of one text may be a large part of the table, so they meet in slices of their group
+    copies = described.drop("keys").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_SLICES)))
+    slices = copies.where("digest IS NOT NULL").groupBy("digest", "slice").agg(F.min("doc_id").alias("document"))
+    slices = persisted(slices)
+    classes = persisted(slices.groupBy("digest").agg(F.min("document").alias("document")))
+    named = slices.drop("document").join(classes, "digest")
+    placed = copies.join(named, ["digest", "slice"], "left")
     first = described.join(classes.select("document"), F.col("doc_id") == F.col("document"), "left_semi")
     postings = first.select(F.explode("keys").alias("key"), F.col("doc_id").alias("document"))
     groups = persisted(_groups(postings, None))
