@@ -232,7 +232,8 @@ def find_components(df: DataFrame, text: str = "text") -> DataFrame:
     groups = persisted(_groups(postings, None))
     sets = persisted(_sets(df, groups.select("document").distinct(), text))
 
-    part = F.pmod(F.xxhash64("document"), F.col("blocks")).cast("int")
+    # every key deals its documents anew, so that the blocks of one large group connect over several keys
+    part = F.pmod(F.xxhash64("key", "document"), F.col("blocks")).cast("int")
     some = groups.where(F.col("key").bitwiseAND(31) < FIRST_BANDS).withColumn("part", part)
     links = persisted(_compare_groups(some, sets))
     left = _groups(groups.select("key", "document"), connected_components(links)).withColumn("own", part)
