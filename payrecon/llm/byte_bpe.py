@@ -9,8 +9,10 @@ in that list.  ``decode`` looks ids up in the table of token bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block ends with the text that takes it past this many characters.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 6_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,22 +41,22 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("pre-tokens", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(path), special_tokens={})
 
 
-def _blocks(rows: Iterator[tuple[object, str | None]]) -> Iterator[tuple[int, dict[str, int], list]]:
-    """(block, places of its distinct pre-tokens, its documents as places) for consecutive texts."""
+def _blocks(
+    rows: Iterator[tuple[object, str | None]], pack: Callable[[np.ndarray], bytes | None]
+) -> Iterator[tuple[int, dict[str, int], list]]:
+    """(block, places of its distinct pre-tokens, its documents as packed places) for consecutive texts."""
     split = regex.compile(PATTERN).findall
     block = TaskContext.get().partitionId() << 32
-    places: dict[str, int] = {}
+    # a pre-token gets the next place at its first use, which is the same each time the table is read
+    places: dict[str, int] = defaultdict(count().__next__)
     documents, size = [], 0
     for doc_id, text in rows:
         found = split(text or "")
-        # places follow the order of first use, which is the same each time the table is read
-        new = [word for word in dict.fromkeys(found) if word not in places]
-        places.update(zip(new, range(len(places), len(places) + len(new))))
-        documents.append((doc_id, np.fromiter(map(places.__getitem__, found), "<u4", len(found))))
+        documents.append((doc_id, pack(np.fromiter(map(places.__getitem__, found), "<u4", len(found)))))
         size += len(text or "")
         if size >= BLOCK_CHARS:
             yield block, places, documents
-            block, places, documents, size = block + 1, {}, [], 0
+            block, places, documents, size = block + 1, defaultdict(count().__next__), [], 0
     if documents:
         yield block, places, documents
 
@@ -70,7 +72,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     pairs = lambda batches: ((d, t) for b in batches for d, t in zip(b["doc_id"], b["text"]))
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, places, _ in _blocks(pairs(batches)):
+        for block, places, _ in _blocks(pairs(batches), lambda _: None):
             words = list(places)
             for start in range(0, len(words), 50_000):
                 part = words[start : start + 50_000]
@@ -78,11 +80,10 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 
     def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        for block, _, documents in _blocks(pairs(batches)):
+        for block, _, documents in _blocks(pairs(batches), pack):
             for start in range(0, len(documents), 1000):
                 part = documents[start : start + 1000]
-                codes = [pack(places.tobytes()) for _, places in part]
-                yield pd.DataFrame({"block": block, "doc_id": [d for d, _ in part], "places": codes})
+                yield pd.DataFrame({"block": block, "doc_id": [d for d, _ in part], "places": [p for _, p in part]})
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merge, last, ids = _encoding(ranks_path).encode_ordinary, None, b""
