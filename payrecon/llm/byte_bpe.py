@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block ends with the text that takes it past this many characters.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 12_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
