@@ -22,10 +22,9 @@ from payrecon.llm.common import bound, persisted, small
 #: Words on either side of a protected value that count as used beside it.
 NEARBY_WORDS = 8
 NEARBY_CHARS = 160
-#: A term must stand beside a value in this many contexts, which must be half of its uses there:
-#: copies of one text are no evidence.
-LEAST_CONTEXTS = 3
-#: Least share of a term's documents in which it stands beside the same value.
+#: A term must stand beside a value in this many different texts: copies of one text are no evidence.
+LEAST_TEXTS = 3
+#: Least share of the different texts with a term in which it stands beside the same value.
 DISCLOSURE = 0.5
 #: Least gain in information about the value, in bits.
 LEAST_BITS = 3.0
@@ -121,19 +120,15 @@ def find(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _nearby_terms(found: DataFrame) -> DataFrame:
-    """doc_id, protected value, and each term beside it with a hash of the term's own neighbours."""
+    """Digest of the text, protected value, and each term beside it."""
     spans = F.concat(*[f"{k.name}_spans" for k in KINDS])
-    mentions = found.where(F.size(spans) > 0).select("doc_id", "text", F.explode(spans).alias("s"))
+    mentions = found.where(F.size(spans) > 0).select("digest", "text", F.explode(spans).alias("s"))
     words = lambda part: F.regexp_extract_all(F.lower(part), F.lit(_WORD), F.lit(0))
     before = F.substring("text", F.greatest(F.col("s.start") - NEARBY_CHARS, F.lit(0)) + 1, F.least("s.start", F.lit(NEARBY_CHARS)))
     after = F.substring("text", F.col("s.end") + 1, F.lit(NEARBY_CHARS))
     last = F.reverse(F.slice(F.reverse(words(before)), 1, NEARBY_WORDS))
-    nearby = F.concat(last, F.array(F.lit("")), F.slice(words(after), 1, NEARBY_WORDS))
-    placed = mentions.select("doc_id", F.lower("s.value").alias("value"), nearby.alias("w"))
-    each = F.transform("w", lambda x, i: F.struct(
-        x.alias("term"), F.xxhash64(F.get("w", i - 1), F.get("w", i + 1)).alias("context")
-    ))
-    return placed.select("doc_id", "value", F.inline(each)).where("term <> ''")
+    nearby = F.concat(last, F.slice(words(after), 1, NEARBY_WORDS))
+    return mentions.select("digest", F.lower("s.value").alias("value"), F.explode(nearby).alias("term"))
 
 
 def revealing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -141,29 +136,25 @@ def revealing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``found`` is what ``find`` returns for the whole corpus.
     """
+    found = found.withColumn("digest", F.xxhash64("text"))
     nearby = _nearby_terms(found)
-    by_context = nearby.groupBy("term", "value", "context").agg(F.count("*").alias("n"))
-    suspects = (
-        by_context.groupBy("term", "value").agg(F.count("*").alias("contexts"), F.sum("n").alias("uses"))
-        .where((F.col("contexts") >= LEAST_CONTEXTS) & (2 * F.col("contexts") >= F.col("uses")))
-    )
-    suspects = persisted(suspects.select("term", "value", "uses"))
+    together = nearby.distinct().groupBy("term", "value").agg(F.count("*").alias("both"))
+    suspects = persisted(together.where(F.col("both") >= LEAST_TEXTS))
     terms = persisted(suspects.select("term").distinct())
     if terms.isEmpty():
         return terms, terms.select(F.lit(None).cast(found.schema["doc_id"].dataType).alias("doc_id"), "term")
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    users = persisted(found.select("doc_id", F.explode(words).alias("term")).join(small(terms, BROADCAST_ROWS), "term"))
-    documents = found.count()
-    beside = nearby.join(small(suspects, BROADCAST_ROWS), ["term", "value"]).select("term", "value", "doc_id").distinct()
-    together = beside.groupBy("term", "value").agg(F.count("*").alias("both"))
-    values = nearby.select("value", "doc_id").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    counts = users.groupBy("term").agg(F.count("*").alias("with_term"))
+    users = found.select("doc_id", "digest", F.explode(words).alias("term"))
+    users = persisted(users.join(small(terms, BROADCAST_ROWS), "term"))
+    texts = found.select("digest").distinct().count()
+    values = nearby.select("value", "digest").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+    counts = users.select("term", "digest").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
     share = F.col("both") / F.col("with_term")
-    bits = F.log2(share * documents / F.col("with_value"))
-    revealing = together.join(values, "value").join(counts, "term").where((share >= DISCLOSURE) & (bits >= LEAST_BITS))
+    bits = F.log2(share * texts / F.col("with_value"))
+    revealing = suspects.join(values, "value").join(counts, "term").where((share >= DISCLOSURE) & (bits >= LEAST_BITS))
     revealing = persisted(revealing.select("term").distinct())
-    return revealing, users.join(small(revealing, BROADCAST_ROWS), "term", "left_semi")
+    return revealing, users.drop("digest").join(small(revealing, BROADCAST_ROWS), "term", "left_semi")
 
 
 def find_all(df: DataFrame, text: str = "text") -> DataFrame:

@@ -141,3 +141,19 @@ def test_terms_that_reveal_an_address_are_removed(spark):
     assert len(found) == len(rows)
     assert not any("@" in t or "zorblax" in t.lower() for t in texts)
     assert sum("<EMAIL>" in t for t in texts) == 201 and " writes" in texts
+
+
+def test_copies_and_fixed_signatures_do_not_hide_a_revealing_term(spark):
+    # made-up people and addresses
+    rng = random.Random(4)
+    words = [f"{a}{b}{c}" for a in ("bar", "lin", "mor", "tev") for b in ("ka", "so", "ri", "pu") for c in ("nel", "dor", "vik")]
+    some = lambda n: " ".join(rng.choices(words, k=n))
+    texts = [f"{some(20)} u{i}@y.org {some(4)}" for i in range(300)]
+    texts += [f"{some(20)} Ann Zorblax ann@x.org" for _ in range(20)]
+    copied = [f"{some(12)} Quimby {some(2)} bob@x.org {some(8)}" for _ in range(10)]
+    texts += copied + copied[:1] * 1000
+    texts += [f"{some(9)} Wexford {some(2)} eve@x.org {some(8)}"] * 50
+    found = disclosure.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms, users = disclosure.revealing_terms(found)
+    assert {r.term for r in terms.collect()} == {"ann", "zorblax", "quimby"}
+    assert users.where("term = 'quimby'").count() == 1010
