@@ -1,10 +1,10 @@
 """Personal data and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  A term that isn't
-personal by itself can still reveal one of these: if most documents that use it use it beside
-the same address or number, reading it tells whose text this is.  The co-occurrence of words
-and protected values over the whole corpus measures that, and terms above the disclosure
-threshold are found, and removed, like the values themselves.
+personal by itself can still reveal one of these: if most documents that use it also hold the
+same address or number, reading it tells whose text this is.  The co-occurrence of words and
+protected values in whole documents, over the whole corpus, measures that, and terms above the
+disclosure threshold are found, and removed, like the values themselves.
 
 Everything is built from Spark's own functions.  A null text has no spans.
 """
@@ -19,12 +19,9 @@ from pyspark.sql import functions as F
 
 from payrecon.llm.common import bound, persisted, small
 
-#: Words on either side of a protected value that count as used beside it.
-NEARBY_WORDS = 8
-NEARBY_CHARS = 160
-#: A term must stand beside a value in this many different texts: copies of one text are no evidence.
+#: A term must stand together with a value in this many different texts: copies of one text are no evidence.
 LEAST_TEXTS = 3
-#: Least share of the different texts with a term in which it stands beside the same value.
+#: Least share of the different texts with a term that hold the same value.
 DISCLOSURE = 0.5
 #: Least gain in information about the value, in bits.
 LEAST_BITS = 3.0
@@ -119,42 +116,65 @@ def find(df: DataFrame, text: str = "text") -> DataFrame:
     ])
 
 
-def _nearby_terms(found: DataFrame) -> DataFrame:
-    """Digest of the text, protected value, and each term beside it."""
+def _terms() -> Column:
+    """The distinct terms of a text outside its addresses, the only protected values with letters."""
+    email = next(k for k in KINDS if k.name == "email")
+    outside = F.when(F.size("email_spans") > 0, F.regexp_replace("text", email.pattern, " ")).otherwise(F.col("text"))
+    return F.array_distinct(F.regexp_extract_all(F.lower(outside), F.lit(_WORD), F.lit(0)))
+
+
+def _repeated_values(found: DataFrame, texts: int) -> DataFrame:
+    """digest and values of each text with protected values that can have revealing terms.
+
+    A value is its hash and ``with_value``, the number of different texts that hold it.
+    """
     spans = F.concat(*[f"{k.name}_spans" for k in KINDS])
-    mentions = found.where(F.size(spans) > 0).select("digest", "text", F.explode(spans).alias("s"))
-    words = lambda part: F.regexp_extract_all(F.lower(part), F.lit(_WORD), F.lit(0))
-    before = F.substring("text", F.greatest(F.col("s.start") - NEARBY_CHARS, F.lit(0)) + 1, F.least("s.start", F.lit(NEARBY_CHARS)))
-    after = F.substring("text", F.col("s.end") + 1, F.lit(NEARBY_CHARS))
-    last = F.reverse(F.slice(F.reverse(words(before)), 1, NEARBY_WORDS))
-    nearby = F.concat(last, F.slice(words(after), 1, NEARBY_WORDS))
-    return mentions.select("digest", F.lower("s.value").alias("value"), F.explode(nearby).alias("term"))
+    hashes = F.array_distinct(F.transform(spans, lambda s: F.xxhash64(F.lower(s["value"]))))
+    held = persisted(found.where(F.size(spans) > 0).select("digest", F.explode(hashes).alias("value")).distinct())
+    counts = held.groupBy("value").agg(F.count("*").alias("with_value"))
+    # a value in more texts than this gains too few bits from any term
+    most = texts / 2**LEAST_BITS
+    counts = persisted(counts.where(F.col("with_value").between(LEAST_TEXTS, most)))
+    values = F.collect_list(F.struct("value", "with_value")).alias("values")
+    return persisted(held.join(small(counts, BROADCAST_ROWS), "value").groupBy("digest").agg(values))
 
 
 def revealing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Terms above the disclosure threshold, and the documents that use them: (term), (doc_id, term).
 
-    ``found`` is what ``find`` returns for the whole corpus.
+    ``found`` is what ``find`` returns for the whole corpus.  Each of n equal texts weighs 1 / n,
+    so that sums of weights count different texts and are combined before they are shuffled.
     """
     found = found.withColumn("digest", F.xxhash64("text"))
-    nearby = _nearby_terms(found)
-    together = nearby.distinct().groupBy("term", "value").agg(F.count("*").alias("both"))
-    suspects = persisted(together.where(F.col("both") >= LEAST_TEXTS))
-    terms = persisted(suspects.select("term").distinct())
-    if terms.isEmpty():
-        return terms, terms.select(F.lit(None).cast(found.schema["doc_id"].dataType).alias("doc_id"), "term")
-
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
-    users = found.select("doc_id", "digest", F.explode(words).alias("term"))
-    users = persisted(users.join(small(terms, BROADCAST_ROWS), "term"))
-    texts = found.select("digest").distinct().count()
-    values = nearby.select("value", "digest").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    counts = users.select("term", "digest").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
+    copies = persisted(found.groupBy("digest").agg(F.count("*").alias("copies")))
+    texts = copies.count()
+    repeated = _repeated_values(found, texts)
+    most = repeated.agg(F.max(F.array_max("values.with_value"))).first()[0]
+    if most is None:
+        none = found.limit(0).select("doc_id", F.lit("").alias("term"))
+        return none.select("term"), none
+
+    copies = small(copies.where("copies > 1"), BROADCAST_ROWS)
+    weight = F.lit(1.0) / F.coalesce("copies", F.lit(1))
+    weighed = found.join(copies, "digest", "left").withColumn("weight", weight)
+    number = F.round(F.sum("weight")).cast("long")
+    counts = weighed.select("weight", F.explode(_terms()).alias("term")).groupBy("term").agg(number.alias("with_term"))
+    # terms outside these bounds can't reach the least number of texts or the threshold with any value
+    counts = persisted(counts.where(F.col("with_term").between(LEAST_TEXTS, most / DISCLOSURE)))
+
+    holders = weighed.where(F.size(F.concat(*[f"{k.name}_spans" for k in KINDS])) > 0)
+    holders = holders.select("digest", "weight", _terms().alias("terms")).join(small(repeated, BROADCAST_ROWS), "digest")
+    used = holders.select("weight", "values", F.explode("terms").alias("term")).join(small(counts, BROADCAST_ROWS), "term")
+    reachable = F.filter("values", lambda v: v["with_value"] >= DISCLOSURE * F.col("with_term"))
+    pairs = used.select("term", "with_term", "weight", F.inline(reachable))
+    together = pairs.groupBy("term", "with_term", "value", "with_value").agg(number.alias("both"))
     share = F.col("both") / F.col("with_term")
     bits = F.log2(share * texts / F.col("with_value"))
-    revealing = suspects.join(values, "value").join(counts, "term").where((share >= DISCLOSURE) & (bits >= LEAST_BITS))
+    revealing = together.where((F.col("both") >= LEAST_TEXTS) & (share >= DISCLOSURE) & (bits >= LEAST_BITS))
     revealing = persisted(revealing.select("term").distinct())
-    return revealing, users.drop("digest").join(small(revealing, BROADCAST_ROWS), "term", "left_semi")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
+    users = found.select("doc_id", F.explode(words).alias("term"))
+    return revealing, users.join(small(revealing, BROADCAST_ROWS), "term", "left_semi")
 
 
 def find_all(df: DataFrame, text: str = "text") -> DataFrame:

@@ -157,3 +157,17 @@ def test_copies_and_fixed_signatures_do_not_hide_a_revealing_term(spark):
     terms, users = disclosure.revealing_terms(found)
     assert {r.term for r in terms.collect()} == {"ann", "zorblax", "quimby"}
     assert users.where("term = 'quimby'").count() == 1010
+
+
+def test_a_term_far_from_its_value_is_found(spark):
+    # made-up people and addresses
+    rng = random.Random(6)
+    words = [f"{a}{b}{c}" for a in ("bar", "lin", "mor", "tev") for b in ("ka", "so", "ri", "pu") for c in ("nel", "dor", "vik")]
+    some = lambda n: " ".join(rng.choices(words, k=n))
+    texts = [f"{some(60)} u{i}@y.org" for i in range(200)]
+    texts += [f"Zorblax {some(60)} ann@x.org" for _ in range(12)]
+    texts += [f"Quimby {some(60)} {'bob@x.org' if i < 5 else ''}" for i in range(12)]
+    found = disclosure.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    terms, users = disclosure.revealing_terms(found)
+    assert [r.term for r in terms.collect()] == ["zorblax"]
+    assert {r.doc_id for r in users.collect()} == set(range(200, 212))
