@@ -3,7 +3,8 @@
 A page gets the decision of the longest rule that fits its host and path.  A page that no rule
 fits shares the decisions of its aliases: pages joined to it by redirects or canonical links,
 or whose addresses differ only in scheme, fragment, tracking parameters or a closing slash.
-An allowed alias outweighs blocked ones; pages without any decided alias are allowed.
+The rules also judge linked addresses that are not among the pages.  An allowed alias outweighs
+blocked ones; pages without any decided alias are allowed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrecon.llm.common import persisted
 from payrecon.llm.graph import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -75,11 +77,18 @@ def matching_rule(rules: Sequence[UrlRule], field: str) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(a, b): the address of each page and that of its canonical link or immediate redirect."""
+    """(source, target): the url of each page and that of its canonical link or immediate redirect."""
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     targets = F.array(F.regexp_extract(html, CANONICAL_LINK, 1), F.regexp_extract(html, REFRESH_TARGET, 1))
     found = pages.select("url", F.explode(F.array_distinct(targets)).alias("target")).where("target <> ''")
-    return found.select(address(F.col("url")).alias("a"), address(resolved(F.col("target"), F.col("url"))).alias("b"))
+    return found.select(F.col("url").alias("source"), resolved(F.col("target"), F.col("url")).alias("target"))
+
+
+def judged(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """``urls`` with the host, path, node (address), rule and action of column ``url``."""
+    url = F.col("url")
+    placed = urls.select("*", host(url).alias("host"), path(url).alias("path"), address(url).alias("node"))
+    return placed.select("*", matching_rule(rules, "name").alias("rule"), matching_rule(rules, "action").alias("action"))
 
 
 def decide(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | None = None) -> DataFrame:
@@ -89,15 +98,19 @@ def decide(pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | No
     """
     links = page_links(pages)
     if redirects is not None:
-        links = links.unionByName(redirects.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b")))
-    url = F.col("url")
-    judged = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), address(url).alias("node")).select(
-        "*", matching_rule(rules, "name").alias("rule"), matching_rule(rules, "action").alias("action")
-    )
-    known = connected_components(links)
-    placed = judged.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        links = links.unionByName(redirects.select("source", "target"))
+    links = persisted(links)
+    known = connected_components(links.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b")))
+
+    def in_components(nodes: DataFrame) -> DataFrame:
+        return nodes.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    placed = in_components(judged(pages.select("page_id", "url"), rules))
+    ends = judged(links.select(F.explode(F.array("source", "target")).alias("url")), rules)
+    ends = in_components(ends.where("action IS NOT NULL").select("node", "action").distinct())
+    decisions = placed.select("component", "action").unionByName(ends.select("component", "action"))
     allowed = F.max(F.col("action") == "allow").alias("any_allowed")
-    decided = placed.where("action IS NOT NULL AND component IS NOT NULL").groupBy("component").agg(allowed)
+    decided = decisions.where("action IS NOT NULL AND component IS NOT NULL").groupBy("component").agg(allowed)
     inherited = F.when(F.col("any_allowed"), "allow").when(~F.col("any_allowed"), "block").otherwise("allow")
     return placed.join(decided, "component", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("action", inherited).alias("verdict")

@@ -77,6 +77,22 @@ def test_url_decisions_follow_aliases(spark):
     assert {r.verdict for r in url_filter.decide(page, rules, logged).collect()} == {"block"}
 
 
+def test_linked_addresses_that_are_not_pages_are_judged(spark):
+    rules = [UrlRule("block", "net"), UrlRule("allow", "org", "/fr/")]
+    rows = [
+        (1, "http://a.com/1", '<meta http-equiv="refresh" content="0; url=http://x.net/1">', "block"),
+        (2, "http://b.com/1", "<link rel=canonical href=http://x.net/2>", "allow"),
+        (3, "http://c.com/1", "<link rel=canonical href=http://x.net/3>", "block"),
+        (4, "http://d.com/1", "", "block"),
+        (5, "http://e.com/1", "", "allow"),
+    ]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    logged = [("http://x.net/2", "http://q.org/fr/2"), ("http://x.net/4", "http://d.com/1"), ("http://e.com/1", None)]
+    redirects = spark.createDataFrame(logged, "source string, target string")
+    found = {r.page_id: r.verdict for r in url_filter.decide(pages, rules, redirects).collect()}
+    assert found == {r[0]: r[3] for r in rows}
+
+
 def test_exact_vector_search_with_many_equal_vectors(spark):
     rows = [(i, [1.0, 2.0] if i % 3 else [float(i % 7), 0.5]) for i in range(900)]
     odd = [(4001, None), (4002, [0.0, 0.0]), (4003, [float("nan"), 1.0]), (4004, [None, 1.0]), (4005, [1.0])]
