@@ -27,8 +27,8 @@ from payrecon.llm.common import persisted
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_RECORDS = 1_000
-#: Characters of one record that the dictionary may learn from.
-SAMPLE_CHARS = 16 << 10
+#: Bytes of one record that the dictionary may learn from.
+SAMPLE_BYTES = 16 << 10
 #: An archive ends with the record that takes it past this size.
 ARCHIVE_BYTES = 32 << 20
 LEAST_REVISIT_BYTES = 100
@@ -57,9 +57,21 @@ def find_revisits(pages: DataFrame, payload: Column, least_bytes: int = LEAST_RE
 
 
 def build_dictionary(pages: DataFrame) -> bytes:
-    """A Zstandard dictionary from up to SAMPLE_RECORDS payloads; empty if they are too few to learn from."""
-    payload = F.substring("payload", 1, SAMPLE_CHARS)
-    sample = [bytes(r[0]) for r in pages.where(F.length("payload") > 0).select(payload).limit(SAMPLE_RECORDS).collect()]
+    """A Zstandard dictionary from up to SAMPLE_RECORDS payloads; empty if they are too few to learn from.
+
+    The different payloads with the smallest hashes are taken, wherever they stand in the table,
+    and of a long one a piece from a place that its hash picks.
+    """
+    hashed = pages.where(F.length("payload") > 0).select("payload", F.xxhash64("payload").alias("draw"))
+    drawn = hashed.select("draw").distinct().orderBy("draw").limit(SAMPLE_RECORDS).collect()
+    if not drawn:
+        return b""
+    # any block is as likely as the others, so the ends of pages count like their beginnings
+    block = F.pmod("draw", F.ceil(F.length("payload") / SAMPLE_BYTES))
+    start = (block * SAMPLE_BYTES + 1).cast("int")
+    piece = F.substring("payload", start, F.lit(SAMPLE_BYTES)).alias("piece")
+    pieces = hashed.where(F.col("draw") <= drawn[-1].draw).select("draw", piece).distinct()
+    sample = [bytes(r.piece) for r in pieces.orderBy("draw").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sample).as_bytes()
     except (zstandard.ZstdError, ValueError):

@@ -87,3 +87,16 @@ def test_archives_give_back_every_page(spark):
         assert (row.record_type, row.refers_to) == (("revisit", str(big)) if revisit else ("response", None))
         assert row.payload is None if revisit else bytes(row.payload) == payload
     assert warc.archive_and_read(pages.limit(0), F.col("html"), scratch_path(spark, "warc")).count() == 0
+
+
+def test_the_dictionary_learns_from_all_records_and_all_their_parts(spark):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    first = [f"{noise(60)} the first source's footer {noise(60)}" for _ in range(1200)]
+    later = [f"{noise(60)} ANOTHER SOURCE'S FOOTER {noise(60)}" for _ in range(1200)]
+    long = [noise(17_060) + " AT THE END OF LONG PAGES " + noise(60) for _ in range(200)]
+    rows = [(bytearray(t.encode()),) for t in first + later]
+    pages = spark.createDataFrame(rows, "payload binary")
+    assert b"ANOTHER SOURCE'S FOOTER" in warc.build_dictionary(pages)
+    ends = spark.createDataFrame([(bytearray(t.encode()),) for t in long], "payload binary")
+    assert b"AT THE END OF LONG PAGES" in warc.build_dictionary(ends)
