@@ -65,3 +65,13 @@ def bounded_sample(df: DataFrame, by: str, per_value: int, max_values: int) -> D
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once and read back from a compressed table in the shared folder.
+
+    For large tables: a lost executor costs one read of its part, not the work before it.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

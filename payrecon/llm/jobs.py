@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payrecon.llm import (
     byte_bpe,
+    collocations,
     disclosure,
     language_id,
     near_duplicates,
@@ -123,3 +124,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Every document's pieces and their places in sequences of 2048 tokens."""
     path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     return packing.pack_documents(table(spark, tables_dir, "documents"), path)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two and three words of each language, with their counts and score."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
