@@ -14,7 +14,7 @@ Everything is counted per language.  A null text has no words, a null language c
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -32,6 +32,8 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 END = b"\xff"
 #: A block ends with the text that takes it past this many words.
 BLOCK_WORDS = 4_000_000
+#: Bits that number the blocks of a task (one per language, and more for many words), and the groups of a block.
+BLOCK_BITS, PLACE_BITS = 16, 27
 LOWERED = bytes.maketrans(bytes(range(65, 91)) + PIECE_ENDS, bytes(range(97, 123)) + END * len(PIECE_ENDS))
 
 BLOCK_TYPES = "block long, lang string, words array<string>, counts array<long>, codes binary"
@@ -52,6 +54,8 @@ def occurrence_blocks(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
 
     def block_rows(number: int, found: dict[str, tuple[dict[bytes, int], list[np.ndarray]]]) -> pa.RecordBatch:
         rows = []
+        if (number + len(found)) >> BLOCK_BITS != number >> BLOCK_BITS:
+            raise ValueError(f"a task has texts in more than {1 << BLOCK_BITS} blocks; use smaller partitions")
         for lang, (places, parts) in found.items():
             codes = np.concatenate(parts)
             counts = np.bincount(codes, minlength=len(places))[1:]
@@ -66,7 +70,7 @@ def occurrence_blocks(df: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
             places[END]
             return places, []
 
-        found, size, number = defaultdict(empty), 0, TaskContext.get().partitionId() << 32
+        found, size, number = defaultdict(empty), 0, TaskContext.get().partitionId() << BLOCK_BITS
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 words = split_words(text)
@@ -147,9 +151,23 @@ def extensions(relation: DataFrame) -> DataFrame:
     return relation.mapInArrow(join_next, "block long, place long, left long, right long, n long")
 
 
-def _numbered(groups: DataFrame) -> DataFrame:
-    """Frequent groups with a number each, fixed by writing them."""
-    return persisted(groups.withColumn("id", F.monotonically_increasing_id()))
+def _number() -> Column:
+    """A number for every listing of a group in a block."""
+    return F.shiftleft("block", PLACE_BITS) + F.col("place")
+
+
+def _members(listed: DataFrame, keys: Sequence[str], min_count: int) -> DataFrame:
+    """The listings of frequent groups: ``block``, ``place`` and the ``id`` of the group.
+
+    Counting and keeping the frequent ones share one shuffle.  A group is numbered by its first
+    listing; that row alone also holds the group's keys and its count ``a``.
+    """
+    group = Window.partitionBy(*keys)
+    counted = listed.select("*", F.sum("n").over(group).alias("a"), F.min(_number()).over(group).alias("id"))
+    first = _number() == F.col("id")
+    return counted.where(F.col("a") >= min_count).select(
+        "block", "place", "id", *[F.when(first, F.col(c)).alias(c) for c in (*keys, "a")]
+    )
 
 
 def frequent_phrases(df: DataFrame, max_words: int = 3, min_count: int = 10, text: str = "text", lang: str = "lang",
@@ -165,28 +183,27 @@ def frequent_phrases(df: DataFrame, max_words: int = 3, min_count: int = 10, tex
     )
     blocks = stored(occurrence_blocks(texts, block_words), "occurrences")
     listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
-        "block", "lang", F.col("place").cast("long").alias("place"), "word.words", F.col("word.counts").alias("n")
+        "block", "lang", F.col("place").cast("long").alias("place"), F.col("word.words").alias("word"),
+        F.col("word.counts").alias("n"),
+    )
+    total = F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n")
+    members, none = stored(_members(listed, ["lang", "word"], min_count), "members"), F.array().cast("array<bigint>")
+    words = members.where("a is not null").join(blocks.groupBy("lang").agg(total), "lang").select(
+        "id", "lang", F.array("word").alias("words"), "a", none.alias("heads"), none.alias("tails"),
+        F.lit(None).cast("long").alias("left"), F.lit(None).cast("long").alias("right"), "n",
     )
-    totals = listed.groupBy("lang").agg(F.sum("n").alias("total")).withColumnRenamed("lang", "_lang")
-    none = F.array().cast("array<bigint>")
-    counted = listed.groupBy("lang", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-    words = _numbered(counted.join(totals, counted["lang"] == totals["_lang"]).select(
-        "lang", F.array("words").alias("words"), "a", none.alias("heads"), none.alias("tails"),
-        F.lit(None).cast("long").alias("left"), F.lit(None).cast("long").alias("right"), F.col("total").alias("n"),
-    ))
-    known = words.select("id", F.col("lang"), F.col("words")[0].alias("words"))
-    relation = _kept(blocks, listed.join(known, ["lang", "words"]), _word_places)
-    levels = [words]
+    levels, relation = [words], _kept(blocks, members, _word_places)
     for length in range(2, max_words + 1):
         relation = stored(relation, "occurrences")
         listed = extensions(relation)
-        last = length == max_words
-        if not last:
-            listed = stored(listed, "extensions")
-        pairs = _numbered(listed.groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count))
-        levels.append(_described(pairs, levels[-1]))
-        if not last:
-            relation = _kept(relation, listed.join(pairs.select("id", "left", "right"), ["left", "right"]), _pair_places)
+        if length < max_words:
+            members = stored(_members(listed, ["left", "right"], min_count), "members")
+            groups = members.where("a is not null").select("id", "left", "right", "a")
+            relation = _kept(relation, members, _pair_places)
+        else:
+            counted = listed.groupBy("left", "right").agg(F.sum("n").alias("a"), F.min(_number()).alias("id"))
+            groups = persisted(counted.where(F.col("a") >= min_count))
+        levels.append(_described(groups, levels[-1]))
     return levels
 
 
