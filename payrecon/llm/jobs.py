@@ -17,6 +17,7 @@ from payrecon.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    token_alignment,
     toxicity,
     url_filter,
     vector_search,
@@ -129,3 +130,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 most telling phrases of two and three words of each language, with their counts and score."""
     return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document correspond, and how usual that is."""
+    a, b = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.link_counts(table(spark, tables_dir, "documents"), a, b)
