@@ -1,9 +1,9 @@
 """How the tokens of two tokenizers correspond, text by text.
 
 Both tokenizers cut the same bytes.  Where their cuts coincide a group ends, and two tokens are
-linked if they share bytes.  The character spans that the tokenizers report give the cuts;
-tokens that hold only part of a character, byte-fallback tokens among them, are placed by their
-own bytes.  ``link_counts`` also tells, for every text, how common its links are in the whole
+linked if they share bytes.  The spans that the tokenizers report give the cuts between
+characters; tokens that hold only part of a character, byte-fallback tokens among them, are
+placed by their own bytes.  ``link_counts`` also tells, for every text, how common its links are in the whole
 table: texts are stored in blocks that list their distinct links once, so that only these lists
 are counted and joined back.
 
@@ -56,6 +56,15 @@ def byte_level_letters() -> dict[str, int]:
     return {chr(b): b for b in printed} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _holds_part(token: bytes) -> bool:
+    """Whether a token starts or ends within a character."""
+    try:
+        token.decode()
+    except UnicodeDecodeError:
+        return True
+    return False
+
+
 class Aligner:
     """Aligns a byte-level tokenizer (``tokenizers``) with a SentencePiece model that puts a space before the text."""
 
@@ -67,10 +76,9 @@ class Aligner:
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(letters.__getitem__, token))
-        self.b_partial = np.array([self.b.is_byte(i) for i in range(len(self.b))])
-        pieces = map(self.b.id_to_piece, range(len(self.b)))
-        self.b_bytes = [bytes([int(p[3:-1], 16)]) if partial else p.replace("▁", " ").encode()
-                        for p, partial in zip(pieces, self.b_partial)]
+        pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(len(self.b))]
+        self.b_bytes = [bytes([int(p[3:-1], 16)]) if fallback else p.replace("▁", " ").encode() for p, fallback in pieces]
+        self.a_partial, self.b_partial = (np.array([*map(_holds_part, t)]) for t in (self.a_bytes, self.b_bytes))
         self.a_lengths, self.b_lengths = (np.array([*map(len, t)]) for t in (self.a_bytes, self.b_bytes))
         # ids as text, followed by each of the marks that may come next
         self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
@@ -87,9 +95,10 @@ class Aligner:
             else:
                 a_ids = np.array(a_list)
                 a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
-                if len(whole) > len(text) + 1:
-                    # characters of several bytes: spans give the cuts between characters, bytes those within
+                # a token of whole characters is as long as its span, so spans are only asked for where one isn't
+                if self.a_partial[a_ids].any():
                     a_ends = self._byte_level_ends(text, np.array(a.offsets), a_ends)
+                if self.b_partial[b_ids].any():
                     b_ends = self._piece_ends(text, self.b_partial[b_ids], b_ends)
                 yield Alignment(a_ids, a_ends, b_ids, b_ends, np.intersect1d(a_ends, b_ends, assume_unique=True))
 
