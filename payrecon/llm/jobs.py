@@ -14,6 +14,7 @@ from payrecon.llm import (
     collocations,
     disclosure,
     language_id,
+    mixing,
     near_duplicates,
     packing,
     quality_rules,
@@ -26,6 +27,8 @@ from payrecon.llm import (
 from payrecon.llm.common import held_out, scratch_path, tokenizer_file
 from payrecon.llm.url_filter import UrlRule
 
+#: Weights of the sources of a mix, in the order of their names and repeated.
+SOURCE_WEIGHT = "element_at(array(5, 2, 1), (place - 1) % 3 + 1)"
 #: Documents with at least this score count as toxic.
 TOXIC_FROM = 0.3
 URL_RULES = (
@@ -136,3 +139,8 @@ def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """How the byte-level and the SentencePiece tokens of every document correspond, and how usual that is."""
     a, b = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return token_alignment.link_counts(table(spark, tables_dir, "documents"), a, b)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and the shards that they go to."""
+    return mixing.mix(table(spark, tables_dir, "documents"), SOURCE_WEIGHT)

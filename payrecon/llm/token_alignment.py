@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -35,18 +36,18 @@ COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 class Alignment(NamedTuple):
-    """Ids of both tokenizers, the byte where each token ends, and the ends that they share."""
+    """Ids of both tokenizers, the byte where each token ends, the ends that they share, and all ends."""
 
     a_ids: np.ndarray
     a_ends: np.ndarray
     b_ids: np.ndarray
     b_ends: np.ndarray
     shared: np.ndarray
+    cuts: np.ndarray
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each pair of tokens with common bytes: one pair ends at every cut."""
-        cuts = np.union1d(self.a_ends, self.b_ends)
-        return self.a_ids[np.searchsorted(self.a_ends, cuts)], self.b_ids[np.searchsorted(self.b_ends, cuts)]
+        return self.a_ids[np.searchsorted(self.a_ends, self.cuts)], self.b_ids[np.searchsorted(self.b_ends, self.cuts)]
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -87,20 +88,30 @@ class Aligner:
         """The alignment of each text, None for one without tokens."""
         found = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
         for text, a, b_ids in zip(texts, found, self.b.encode(texts, return_type="numpy", num_threads=1)):
-            whole, a_list = (" " + text).encode(), a.ids
-            if not text or b"".join(map(self.a_bytes.__getitem__, a_list)) != whole:
+            whole = (" " + text).encode()
+            a_ids = np.fromiter(a.ids, np.int64, len(a))
+            if not text or not self._gives_back(a_ids, whole):
                 yield None
             elif b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) != whole:
                 yield None
             else:
-                a_ids = np.array(a_list)
                 a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
                 # a token of whole characters is as long as its span, so spans are only asked for where one isn't
                 if self.a_partial[a_ids].any():
-                    a_ends = self._byte_level_ends(text, np.array(a.offsets), a_ends)
+                    spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
+                    a_ends = self._byte_level_ends(text, spans, a_ends)
                 if self.b_partial[b_ids].any():
                     b_ends = self._piece_ends(text, self.b_partial[b_ids], b_ends)
-                yield Alignment(a_ids, a_ends, b_ids, b_ends, np.intersect1d(a_ends, b_ends, assume_unique=True))
+                ends = np.zeros(len(whole) + 1, np.int8)
+                ends[a_ends] += 1
+                ends[b_ends] += 1
+                yield Alignment(a_ids, a_ends, b_ids, b_ends, np.flatnonzero(ends == 2), np.flatnonzero(ends))
+
+    def _gives_back(self, a_ids: np.ndarray, whole: bytes) -> bool:
+        # without a normaliser a byte-level tokenizer changes no byte, but it may leave out unknown ones
+        if self.a.normalizer is None:
+            return self.a_lengths[a_ids].sum() == len(whole)
+        return b"".join(map(self.a_bytes.__getitem__, a_ids.tolist())) == whole
 
     def _byte_level_ends(self, text: str, spans: np.ndarray, own: np.ndarray) -> np.ndarray:
         points = np.frombuffer((" " + text).encode("utf-32-le"), "<u4")
