@@ -8,7 +8,9 @@ Nothing is removed from the report's inputs; quarantine lists are reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.functions.dates import lenient_timestamp
@@ -66,6 +68,14 @@ def invalid_date_rows(orders_raw: DataFrame) -> DataFrame:
     return orders_raw.where(bad).select("row_order", "request_no", F.col("added_date_raw").alias("raw"))
 
 
+def row_digest(raw: DataFrame, exclude: Sequence[str] = ()) -> Column:
+    """A SHA-256 digest of all columns as text, equal only for rows that are equal in each; nulls equal nulls."""
+    texts = [F.col(f"`{c}`").cast("string") for c in raw.columns if c not in exclude]
+    # each text after its length, so that no two different rows read the same
+    whole = F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts])
+    return F.sha2(whole.cast("binary"), 256)
+
+
 def repeated_keys(raw: DataFrame, key: str, exclude: tuple[str, ...] = ("row_order",),
                   count_values_of: str | None = None) -> DataFrame:
     """Keys held by two or more rows: their rows and distinct whole-row variants.
@@ -76,11 +86,8 @@ def repeated_keys(raw: DataFrame, key: str, exclude: tuple[str, ...] = ("row_ord
     number of distinct values of that column among the key's rows, null counting
     as one value.
     """
-    texts = [F.col(f"`{c}`").cast("string") for c in raw.columns if c not in exclude]
-    # each text after its length, so that no two different rows read the same
-    whole = F.concat(*[F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts])
     values = [] if count_values_of is None else [F.col(f"`{count_values_of}`").alias("_value")]
-    rows = raw.select(F.col(f"`{key}`"), *values, F.sha2(whole.cast("binary"), 256).alias("_digest"))
+    rows = raw.select(F.col(f"`{key}`"), *values, row_digest(raw, exclude).alias("_digest"))
     variants = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("variants")]
     if values:

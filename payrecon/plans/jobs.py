@@ -24,6 +24,7 @@ from payrecon.operators import summary as summ
 from payrecon.plans import batches as bat
 from payrecon.plans import daily as day
 from payrecon.plans import diagnostics as diag
+from payrecon.plans import follow_up as act
 from payrecon.plans.reconciliation import Reconciliation
 from payrecon.plans.publish import publish
 from payrecon.plans.storage import output_path
@@ -343,6 +344,41 @@ def payment_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.payment_amount_mismatch(reconciliation(spark, tables_dir))
 
 
+# -- what to do about it --------------------------------------------------------------
+
+
+def order_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured PG-5 orders against accepted payments: agreeing, differing, unpaid, or without a captured order."""
+    return act.order_payment_reconciliation(
+        tab.read_table(spark, tables_dir, tab.ORDERS_TABLE), tab.read_table(spark, tables_dir, tab.PAYMENTS_TABLE)
+    )
+
+
+def key_repair_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings that order references and codes without a match need, with the money each would bring back."""
+    return act.key_repairs(reconciliation(spark, tables_dir))
+
+
+def retailer_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlets active under an ASM in one month and not in the next."""
+    return act.retailer_churn(reconciliation(spark, tables_dir))
+
+
+def refunded_credit_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited money of refunded orders per ASM, which the report counts in full."""
+    return act.refunded_credit(reconciliation(spark, tables_dir))
+
+
+def propose_asm_for_unmapped_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A likely owner for every code missing from the map, with the money that waits for it."""
+    return act.proposed_owners(reconciliation(spark, tables_dir))
+
+
+def suggest_orders_for_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely orders of payments whose order reference is lost or wrong."""
+    return act.likely_orders(reconciliation(spark, tables_dir))
+
+
 # -- the report -----------------------------------------------------------------------
 
 

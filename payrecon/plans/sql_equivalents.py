@@ -424,3 +424,88 @@ SELECT w.week_start, w.head, w.asm, w.ftd_pg2, w.ftd_pg5, w.total_pg, w.total_ou
        CAST(coalesce(p.total_pg, 0) AS DECIMAL(28,2)) AS prev_total_pg,
        CAST(w.total_pg - coalesce(p.total_pg, 0) AS DECIMAL(28,2)) AS change_pg
 FROM w LEFT JOIN w p ON p.head = w.head AND p.asm = w.asm AND p.week_start = w.week_start - INTERVAL 7 DAY"""
+
+
+# Both sides of the payment gateway, reduced to one row per order reference before they meet.
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""
+WITH od AS (SELECT DISTINCT * FROM pg_orders), pd AS (SELECT DISTINCT * FROM pg_payments),
+o AS (SELECT CAST(RequestNo AS VARCHAR) AS ref, count(*) AS n, sum(coalesce({_amount('Amount')}, 0)) AS money
+      FROM od WHERE PGType = 'PG-5' AND lower(Status) = 'captured' GROUP BY 1),
+p AS (SELECT OrderId AS ref, count(*) AS n, sum(coalesce({_amount('TotalAmount')}, 0)) AS money
+      FROM pd WHERE PGType = 'PG-5' AND lower(Status) = 'accepted' GROUP BY 1)
+SELECT coalesce(o.ref, p.ref) AS order_ref,
+       CASE WHEN o.n > 0 AND p.n > 0 THEN CASE WHEN o.money = p.money THEN 'agrees' ELSE 'differs' END
+            WHEN o.n > 0 THEN 'not_paid'
+            WHEN p.ref IN (SELECT CAST(RequestNo AS VARCHAR) FROM pg_orders) THEN 'not_captured'
+            ELSE 'unknown_order' END AS outcome,
+       coalesce(o.n, 0) AS order_rows, CAST(coalesce(o.money, 0) AS DECIMAL(28,2)) AS order_amount,
+       coalesce(p.n, 0) AS payment_rows, CAST(coalesce(p.money, 0) AS DECIMAL(28,2)) AS payment_amount
+FROM o FULL JOIN p ON o.ref = p.ref"""
+
+
+def _alike(col: str) -> str:
+    return f"lower(regexp_replace(regexp_replace(trim({col}, ' '), '\\.0$', ''), '^0+(.)', '\\1'))"
+
+
+# Keys without a match beside existing keys of another spelling.
+KEY_REPAIR_MAP_SQL = BASE_SQL + f""",
+lost AS (
+  SELECT 'order_id' AS field, order_id AS found, total_amount AS amount FROM mp WHERE NOT order_found
+  UNION ALL SELECT 'code', code, amount FROM ao WHERE NOT mapped
+  UNION ALL SELECT 'code', code, total_amount FROM apt WHERE NOT mapped),
+known AS (SELECT 'order_id' AS field, request_no AS suggested FROM o UNION SELECT 'code', code FROM terr)
+SELECT lost.field, lost.found, known.suggested, count(*) AS rows, CAST(sum(lost.amount) AS DECIMAL(28,2)) AS amount
+FROM lost JOIN known ON lost.field = known.field AND {_alike('lost.found')} = {_alike('known.suggested')}
+GROUP BY 1, 2, 3"""
+
+# Outlets of a month that are missing under the same ASM in the next, complete one.
+RETAILER_CHURN_SQL = BASE_SQL + """,
+traded AS (
+  SELECT CAST(added_date AS DATE) AS day, head, asmname AS asm, retailer, amount FROM ao
+  UNION ALL SELECT CAST(created_at AS DATE), head, asmname, retailer, total_amount FROM apt),
+m AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, head, asm, retailer,
+         CAST(sum(amount) AS DECIMAL(28,2)) AS amount, max(day) AS last_day
+  FROM traded WHERE day IS NOT NULL AND head IS NOT NULL AND asm IS NOT NULL AND retailer IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT month, head, asm, retailer, amount,
+       EXISTS (SELECT 1 FROM m n WHERE n.retailer = m.retailer AND n.month = m.month + INTERVAL 1 MONTH) AS moved
+FROM m
+WHERE (SELECT max(last_day) FROM m) >= last_day(CAST(m.month + INTERVAL 1 MONTH AS DATE))
+  AND NOT EXISTS (SELECT 1 FROM m n WHERE n.retailer = m.retailer AND n.head = m.head AND n.asm = m.asm
+                  AND n.month = m.month + INTERVAL 1 MONTH)"""
+
+# Credited money of order numbers that any order or payment row calls refunded.
+REFUNDED_CREDIT_BY_ASM_SQL = BASE_SQL + """,
+r AS (SELECT request_no AS ref FROM o WHERE lower(status) = 'refunded'
+      UNION SELECT order_id FROM p WHERE lower(status) = 'refunded' AND order_id IS NOT NULL),
+credit AS (SELECT head, asmname AS asm, 2 AS channel, request_no AS ref, amount FROM ao
+           UNION ALL SELECT head, asmname, 5, order_id, total_amount FROM apt)
+SELECT c.head, c.asm, CAST(coalesce(sum(c.amount) FILTER (WHERE channel = 2), 0) AS DECIMAL(28,2)) AS refunded_pg2,
+       CAST(coalesce(sum(c.amount) FILTER (WHERE channel = 5), 0) AS DECIMAL(28,2)) AS refunded_pg5,
+       count(DISTINCT c.ref) AS refunded_orders, any_value(cmp.total_pg) AS total_pg
+FROM credit c JOIN cmp ON c.head = cmp.head AND c.asm = cmp.asm
+WHERE c.ref IN (SELECT ref FROM r) GROUP BY c.head, c.asm"""
+
+# Votes of a code's outlets for the pair under which they have most credited rows.
+PROPOSE_ASM_FOR_UNMAPPED_CODES_SQL = BASE_SQL + """,
+w AS (SELECT code, retailer, amount FROM ao WHERE NOT mapped AND code IS NOT NULL
+      UNION ALL SELECT code, retailer, total_amount FROM apt WHERE NOT mapped AND code IS NOT NULL),
+v AS (SELECT w.code, a.head, a.asm, count(*) AS support
+      FROM (SELECT DISTINCT code, retailer FROM w) w JOIN act a ON a.retailer = w.retailer GROUP BY 1, 2, 3),
+best AS (SELECT *, sum(support) OVER (PARTITION BY code) AS known,
+                row_number() OVER (PARTITION BY code ORDER BY support DESC, head, asm) AS place FROM v)
+SELECT w.code, count(*) AS rows, CAST(sum(amount) AS DECIMAL(28,2)) AS amount, count(DISTINCT retailer) AS outlets,
+       any_value(b.head) AS head, any_value(b.asm) AS asm, CAST(coalesce(any_value(b.support), 0) AS BIGINT) AS support,
+       CAST(coalesce(any_value(b.known), 0) AS BIGINT) AS known
+FROM w LEFT JOIN best b ON b.code = w.code AND b.place = 1 GROUP BY w.code"""
+
+# Unpaid captured orders with the amount of a payment without an order, at most a day before it.
+SUGGEST_ORDERS_FOR_PAYMENTS_SQL = BASE_SQL + """,
+pairs AS (
+  SELECT DISTINCT mp.payment_id, mp.order_id, mp.created_at, o.request_no, o.added_date, o.amount
+  FROM mp JOIN o ON mp.total_amount = o.amount AND mp.created_at BETWEEN o.added_date AND o.added_date + INTERVAL 24 HOUR
+  WHERE NOT mp.order_found AND o.amount > 0 AND o.pg_type = 'PG-5' AND lower(o.status) = 'captured'
+    AND NOT EXISTS (SELECT 1 FROM ap WHERE ap.order_id = o.request_no))
+SELECT *, CAST(floor(epoch(created_at - added_date)) AS BIGINT) AS delay_seconds,
+       count(*) OVER (PARTITION BY payment_id) = 1 AND count(*) OVER (PARTITION BY request_no) = 1 AS only_choice
+FROM pairs"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "payrecon.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -44,3 +44,11 @@ def source_key(source: str) -> str:
 def output_path(spark: SparkSession, job: str, source: str) -> str:
     """The folder one job publishes to for one input location."""
     return job_path(spark, job, source_key(source))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, for results that a plan reads twice."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(job_path(df.sparkSession, "checkpoints"))
+    return df.checkpoint(eager=True)

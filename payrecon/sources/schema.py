@@ -16,6 +16,7 @@ columns.  All of this works on the schema only and starts no Spark job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -173,11 +174,13 @@ def conform_territory(raw: DataFrame, table: str = "asm_territory") -> DataFrame
 
 
 def conform_orders(raw: DataFrame, table: str = "pg_orders", order_col: str | None = ROW_ORDER,
-                   fields: tuple[Field, ...] = ORDER_FIELDS, keep_raw: bool = False) -> DataFrame:
+                   fields: tuple[Field, ...] = ORDER_FIELDS, keep_raw: bool = False,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Orders in canonical form, file order kept, lenient amount and date.
 
     With ``keep_raw`` the source texts of the amount and the date are kept as
-    ``amount_raw`` and ``added_date_raw`` for quality checks.
+    ``amount_raw`` and ``added_date_raw`` for quality checks.  ``keep`` names further
+    columns that stay as they are.
     """
     order = _order_column(raw, order_col)
     names = [c for c in raw.columns if c != order_col]
@@ -215,6 +218,7 @@ def conform_orders(raw: DataFrame, table: str = "pg_orders", order_col: str | No
             if keep_raw
             else []
         ),
+        *[F.col(cols[raw.columns.index(name)]).alias(name) for name in keep],
     )
 
 
@@ -235,13 +239,13 @@ def loose_amount_header(columns: list[str]) -> str | None:
 
 def conform_payments(raw: DataFrame, table: str = "pg_payments", order_col: str | None = ROW_ORDER,
                      fields: tuple[Field, ...] = PAYMENT_FIELDS, keep_raw: bool = False,
-                     strict: bool = True) -> DataFrame:
+                     strict: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Payments in canonical form: ids and labels unchanged, lenient amount, file order kept.
 
     The amount comes from the exact amount header.  Only when that header is
     absent and ``strict`` is false, the first header naming a total amount (else
     any amount) serves instead.  With ``keep_raw`` the source text of the amount
-    is kept as ``total_amount_raw``.
+    is kept as ``total_amount_raw``.  ``keep`` names further columns that stay as they are.
     """
     order = _order_column(raw, order_col)
     names = [c for c in raw.columns if c != order_col]
@@ -281,6 +285,7 @@ def conform_payments(raw: DataFrame, table: str = "pg_payments", order_col: str
             else F.lit(None).cast("timestamp_ntz").alias("created_at", metadata={SOURCE_KEY: None})
         ),
         *([F.col(cols[pos("total_amount")]).cast("string").alias("total_amount_raw")] if keep_raw else []),
+        *[F.col(cols[raw.columns.index(name)]).alias(name) for name in keep],
     )
 
 
