@@ -3,9 +3,8 @@
     python -m payrecon report --tables /data/exports --out /shared/reports/today
     python -m payrecon job unmatched_payment_anomalies --tables /data/exports --out /shared/anomalies
 
-``--out`` is a folder on storage every executor can reach.  Each run is published
-there as a new run folder (Parquet, or ``--format csv``); readers take the newest
-published run, and earlier runs are kept (see ``payrecon.plans.publish``).
+``--out`` is a folder on storage every executor can reach.  The result is written to a folder in it
+that is named after the job (Parquet, or ``--format csv``); a rerun replaces that folder.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ import inspect
 from pyspark.sql import SparkSession
 
 from payrecon.plans import jobs
-from payrecon.plans.publish import publish
 from payrecon.streaming import jobs as streaming
 
 
@@ -40,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("name", choices=job_names())
     for p in (report, job):
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-        p.add_argument("--out", required=True, help="output folder; each run is published there as a new run")
+        p.add_argument("--out", required=True, help="output folder; the result replaces the folder in it that is named after the job")
         p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     report.add_argument("--as-of", default=None, help="report date when the orders carry none (yyyy-MM-dd)")
     args = parser.parse_args(argv)
@@ -48,19 +46,15 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"payrecon-{args.command}").getOrCreate()
     if args.command == "report":
         rec = jobs.reconciliation(spark, args.tables)
-        jobs.publish_report(rec, args.out, as_of=args.as_of, fmt=args.format)
+        jobs.publish_report(rec, f"{args.out}/report", as_of=args.as_of, fmt=args.format)
         return
     fn = getattr(jobs, args.name, None) or getattr(streaming, args.name)
     result = fn(spark, args.tables)
 
-    def write(path: str) -> None:
-        writer = result.write.mode("errorifexists")
-        if args.format == "csv":
-            writer.option("header", True).csv(path)
-        else:
-            writer.parquet(path)
-
-    publish(spark, args.out, write)
+    writer = result.write.mode("overwrite")
+    if args.format == "csv":
+        writer = writer.option("header", True)
+    writer.format(args.format).save(f"{args.out}/{args.name}")
 
 
 if __name__ == "__main__":

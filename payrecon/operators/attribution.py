@@ -82,8 +82,9 @@ def accepted_payments(payments: DataFrame, gateway: str = PAYMENT_GATEWAY, statu
     return payments.where(cond)
 
 
-def territory_lookup(territory: DataFrame) -> DataFrame:
+def territory_lookup(territory: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return territory.select(
+        *[F.col(c).alias(f"_t_{c}") for c in scope],
         F.col("code").alias("_t_code"),
         F.col("head"),
         F.col("asmname"),
@@ -98,14 +99,19 @@ def _bucket(rows: DataFrame, buckets: int) -> Column:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str, *, null_keys_match: bool,
-                broadcast: bool, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Left join of fact rows to a lookup on one key: broadcast, or salted when shuffled."""
+                broadcast: bool, salt_buckets: int = SALT_BUCKETS, scope: Sequence[str] = ()) -> DataFrame:
+    """Left join of fact rows to a lookup on one key: broadcast, or salted when shuffled.
+
+    Every column of ``scope`` must also equal its ``_t_`` counterpart.
+    """
     if broadcast:
         left, right = rows, F.broadcast(lookup)
     else:
         right = lookup.withColumn("_l_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
         left = rows.withColumn("_salt", _bucket(rows, salt_buckets))
     key = left[row_key].eqNullSafe(right[lookup_key]) if null_keys_match else left[row_key] == right[lookup_key]
+    for c in scope:
+        key = key & (F.col(c) == F.col(f"_t_{c}"))
     if not broadcast:
         key = key & (left["_salt"] == right["_l_salt"])
     joined = left.join(right, key, "left")
@@ -113,24 +119,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: st
 
 
 def attribute(rows: DataFrame, territory: DataFrame, *, null_keys_match: bool = True,
-              broadcast: bool | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+              broadcast: bool | None = None, salt_buckets: int = SALT_BUCKETS, scope: Sequence[str] = ()) -> DataFrame:
     """Rows with ``head``, ``asmname`` and ``mapped`` from the territory rows sharing their code.
 
     One output row per equal territory row; with none, one row with null head
     and asmname and ``mapped`` false.  ``mapped`` is true even when the matched
-    territory row has a null head.
+    territory row has a null head.  ``scope`` columns (for example an export batch with a map of
+    its own) must match too.
     """
     if broadcast is None:
         broadcast = fits_broadcast(territory)
-    joined = lookup_join(rows, territory_lookup(territory), "code", "_t_code", null_keys_match=null_keys_match,
-                         broadcast=broadcast, salt_buckets=salt_buckets)
-    return joined.withColumn("mapped", F.coalesce(F.col("_t_hit"), F.lit(False))).drop("_t_code", "_t_hit")
+    joined = lookup_join(rows, territory_lookup(territory, scope), "code", "_t_code", null_keys_match=null_keys_match,
+                         broadcast=broadcast, salt_buckets=salt_buckets, scope=scope)
+    mapped = F.coalesce(F.col("_t_hit"), F.lit(False))
+    return joined.withColumn("mapped", mapped).drop("_t_code", "_t_hit", *[f"_t_{c}" for c in scope])
 
 
-def orders_lookup(orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def orders_lookup(orders: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """The order columns a payment needs: order number, code and retailer."""
     return orders.select(
-        *scope,
+        *[F.col(c).alias(f"_o_{c}") for c in scope],
+        *carry,
         F.col("request_no").alias("_o_request_no"),
         F.col("code"),
         F.col("retailer"),
@@ -145,21 +154,21 @@ def _spread_null_key(key: Column, spread: Column) -> Column:
     return F.coalesce(key, F.concat(F.lit("\u0000"), spread.cast("string")))
 
 
-def match_payments(payments: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def match_payments(payments: DataFrame, orders: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Payments with ``request_no``, ``code``, ``retailer`` and ``order_found`` from equal orders.
 
     Orders of any status and gateway match.  Order numbers compare as exact text.
-    ``scope`` columns (for example an export batch) must match too.
+    ``scope`` columns (for example an export batch) must match too; ``carry`` names further
+    columns of the order that the payment takes on.
     """
-    lookup = orders_lookup(orders, scope)
+    lookup = orders_lookup(orders, scope, carry)
     spread = F.col("row_order") if "row_order" in payments.columns else F.xxhash64(*payments.columns)
     keyed = payments.withColumn("_p_key", _spread_null_key(F.col("order_id"), spread))
-    cond = keyed["_p_key"] == lookup["_o_request_no"]
-    for c in scope:
-        cond = cond & (keyed[c] == lookup[c])
-    joined = keyed.join(lookup, cond, "left")
+    # by name: payments and orders may come from one table, where columns of both sides are the same
+    cond = F.col("_p_key") == F.col("_o_request_no")
     for c in scope:
-        joined = joined.drop(lookup[c])
+        cond = cond & (F.col(c) == F.col(f"_o_{c}"))
+    joined = keyed.join(lookup, cond, "left").drop(*[f"_o_{c}" for c in scope])
     return (
         joined.withColumn("request_no", F.col("_o_request_no"))
         .withColumn("order_found", F.coalesce(F.col("_o_hit"), F.lit(False)))

@@ -46,14 +46,14 @@ DISPLAY_HEADERS = {
 }
 
 
-def report_levels(per_asm: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def report_levels(per_asm: DataFrame, keys: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
     """Detail (gid 0), head (gid 1) and grand (gid 3) rows before labelling."""
     rows = per_asm.where(is_bucket() | is_active()).withColumn("_real", F.when(is_bucket(), 0).otherwise(1))
     sets = [[*keys, "head", "asm"], [*keys, "head"], [*keys]]
     levels = rows.groupingSets(sets, *keys, "head", "asm").agg(
         *[
-            (as_total(F.sum(m)) if m in ("ftd_pg2", "ftd_pg5", "total_pg") else F.sum(m).cast("bigint")).alias(m)
-            for m in MEASURES
+            (as_total(F.sum(m)) if m in ("ftd_pg2", "ftd_pg5", "total_pg", *more) else F.sum(m).cast("bigint")).alias(m)
+            for m in (*MEASURES, *more)
         ],
         F.sum("_real").alias("_reals"),
         F.grouping_id().alias("_gid"),
@@ -68,7 +68,7 @@ def _gid_level(keys: Sequence[str]) -> Column:
     return F.col("_gid").bitwiseAND(F.lit(3))
 
 
-def layout(levels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def layout(levels: DataFrame, keys: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
     level = _gid_level(keys)
     is_grand = level == 3
     order = Window.partitionBy(*keys).orderBy(
@@ -83,13 +83,13 @@ def layout(levels: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .otherwise(F.lit(GRAND_TOTAL_LABEL))
         .alias("head"),
         F.when(level == 0, F.col("asm")).otherwise(F.lit("")).alias("asm"),
-        *MEASURES,
+        *MEASURES, *more,
     )
 
 
-def report(per_asm: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The full report from per-ASM totals (unmatched bucket included)."""
-    return layout(report_levels(per_asm, keys), keys)
+def report(per_asm: DataFrame, keys: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
+    """The full report from per-ASM totals (unmatched bucket included), with ``more`` money columns added up alike."""
+    return layout(report_levels(per_asm, keys, more), keys, more)
 
 
 def head_subtotals(per_asm: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +101,7 @@ def grand_total(per_asm: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return report_levels(per_asm, keys).where(_gid_level(keys) == 3).select(*keys, *MEASURES)
 
 
-def report_date(orders: DataFrame) -> DataFrame:
+def report_date(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The first valid order date in file order over all orders, and its label; nulls if none.
 
     Rows without a valid date get no ordering value, so ``min_by`` skips them;
@@ -109,22 +109,29 @@ def report_date(orders: DataFrame) -> DataFrame:
     would parse it a second time).
     """
     dated = F.when(F.col("added_date").isNotNull(), F.col("row_order"))
-    first = orders.agg(F.min_by("added_date", dated).alias("report_date"))
-    return first.select("report_date", date_label("report_date").alias("date_label"))
+    first = orders.groupBy(*keys).agg(F.min_by("added_date", dated).alias("report_date"))
+    return first.select(*keys, "report_date", date_label("report_date").alias("date_label"))
 
 
-def report_title(orders: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+def report_title(orders: DataFrame, as_of: _dt.date | str | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """The title row: the report date (or ``as_of``, default today, when there is none), label and title."""
+    return titled(report_date(orders, keys).drop("date_label"), as_of)
+
+
+def titled(dates: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """``dates`` with a ``report_date`` in every row, its label and the title."""
     fallback = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    dated = report_date(orders).select(F.coalesce(F.to_date("report_date"), fallback).alias("report_date"))
-    label = date_label("report_date")
-    return dated.select("report_date", label.alias("date_label"), title(label).alias("title"))
+    dated = dates.withColumn("report_date", F.coalesce(F.to_date("report_date"), fallback))
+    return dated.withColumn("date_label", date_label("report_date")).withColumn("title", title(F.col("date_label")))
 
 
 def with_display_headers(report_df: DataFrame) -> DataFrame:
     return report_df.select(*[F.col(c).alias(DISPLAY_HEADERS.get(c, c)) for c in report_df.columns])
 
 
+#: Writer options under which a head with a trailing space stays its own head.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 #: Types of the report's columns, for reading a written report back.
 REPORT_TYPES = {
     "title": "string", "line_no": "int", "row_kind": "string", "head": "string", "asm": "string",
@@ -154,21 +161,34 @@ def read_report_csv(spark, path: str) -> DataFrame:
 
 def write_report(report_df: DataFrame, title_text: str, path: str, fmt: str = "parquet",
                  display_headers: bool = False) -> None:
-    """Write the report with its title line to a new folder ``path``.
+    """Write the report with its title line to the folder ``path``, in place of what it held.
 
     Every row carries the title, so the output stays one self-describing table.
-    The report is small (bounded by the territory map), so it is written as one
-    file.  The folder must not exist yet; ``payrecon.plans.publish`` gives every
-    run its own folder and publishes it.
+    The report is small (bounded by the territory map), so it is written as one file.
     """
     out = report_df.select(F.lit(title_text).alias("title"), *report_df.columns)
     if display_headers:
         out = with_display_headers(out)
-    writer = out.coalesce(1).write.mode("errorifexists")
+    writer = out.coalesce(1).write.mode("overwrite")
     if fmt == "csv":
         # names keep their spaces: a head with a trailing space is its own head
-        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-            "ignoreTrailingWhiteSpace", False
-        ).csv(path)
+        writer.option("header", True).options(**KEEP_SPACES).csv(path)
     else:
         writer.format(fmt).save(path)
+
+
+def write_printed_reports(report_df: DataFrame, titles: DataFrame, key: str, path: str) -> None:
+    """Write one comma-separated text file per value of ``key``: title line, headers, then the rows.
+
+    ``titles`` has one row per report, also for those without rows.  A report written before for
+    the same value is replaced whole; those of other values stay.
+    """
+    shown = [F.col(c).cast("string").alias(c) for c in DISPLAY_HEADERS]
+    rows = report_df.select(key, F.col("line_no").alias("line"), F.to_csv(F.struct(*shown), KEEP_SPACES).alias("value"))
+    headers = ",".join(DISPLAY_HEADERS.values())
+    top = F.inline(F.array(
+        F.struct(F.lit(-1).alias("line"), F.col("title").alias("value")),
+        F.struct(F.lit(0).alias("line"), F.lit(headers).alias("value")),
+    ))
+    lines = titles.select(key, top).unionByName(rows).repartition(key).sortWithinPartitions(key, "line")
+    lines.select(key, "value").write.partitionBy(key).mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path)

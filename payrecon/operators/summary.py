@@ -86,8 +86,8 @@ def outlet_totals(rows: DataFrame, keys: Sequence[str] = (), extra: Sequence[Col
     )
 
 
-def asm_totals(outlets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per (keys, head, asm): the six report measures, plus row counts of each channel."""
+def asm_totals(outlets: DataFrame, keys: Sequence[str] = (), more: Sequence[str] = ()) -> DataFrame:
+    """Per (keys, head, asm): the six report measures, row counts of each channel, and sums of ``more`` money columns."""
     has_retailer = F.col("retailer").isNotNull()
     ftd_pg2 = as_total(F.coalesce(F.sum("pg2_amount"), F.lit(0)))
     ftd_pg5 = as_total(F.coalesce(F.sum("pg5_amount"), F.lit(0)))
@@ -99,11 +99,12 @@ def asm_totals(outlets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.count(F.when(has_retailer, 1)).alias("total_outlets"),
         F.sum("pg2_rows").alias("pg2_rows"),
         F.sum("pg5_rows").alias("pg5_rows"),
+        *[as_total(F.coalesce(F.sum(m), F.lit(0))).alias(m) for m in more],
     )
     return grouped.select(
         *keys, "head", "asm", "ftd_pg2", "outlets_pg2", "ftd_pg5", "outlets_pg5",
         as_total(F.col("ftd_pg2") + F.col("ftd_pg5")).alias("total_pg"),
-        "total_outlets", "pg2_rows", "pg5_rows",
+        "total_outlets", "pg2_rows", "pg5_rows", *more,
     )
 
 

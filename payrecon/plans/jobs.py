@@ -26,7 +26,7 @@ from payrecon.plans import daily as day
 from payrecon.plans import diagnostics as diag
 from payrecon.plans import follow_up as act
 from payrecon.plans.reconciliation import Reconciliation
-from payrecon.plans.publish import publish
+from payrecon.plans.publish import replace_table
 from payrecon.plans.storage import output_path
 from payrecon.sources import schema as sch
 from payrecon.sources import tables as tab
@@ -34,6 +34,11 @@ from payrecon.sources import workbook as wb
 
 _log = logging.getLogger(__name__)
 
+#: Last day of the exports' period, the date of raw-file reports whose orders carry none.
+PERIOD_END = "2026-12-31"
+#: At most so many rejected batches are logged; all of them are in the table of batches.
+REJECTIONS_LOGGED = 100
+
 # -- inputs ---------------------------------------------------------------------------
 
 
@@ -115,8 +120,7 @@ def coerce_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _quarantine(spark: SparkSession, df: DataFrame, name: str, tables_dir: str) -> DataFrame:
     """Publish quarantined rows as their own table and return what was written."""
-    base = output_path(spark, f"quarantine/{name}", tables_dir)
-    return spark.read.parquet(publish(spark, base, df.write.parquet))
+    return replace_table(df, output_path(spark, f"quarantine/{name}", tables_dir))
 
 
 def invalid_amount_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,30 +386,26 @@ def suggest_orders_for_payments(spark: SparkSession, tables_dir: str) -> DataFra
 # -- the report -----------------------------------------------------------------------
 
 
-def publish_report(rec: Reconciliation, base: str, as_of: _dt.date | str | None = None,
-                   fmt: str = "parquet") -> str:
-    """Publish the report with its title line as a new run under ``base``; returns the run's folder.
-
-    Readers of ``base`` switch to this run as a whole; earlier runs are kept.
-    """
+def publish_report(rec: Reconciliation, path: str, as_of: _dt.date | str | None = None, fmt: str = "parquet") -> None:
+    """Write the report with its title line to ``path``, in place of an earlier report."""
     title_text = rec.report_title(as_of).first()["title"]
-    spark = rec.orders.sparkSession
-    return publish(spark, base, lambda path: rep.write_report(rec.report, title_text, path, fmt=fmt,
-                                                              display_headers=fmt == "csv"))
+    rep.write_report(rec.report, title_text, path, fmt=fmt, display_headers=fmt == "csv")
 
 
 def asm_pg_business_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job: checked inputs, the report written with its title, and returned."""
     rec = reconciliation(spark, tables_dir)
-    run = publish_report(rec, output_path(spark, "asm_pg_business_report", tables_dir))
-    return spark.read.parquet(run).select(*rep.REPORT_COLUMNS)
+    path = output_path(spark, "asm_pg_business_report", tables_dir)
+    publish_report(rec, path)
+    return spark.read.parquet(path).select(*rep.REPORT_COLUMNS)
 
 
 def report_sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written as CSV under its display headers with its title, then read back."""
     rec = reconciliation(spark, tables_dir)
-    run = publish_report(rec, output_path(spark, "report_csv", tables_dir), fmt="csv")
-    return rep.read_report_csv(spark, run)
+    path = output_path(spark, "report_csv", tables_dir)
+    publish_report(rec, path, fmt="csv")
+    return rep.read_report_csv(spark, path)
 
 
 def report_sql_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,19 +456,53 @@ def workbook_scan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wb.scan_payment_workbooks(workbooks(spark, tables_dir))
 
 
+def _decoded_batches(spark: SparkSession, files: DataFrame, layout: bat.Layout, home: str) -> tuple[DataFrame, DataFrame]:
+    """Every workbook decoded once into a table, and the batches that they form; rejected ones are logged."""
+    records = replace_table(bat.sheet_records(files, layout, spark.sparkContext.defaultParallelism * 4), f"{home}/sheets")
+    batches = replace_table(bat.batch_files(records, layout), f"{home}/batches")
+    log_rejected(batches)
+    return records, batches
+
+
+def log_rejected(batches: DataFrame) -> None:
+    """Warn about batches that get no report, naming what each lacks."""
+    for row in bat.rejected_batches(batches).orderBy(bat.BATCH).limit(REJECTIONS_LOGGED).collect():
+        _log.warning("batch %s has no report; missing: %s; faults: %s", row.batch, ", ".join(row.missing), row.faults)
+
+
 def batch_reports_from_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report per export batch straight from the workbooks, published per batch.
+    """One report per export batch straight from the workbooks, each written as a text file of its own.
+
+    A batch with a workbook that can't be read or lacks required headers gets no report; it is logged
+    and listed with its faults in the table ``batches``, and the others go on.
+    """
+    home = output_path(spark, "batch_reports", tables_dir)
+    records, batches = _decoded_batches(spark, workbooks(spark, tables_dir), bat.EXPORTS, home)
+    rec = bat.batch_reconciliation(records, batches, territory(spark, tables_dir))
+    reports = replace_table(rec.report.select(bat.BATCH, *rep.REPORT_COLUMNS), f"{home}/rows")
+    rep.write_printed_reports(reports, bat.batch_titles(rec, batches), bat.BATCH, f"{home}/reports")
+    return reports
+
+
+def report_from_raw_files(spark: SparkSession, tables_dir: str, as_of: str = PERIOD_END) -> DataFrame:
+    """One report per folder of raw spreadsheets, against the folder's own territory map.
 
-    A batch with a workbook that lacks required headers gets no report; it is published with
-    the file and its missing headers under ``failed_batches``, and the others go on.
+    Each is written as a text file under ``reports``.  A folder with a faulty file gives one row that names
+    what it lacks instead, and stops no other.
     """
-    files = workbooks(spark, tables_dir)
-    faults = bat.failed_batches(files)
-    faults_run = publish(spark, output_path(spark, "failed_batches", tables_dir), faults.write.parquet)
-    failed = spark.read.schema(faults.schema).parquet(faults_run)
-    if n_failed := failed.count():
-        _log.warning("%d workbook(s) lack required headers and their batches have no report: %s", n_failed, faults_run)
-    reports = bat.batch_reports(bat.without_batches(files, failed), territory(spark, tables_dir))
-    run = publish(spark, output_path(spark, "batch_reports", tables_dir), lambda p: bat.write_batch_reports(reports, p))
-    # without any reported ASM the folder holds no file to take the columns from
-    return spark.read.schema(reports.schema).parquet(run).select(bat.BATCH, *rep.REPORT_COLUMNS)
+    home = output_path(spark, "report_from_raw_files", tables_dir)
+    files = tab.read_table(spark, tables_dir, tab.BATCHES_TABLE)
+    records, batches = _decoded_batches(spark, files, bat.FOLDERS, home)
+    rec = bat.batch_reconciliation(records, batches)
+    titles = bat.batch_titles(rec, batches, as_of)
+    reports = replace_table(bat.with_rejected(rec.report, titles, batches), f"{home}/rows")
+    rep.write_printed_reports(reports.where("line_no > 0"), titles, bat.BATCH, f"{home}/reports")
+    return reports
+
+
+def territory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ASM held each code in which batches, from the maps in the batch folders."""
+    home, files = output_path(spark, "territory_history", tables_dir), tab.read_table(spark, tables_dir, tab.BATCHES_TABLE)
+    maps = files.where(F.col("path").endswith("/territory.xlsx"))
+    records = bat.sheet_records(maps, bat.FOLDERS, spark.sparkContext.defaultParallelism * 4)
+    return bat.territory_history(replace_table(records, f"{home}/sheets"))

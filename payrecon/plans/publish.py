@@ -1,100 +1,20 @@
-"""Publishing tables without deleting anything.
+"""Writing a job's result to its own place, where a rerun replaces it.
 
-A published table is a folder of runs.  Every run writes a new folder under
-``<base>/run=<run id>`` and then drops an empty marker ``<base>/_published/<run
-id>``; readers take the newest marker, so a rerun replaces the published output
-whole (readers switch from one complete run to the next) while no file of an
-earlier run is touched.  Any tool that reads partitioned tables can open ``<base>``
-itself; it sees every run, told apart by the column ``run``.  Run ids sort by time.  Old runs stay until an operator
-removes them.
-
-Streaming micro-batches commit the same way: a batch writes its files under an
-attempt folder and then a marker ``<base>/_commits/<batch id>.<attempt>``.  A
-replayed batch that finds its marker does nothing, so every batch is written
-exactly once; files of an attempt that died before its marker are ignored.
-
-The markers live on the same shared storage as the data and are handled with
-Hadoop's ``FileSystem`` API, so any file system Spark can write works.
+Each job has one folder per input location (``payrecon.plans.storage.output_path``), a plain Spark
+table that any tool can open.  A rerun overwrites that table whole; batches of a partitioned
+table are replaced one by one, so those that a run doesn't write stay.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    fs, path = _fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(path))
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, False).close()
-
-
-def new_run_id() -> str:
-    """A run id that sorts by time: nanoseconds since the epoch, then a random part."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def publish(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
-    """Write one run with ``write(path)`` and publish it; returns the run's folder."""
-    run_id = new_run_id()
-    path = f"{base}/run={run_id}"
-    write(path)
-    _touch(spark, f"{base}/_published/{run_id}")
-    return path
-
-
-def latest(spark: SparkSession, base: str) -> str | None:
-    """Folder of the newest published run, or None if nothing was published."""
-    runs = _names(spark, f"{base}/_published")
-    return f"{base}/run={runs[-1]}" if runs else None
-
-
-def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", **options) -> DataFrame:
-    path = latest(spark, base)
-    if path is None:
-        raise FileNotFoundError(f"nothing published under {base}")
-    return spark.read.format(fmt).options(**options).load(path)
-
-
-def committed_batches(spark: SparkSession, base: str) -> dict[int, str]:
-    """Committed micro-batches of a streaming output: batch id to attempt id."""
-    found: dict[int, str] = {}
-    for name in _names(spark, f"{base}/_commits"):
-        batch, _, attempt = name.partition(".")
-        if batch.isdigit():
-            found.setdefault(int(batch), attempt)
-    return found
-
-
-def commit_batch(spark: SparkSession, base: str, batch_id: int, write: Callable[[str], None]) -> bool:
-    """Run ``write(attempt)`` for a micro-batch once; False when the batch was already committed."""
-    if batch_id in committed_batches(spark, base):
-        return False
-    attempt = uuid.uuid4().hex[:12]
-    write(attempt)
-    _touch(spark, f"{base}/_commits/{batch_id}.{attempt}")
-    return True
+from pyspark.sql import DataFrame
 
 
-def committed_paths(spark: SparkSession, base: str, table: str, up_to: int | None = None) -> list[str]:
-    """Folders of ``table`` written by committed batches (all, or those up to ``up_to``)."""
-    return [
-        f"{base}/{table}/batch_id={b}/attempt={a}"
-        for b, a in sorted(committed_batches(spark, base).items())
-        if up_to is None or b <= up_to
-    ]
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` in place of the table at ``path`` and read it back."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+    # an empty partitioned table has no file to take the columns from
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -78,8 +78,10 @@ class Reconciliation:
     # -- attribution ----------------------------------------------------------------
 
     def attribute(self, rows: DataFrame) -> DataFrame:
+        # a map with the scope's columns holds one map per scope
+        own_maps = [c for c in self.scope if c in self.territory.columns]
         return att.attribute(rows, self.territory, null_keys_match=self.null_keys_match,
-                             broadcast=self.broadcast_territory)
+                             broadcast=self.broadcast_territory, scope=own_maps)
 
     @cached_property
     def attributed_orders(self) -> DataFrame:

@@ -509,3 +509,9 @@ pairs AS (
 SELECT *, CAST(floor(epoch(created_at - added_date)) AS BIGINT) AS delay_seconds,
        count(*) OVER (PARTITION BY payment_id) = 1 AND count(*) OVER (PARTITION BY request_no) = 1 AS only_choice
 FROM pairs"""
+
+# The last row in file order of every order number, and how many rows it has.
+STREAMING_CURRENT_ORDERS_SQL = BASE_SQL + """
+SELECT request_no, code, retailer, status, pg_type, amount, added_date,
+       count(*) OVER (PARTITION BY request_no) AS versions
+FROM o QUALIFY row_number() OVER (PARTITION BY request_no ORDER BY row_order DESC) = 1"""

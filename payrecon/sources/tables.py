@@ -30,6 +30,7 @@ TERRITORY_TABLE = "asm_territory"
 ORDERS_TABLE = "pg_orders"
 PAYMENTS_TABLE = "pg_payments"
 WORKBOOKS_TABLE = "export_workbooks"
+BATCHES_TABLE = "batch_workbooks"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,6 +64,12 @@ def number_rows(df: DataFrame, file_col: str, pos: Column, n_files: int | None,
     return df.join(offsets, file_col, "left").withColumn(out, (F.col("_offset") + pos).cast("bigint")).drop("_offset")
 
 
+def number_like_source(df: DataFrame, path: str, file_col: str, pos: Column, out: str = ROW_ORDER) -> DataFrame:
+    """Number rows that came from the files at ``path`` as ``read_with_file_order`` numbers the whole table."""
+    source = df.sparkSession.read.parquet(path).select(F.col("_metadata.file_path").alias(file_col))
+    return df.join(file_offsets(source, file_col), file_col, "left").withColumn(out, F.col("_offset") + pos).drop("_offset")
+
+
 def read_with_file_order(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet at ``path`` and add ``row_order`` in file order."""
     raw = spark.read.parquet(path)

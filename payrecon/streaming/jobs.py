@@ -1,247 +1,199 @@
 """Streaming versions of the report, as export files arrive.
 
-All four jobs read an export table as a file stream, keep their progress in a
-checkpoint (a restart resumes after the last committed micro-batch, so no row is
-lost or counted twice), and treat late rows like any other: nothing is dropped
-for lateness, so there is no watermark.
-
-* ``stream_report``: payments stream in against fixed orders and territory.
-  A stateful aggregate keeps PG-5 money and rows per (head, asm, retailer), the
-  unmatched bucket included; on every update the published report is rebuilt
-  from that state and the fixed PG-2 per-outlet totals (written once when the
-  stream starts) and replaces the previous version.
+All jobs read an export table as a file stream, keep their progress in a checkpoint (a restart
+resumes after the last finished micro-batch), and treat late rows like any other: nothing is
+dropped for lateness, so there is no watermark.
+
+A micro-batch is summed up by itself and writes only its own sums, to a folder named by its
+number; a batch that Spark repeats after a stop overwrites that folder with the same sums, so no row is
+lost or counted twice.  Results are the sums of all batches added up.
+
+* ``stream_report``: the report while payments stream in against fixed orders and territory.
 * ``stream_pg2_by_asm``: the order channel per ASM as orders stream in.
-* ``stream_hourly_pg5``: PG-5 money and outlets per ASM in one-hour windows of
-  payment creation time.
-* ``stream_unmatched_alerts``: every unmatched accepted payment is appended
-  once to an alert table.  Each micro-batch writes its own folder and commits it
-  with a marker; a replayed batch that finds its marker writes nothing, so
-  alerts are written exactly once and nothing is ever deleted.  File positions
-  turn into export-wide row numbers through a small ledger of row counts per
-  file, which assumes files arrive in path order.
-
-Published outputs (report, per-ASM and hourly tables) are append-only runs: each
-update publishes a new run and readers take the newest (``payrecon.plans.publish``).
-
-State is kept per (head, asm, retailer) or per (hour, head, asm, retailer), so
-it grows with the number of active outlets, not with the number of rows.
+* ``stream_hourly_pg5``: PG-5 money and outlets per ASM in one-hour windows of payment creation time.
+* ``stream_current_orders``: the last exported state of every order.
+* ``stream_unmatched_alerts``: every unmatched accepted payment, appended once by Spark's file sink.
+* ``stream_sheets``: the records of spreadsheets, decoded once when they arrive.
+
+Payments look their orders up in a table that is stored by order number once per start, so a
+micro-batch shuffles its own payments and not the orders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from payrecon.functions.money import as_total
 from payrecon.operators import attribution as att
 from payrecon.operators import report as rep
 from payrecon.operators import summary as summ
+from payrecon.plans import batches as bat
 from payrecon.plans import jobs
-from payrecon.plans import publish as pub
-from payrecon.plans.diagnostics import unmatched_payment_anomalies
-from payrecon.plans.reconciliation import Reconciliation
+from payrecon.plans.diagnostics import unmatched_reason
+from payrecon.plans.publish import replace_table
+from payrecon.plans.storage import source_key
 from payrecon.sources.schema import conform_orders, conform_payments
-from payrecon.sources.tables import ORDERS_TABLE, PAYMENTS_TABLE, table_path
-from payrecon.streaming.sources import read_stream, stream_home
+from payrecon.sources.tables import BATCHES_TABLE, ORDERS_TABLE, PAYMENTS_TABLE, number_like_source, table_path
+from payrecon.streaming.sources import FILE, POSITION, read_stream, stream_home
 
-POSITION = "_pos"
+OUTLET = ("head", "asm", "retailer")
 
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+def _run(writer: DataStreamWriter, home: str, once: bool):
+    """Start a query; with ``once``, process what is there and stop."""
+    trigger = {"availableNow": True} if once else {"processingTime": "1 minute"}
+    query = writer.option("checkpointLocation", f"{home}/checkpoint").trigger(**trigger).start()
+    if once:
+        query.awaitTermination()
+    return query
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for streaming state: the cluster's parallelism, one state store per core."""
-    return max(1, spark.sparkContext.defaultParallelism)
+def _add_up(rows: DataFrame, sums: Callable[[DataFrame], DataFrame], home: str, once: bool,
+            publish: Callable[[DataFrame], object] | None = None):
+    """Write the ``sums`` of every micro-batch of ``rows`` by themselves, then ``publish`` those of all batches."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums(batch).write.mode("overwrite").parquet(f"{home}/sums/batch={batch_id}")
+        if publish:
+            publish(batch.sparkSession.read.parquet(f"{home}/sums"))
 
-def _run(stream_df: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str,
-         once: bool = True, partitions: int | None = None):
-    """Start a query whose micro-batches go to ``publish``; with ``once``, process what is there and stop.
+    return _run(rows.writeStream.foreachBatch(write), home, once)
 
-    ``partitions`` sizes the query's shuffles and state stores.  A query takes
-    the session's setting when it starts (and keeps it in its checkpoint), so it
-    is set only around ``start`` and the session's own value is restored.
-    """
-    writer = stream_df.writeStream.outputMode(mode).foreachBatch(publish).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    spark = stream_df.sparkSession
-    previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    if partitions is not None:
-        spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, previous)
-    if once:
-        query.awaitTermination()
-    return query
 
+def stored_lookup(orders: DataFrame, home: str) -> DataFrame:
+    """What payments need of every order, stored in buckets by order number."""
+    spark, name = orders.sparkSession, f"payrecon_orders_{source_key(home)}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lookup = orders.select("request_no", "code", "retailer").write.mode("overwrite").option("path", f"{home}/orders")
+    lookup.bucketBy(buckets, "request_no").sortBy("request_no").saveAsTable(name)
+    return spark.table(name)
 
-def _credited_payment_stream(payments_stream: DataFrame, orders: DataFrame, territory: DataFrame,
-                             broadcast: bool, keep_unmatched: bool) -> tuple[DataFrame, DataFrame]:
-    """Attributed accepted payments of a payment stream, and their activity rows."""
-    payments = conform_payments(payments_stream.drop("_file"), order_col=POSITION)
-    accepted = att.accepted_payments(payments)
-    matched = att.match_payments(accepted, orders)
-    attributed = att.attribute(matched, territory, broadcast=broadcast)
-    return attributed, summ.channel_rows(attributed, summ.PG5, "total_amount", keep_unmatched=keep_unmatched)
+
+def _attributed_payments(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame, home: str,
+                         max_files_per_trigger: int | None) -> DataFrame:
+    """Accepted payments of a stream with their order, head and ASM."""
+    payments = conform_payments(read_stream(spark, payments_path, max_files_per_trigger), order_col=POSITION, keep=[FILE])
+    matched = att.match_payments(att.accepted_payments(payments), stored_lookup(orders, home))
+    return att.attribute(matched, territory)
 
 
 def stream_report(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame, home: str,
-                  once: bool = True, max_files_per_trigger: int | None = None, as_of=None,
-                  partitions: int | None = None):
+                  once: bool = True, max_files_per_trigger: int | None = None, as_of=None) -> str:
     """Keep the report at ``home/report`` current while payments stream in."""
-    broadcast = att.fits_broadcast(territory)
-    fixed: dict[str, str] = {}
-
-    def order_side() -> tuple[str, str]:
-        # the fixed order side, aggregated once per outlet and written out on the
-        # first update of this run, so that every update reads a small table
-        # instead of re-running the order lineage; a run without new payments
-        # does no order work at all
+    out, fixed = f"{home}/report", {}
+
+    def order_side() -> DataFrame:
+        # the fixed orders are summed up on the first update only; a run without new payments does no work
         if not fixed:
-            pg2_orders = att.attribute(att.captured_orders(orders), territory, broadcast=broadcast)
-            path = f"{home}/pg2_outlets/runs/{pub.new_run_id()}"
-            summ.outlet_totals(summ.channel_rows(pg2_orders, summ.PG2, "amount")).write.parquet(path)
-            fixed["path"] = path
+            pg2 = summ.channel_rows(att.attribute(att.captured_orders(orders), territory), summ.PG2, "amount")
+            fixed["outlets"] = replace_table(summ.outlet_totals(pg2), f"{home}/pg2_outlets")
             fixed["title"] = rep.report_title(orders, as_of).first()["title"]
-        return fixed["path"], fixed["title"]
+        return fixed["outlets"]
 
-    _, rows = _credited_payment_stream(read_stream(spark, payments_path, max_files_per_trigger), orders, territory,
-                                       broadcast, keep_unmatched=True)
-    state = rows.groupBy("head", "asm", "retailer").agg(
-        F.count(F.lit(1)).alias("pg5_rows"), F.sum("amount").alias("pg5_amount")
-    )
-    out_base = f"{home}/report"
-
-    def publish(pg5: DataFrame, batch_id: int) -> None:
-        session = pg5.sparkSession
-        pg2_path, title_text = order_side()
-        pg2 = session.read.parquet(pg2_path)
-        zero = F.lit(0).cast("bigint")
-        no_money = F.lit(None).cast(summ.TOTAL_TYPE)
-        both = pg2.select("head", "asm", "retailer", "pg2_rows", as_total("pg2_amount").alias("pg2_amount"),
-                          zero.alias("pg5_rows"), no_money.alias("pg5_amount")).unionByName(
-            pg5.select("head", "asm", "retailer", zero.alias("pg2_rows"), no_money.alias("pg2_amount"),
-                       "pg5_rows", as_total("pg5_amount").alias("pg5_amount"))
-        )
-        outlets = both.groupBy("head", "asm", "retailer").agg(
-            F.sum("pg2_rows").alias("pg2_rows"), F.sum("pg2_amount").alias("pg2_amount"),
-            F.sum("pg5_rows").alias("pg5_rows"), F.sum("pg5_amount").alias("pg5_amount"),
-        )
-        report = rep.report(summ.asm_totals(outlets))
-        pub.publish(session, out_base, lambda path: rep.write_report(report, title_text, path))
+    def publish(payments: DataFrame) -> None:
+        both = order_side().unionByName(payments.drop("batch"))
+        totals = [F.sum(c).alias(c) for c in ("pg2_rows", "pg2_amount", "pg5_rows", "pg5_amount")]
+        report = rep.report(summ.asm_totals(both.groupBy(*OUTLET).agg(*totals)))
+        rep.write_report(report, fixed["title"], out)
 
-    _run(state, publish, f"{home}/checkpoint", "complete", once, partitions)
-    return out_base
+    attributed = _attributed_payments(spark, payments_path, orders, territory, home, max_files_per_trigger)
+    rows = summ.channel_rows(attributed, summ.PG5, "total_amount", keep_unmatched=True)
+    _add_up(rows, summ.outlet_totals, home, once, publish)
+    return out
 
 
 def stream_pg2_by_asm(spark: SparkSession, orders_path: str, territory: DataFrame, home: str, once: bool = True,
-                      max_files_per_trigger: int | None = None, partitions: int | None = None):
+                      max_files_per_trigger: int | None = None) -> str:
     """Keep the order channel's money and outlets per ASM at ``home/channel_pg2`` as orders stream in."""
-    orders = conform_orders(read_stream(spark, orders_path, max_files_per_trigger).drop("_file"), order_col=POSITION)
-    attributed = att.attribute(att.captured_orders(orders), territory)
-    state = summ.channel_rows(attributed, summ.PG2, "amount").groupBy("head", "asm", "retailer").agg(
-        F.sum("amount").alias("amount")
-    )
-    out_base = f"{home}/channel_pg2"
+    orders = conform_orders(read_stream(spark, orders_path, max_files_per_trigger), order_col=POSITION)
+    rows, out = summ.channel_rows(att.attribute(att.captured_orders(orders), territory), summ.PG2, "amount"), f"{home}/channel_pg2"
 
-    def publish(outlets: DataFrame, batch_id: int) -> None:
-        per_asm = outlets.groupBy("head", "asm").agg(
+    def publish(sums: DataFrame) -> None:
+        outlets = sums.groupBy(*OUTLET).agg(F.sum("pg2_amount").alias("amount"))
+        replace_table(outlets.groupBy("head", "asm").agg(
             as_total(F.sum("amount")).alias("ftd_pg2"), F.count("retailer").alias("outlets_pg2")
-        )
-        pub.publish(outlets.sparkSession, out_base, per_asm.write.parquet)
+        ), out)
 
-    _run(state, publish, f"{home}/checkpoint", "complete", once, partitions)
-    return out_base
+    _add_up(rows, summ.outlet_totals, home, once, publish)
+    return out
 
 
 def stream_hourly_pg5(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame, home: str,
-                      once: bool = True, max_files_per_trigger: int | None = None, partitions: int | None = None):
+                      once: bool = True, max_files_per_trigger: int | None = None) -> str:
     """PG-5 money and outlets per ASM in one-hour windows of payment creation, at ``home/hourly_pg5``."""
-    broadcast = att.fits_broadcast(territory)
-    attributed, _ = _credited_payment_stream(read_stream(spark, payments_path, max_files_per_trigger), orders,
-                                             territory, broadcast, keep_unmatched=False)
-    credited = attributed.where(summ.credited())
-    state = credited.groupBy(
-        F.window("created_at", "1 hour").start.alias("window_start"),
-        F.col("head"), F.col("asmname").alias("asm"), F.col("retailer"),
-    ).agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("amount"))
-    out_base = f"{home}/hourly_pg5"
-
-    def publish(outlets: DataFrame, batch_id: int) -> None:
-        per_window = outlets.groupBy("window_start", "head", "asm").agg(
-            as_total(F.sum("amount")).alias("ftd_pg5"),
-            F.count("retailer").alias("outlets_pg5"),
-            F.sum("rows").cast("bigint").alias("rows"),
-        )
-        pub.publish(outlets.sparkSession, out_base, per_window.write.parquet)
+    keys, out = ("window_start",), f"{home}/hourly_pg5"
+    attributed = _attributed_payments(spark, payments_path, orders, territory, home, max_files_per_trigger)
+    hour = F.window("created_at", "1 hour").start
+    rows = summ.channel_rows(attributed.withColumn("window_start", hour), summ.PG5, "total_amount", keys)
 
-    _run(state, publish, f"{home}/checkpoint", "complete", once, partitions)
-    return out_base
+    def publish(sums: DataFrame) -> None:
+        outlets = sums.groupBy(*keys, *OUTLET).agg(F.sum("pg5_rows").alias("rows"), F.sum("pg5_amount").alias("amount"))
+        replace_table(outlets.groupBy(*keys, "head", "asm").agg(
+            as_total(F.sum("amount")).alias("ftd_pg5"), F.count("retailer").alias("outlets_pg5"), F.sum("rows").alias("rows")
+        ), out)
 
+    _add_up(rows, lambda batch: summ.outlet_totals(batch, keys), home, once, publish)
+    return out
 
-ALERT_COLUMNS = ("row_order", "payment_id", "order_id", "amount", "request_no", "code", "reason")
-ALERT_SCHEMA = ("row_order bigint, payment_id string, order_id string, amount decimal(18,2), request_no string, "
-                "code string, reason string")
 
+ORDER_STATE = ("code", "retailer", "status", "pg_type", "amount", "added_date")
 
-def _file_offsets(session: SparkSession, counts: DataFrame, home: str, batch_id: int) -> DataFrame:
-    """Row offset of each file of this micro-batch: rows of all files with a smaller path seen so far.
 
-    Earlier files come from the ledger of committed batches; the batch's own
-    files from ``counts``.
+def stream_current_orders(spark: SparkSession, orders_path: str, home: str, once: bool = True,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Follow the last exported state of every order; ``current_orders`` reads it.
+
+    An order's last row in file order wins (files by path, then rows), whenever its file arrives.
     """
-    earlier = pub.committed_paths(session, home, "ledger", up_to=batch_id - 1)
-    seen = counts.withColumn("_mine", F.lit(True))
-    if earlier:
-        seen = session.read.parquet(*earlier).withColumn("_mine", F.lit(False)).unionByName(seen)
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = seen.select("_file", "_mine", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_offset"))
-    return offsets.where("_mine").drop("_mine")
+    orders = conform_orders(read_stream(spark, orders_path, max_files_per_trigger), order_col=POSITION, keep=[FILE])
+    last = F.struct(FILE, "row_order").alias("last")
 
+    def newest(batch: DataFrame) -> DataFrame:
+        rows = batch.select("request_no", last, F.struct(*ORDER_STATE).alias("state"))
+        return rows.groupBy("request_no").agg(
+            F.max("last").alias("last"), F.max_by("state", "last").alias("state"), F.count(F.lit(1)).alias("versions")
+        )
 
-def stream_unmatched_alerts(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame,
-                            home: str, once: bool = True, max_files_per_trigger: int | None = None,
-                            partitions: int | None = None):
-    """Append every unmatched accepted payment once to the alert table under ``home``.
+    _add_up(orders, newest, home, once)
 
-    Each micro-batch writes its alerts and its ledger of per-file row counts
-    under an attempt folder and commits them with one marker; a replayed batch
-    that was committed does nothing.
-    """
-    broadcast = att.fits_broadcast(territory)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+def current_orders(spark: SparkSession, home: str) -> DataFrame:
+    """One row per order number with the values of its last row, and the number of its rows."""
+    states = spark.read.parquet(f"{home}/sums").groupBy("request_no").agg(
+        F.max_by("state", "last").alias("state"), F.sum("versions").alias("versions")
+    )
+    return states.select("request_no", "state.*", "versions")
+
+
+ALERT_COLUMNS = ("row_order", "payment_id", "order_id", "amount", "request_no", "code", "reason")
+
 
-        def write(attempt: str) -> None:
-            counts = batch.groupBy("_file").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-            counts.write.parquet(f"{home}/ledger/batch_id={batch_id}/attempt={attempt}")
-            offsets = _file_offsets(session, counts, home, batch_id)
-            numbered = batch.join(F.broadcast(offsets), "_file", "left").withColumn(
-                "row_order", (F.col("_offset") + F.col(POSITION)).cast("bigint")
-            ).drop("_file", POSITION, "_offset")
-            rec = Reconciliation(territory, orders, conform_payments(numbered), broadcast_territory=broadcast)
-            alerts = unmatched_payment_anomalies(rec).select(*ALERT_COLUMNS)
-            alerts.write.parquet(f"{home}/alerts/batch_id={batch_id}/attempt={attempt}")
+def stream_unmatched_alerts(spark: SparkSession, payments_path: str, orders: DataFrame, territory: DataFrame,
+                            home: str, once: bool = True, max_files_per_trigger: int | None = None) -> None:
+    """Append every unmatched accepted payment once to the table ``home/alerts``, with its file and place there."""
+    attributed = _attributed_payments(spark, payments_path, orders, territory, home, max_files_per_trigger)
+    alerts = attributed.where(F.col("head").isNull()).select(
+        FILE, F.col("row_order").alias(POSITION), "payment_id", "order_id", F.col("total_amount").alias("amount"),
+        "request_no", "code", unmatched_reason().alias("reason"),
+    )
+    _run(alerts.writeStream.format("parquet").option("path", f"{home}/alerts"), home, once)
 
-        pub.commit_batch(session, home, batch_id, write)
 
-    _run(read_stream(spark, payments_path, max_files_per_trigger), publish, f"{home}/checkpoint", "append", once,
-         partitions)
-    return home
+def read_alerts(spark: SparkSession, home: str, payments_path: str) -> DataFrame:
+    """All alerts; ``row_order`` is the payment's place among all files that are there now."""
+    alerts = spark.read.parquet(f"{home}/alerts")
+    return number_like_source(alerts, payments_path, FILE, F.col(POSITION)).select(*ALERT_COLUMNS)
 
 
-def read_alerts(spark: SparkSession, home: str) -> DataFrame:
-    """Every committed alert of a ``stream_unmatched_alerts`` job, once each."""
-    paths = pub.committed_paths(spark, home, "alerts")
-    if not paths:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(*paths)
+def stream_sheets(spark: SparkSession, files_path: str, home: str, once: bool = True) -> None:
+    """Decode every workbook of the batch folders once, when it arrives, and append its records to ``home/sheets``."""
+    files = read_stream(spark, files_path).drop(FILE, POSITION)
+    records = bat.sheet_records(files, bat.FOLDERS, spark.sparkContext.defaultParallelism * 4)
+    _run(records.writeStream.format("parquet").option("path", f"{home}/sheets"), home, once)
 
 
 # -- the jobs over a folder of export tables ----------------------------------------
@@ -255,32 +207,50 @@ def streaming_asm_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report kept current while ``pg_payments`` streams in; returns the published report."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
-    out = stream_report(spark, source, orders, territory, stream_home(spark, "asm_report", source),
-                        partitions=state_partitions(spark))
-    return pub.read_latest(spark, out).select(*rep.REPORT_COLUMNS)
+    out = stream_report(spark, source, orders, territory, stream_home(spark, "asm_report", source))
+    return spark.read.parquet(out).select(*rep.REPORT_COLUMNS)
 
 
 def streaming_pg2_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-channel money and outlets per ASM kept current while ``pg_orders`` streams in."""
     source = table_path(tables_dir, ORDERS_TABLE)
-    out = stream_pg2_by_asm(spark, source, jobs.territory(spark, tables_dir), stream_home(spark, "pg2_by_asm", source),
-                            partitions=state_partitions(spark))
-    return pub.read_latest(spark, out).select("head", "asm", "ftd_pg2", "outlets_pg2")
+    home = stream_home(spark, "pg2_by_asm", source)
+    return spark.read.parquet(stream_pg2_by_asm(spark, source, jobs.territory(spark, tables_dir), home))
 
 
 def hourly_pg5_by_asm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment-channel money and outlets per ASM and creation hour while ``pg_payments`` streams in."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
-    out = stream_hourly_pg5(spark, source, orders, territory, stream_home(spark, "hourly_pg5", source),
-                            partitions=state_partitions(spark))
-    return pub.read_latest(spark, out).select("window_start", "head", "asm", "ftd_pg5", "outlets_pg5", "rows")
+    return spark.read.parquet(stream_hourly_pg5(spark, source, orders, territory, stream_home(spark, "hourly_pg5", source)))
 
 
 def streaming_unmatched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for unmatched accepted payments, appended once each while ``pg_payments`` streams in."""
     territory, orders = _tables(spark, tables_dir)
     source = table_path(tables_dir, PAYMENTS_TABLE)
-    home = stream_unmatched_alerts(spark, source, orders, territory, stream_home(spark, "unmatched_alerts", source),
-                                   partitions=state_partitions(spark))
-    return read_alerts(spark, home)
+    home = stream_home(spark, "unmatched_alerts", source)
+    stream_unmatched_alerts(spark, source, orders, territory, home)
+    return read_alerts(spark, home, source)
+
+
+def streaming_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last state of every order while ``pg_orders`` streams in, kept as the table ``current``."""
+    source = table_path(tables_dir, ORDERS_TABLE)
+    home = stream_home(spark, "current_orders", source)
+    stream_current_orders(spark, source, home)
+    return replace_table(current_orders(spark, home), f"{home}/current")
+
+
+def period_report_from_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report over all batch folders so far, written to ``report``; a later run decodes only new files.
+
+    Batches that lack a file or header are left out, logged, and listed in the table ``batches``.
+    """
+    source = table_path(tables_dir, BATCHES_TABLE)
+    home = stream_home(spark, "period_report", source)
+    stream_sheets(spark, source, home)
+    records = spark.read.parquet(f"{home}/sheets")
+    batches = replace_table(bat.batch_files(records, bat.FOLDERS), f"{home}/batches")
+    jobs.log_rejected(batches)
+    return replace_table(bat.period_report(records, batches), f"{home}/report")

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from payrecon.plans.storage import job_path, source_key
 
 
+#: Columns that tell a row's file and its place there.
+FILE, POSITION = "_file", "_pos"
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -33,11 +37,11 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     else:
         folder, name = path.rstrip("/").rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).parquet(folder)
-    return stream.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
+    return stream.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(POSITION))
 
 
 #: Layout version of the streaming state; a new layout starts fresh checkpoints.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:

@@ -1,9 +1,8 @@
 """The published report reads back exactly: display headers, title, spaces kept."""
 
-import pytest
-
 from payrecon.operators import report as rep
 from payrecon.plans import jobs
+from payrecon.plans.storage import output_path
 from tests.conftest import data_root
 from tests.test_worked_example import build
 
@@ -15,9 +14,8 @@ def test_csv_round_trip_keeps_names(frame, tmp_path):
     rec = build(frame, territory=TERRITORY.replace("C2,North,ASM-B", "C2,North ,ASM-B"))
     path = str(tmp_path / "report")
     rep.write_report(rec.report, "T", path, fmt="csv", display_headers=True)
-    # a report folder is written once; publishing gives each run a new one
-    with pytest.raises(Exception):
-        rep.write_report(rec.report, "T", path, fmt="csv", display_headers=True)
+    # a second run replaces the first
+    rep.write_report(rec.report, "T", path, fmt="csv", display_headers=True)
     back = rep.read_report_csv(rec.orders.sparkSession, path)
     assert back.columns == ["title", *rep.REPORT_COLUMNS]
     assert sorted(tuple(r)[1:] for r in back.collect()) == sorted(tuple(r) for r in rec.report.collect())
@@ -31,10 +29,8 @@ def test_parquet_output_replaced_on_rerun(spark, tmp_path):
         first = sorted(tuple(r) for r in jobs.asm_pg_business_report(spark, folder).collect())
         second = sorted(tuple(r) for r in jobs.asm_pg_business_report(spark, folder).collect())
         assert first == second
-        from payrecon.plans.publish import read_latest
-        from payrecon.plans.storage import output_path
-
-        written = read_latest(spark, output_path(spark, "asm_pg_business_report", folder))
+        # a plain read of the output folder gives one report after two runs
+        written = spark.read.parquet(output_path(spark, "asm_pg_business_report", folder))
         assert written.count() == len(first)
         assert written.select("title").distinct().count() == 1
         back = jobs.report_sink_roundtrip(spark, folder)

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from payrecon.plans import jobs
-from payrecon.plans.batches import batch_reports, failed_batches
+from payrecon.plans import batches as bat
 from payrecon.sources import ORDER_SHEET, PAYMENT_SHEET, WorkbookHeaderError, conform_territory, decode_workbook
 from payrecon.sources.workbook import scan_order_workbooks, scan_payment_workbooks
 from tests.xlsx_builder import Num, build_xlsx
@@ -80,6 +80,11 @@ def test_scan_fails_naming_file(spark):
     assert "orders_bad.xlsx" in str(err.value)
 
 
+def _decoded(spark, files, layout=bat.EXPORTS):
+    records = bat.sheet_records(_files(spark, files), layout, 2).cache()
+    return records, bat.batch_files(records, layout)
+
+
 def test_batch_reports_are_independent(spark, frame):
     territory = conform_territory(frame("code,head,asmname,parentcode\nDB1,North,A1,P\nDB2,North,A2,P\n", with_row_order=False))
     order_rows = dict(ORDER_ROWS)
@@ -93,7 +98,7 @@ def test_batch_reports_are_independent(spark, frame):
             {1: ["Order Id", "Status", "Total Amount"], 2: ["4000000000005", "Accepted", Num("50")]}
         ),
     }
-    out = batch_reports(_files(spark, files), territory)
+    out = bat.batch_reconciliation(*_decoded(spark, files), territory).report
     got = {(r["batch"], r["line_no"]): (r["row_kind"], r["head"], r["asm"], str(r["ftd_pg2"]), r["outlets_pg2"],
                                         str(r["ftd_pg5"]), r["outlets_pg5"], str(r["total_pg"]), r["total_outlets"])
            for r in out.collect()}
@@ -110,19 +115,6 @@ def test_batch_reports_are_independent(spark, frame):
     assert [k for k in got if k[0] == b1] == []
 
 
-def test_batch_report_needs_exact_identifier_headers(spark, frame):
-    territory = conform_territory(frame("code,head,asmname,parentcode\nDB1,North,A1,P\n", with_row_order=False))
-    rows = dict(ORDER_ROWS)
-    rows[1] = ["RequestNo", "CODE", "Retailer", "Status", "PGType", "Amount"]
-    files = {
-        "/landing/exports/2026-10-06/orders_b00.xlsx": build_xlsx(rows),
-        "/landing/exports/2026-10-06/payments_b00.xlsx": build_xlsx(PAYMENT_ROWS),
-    }
-    with pytest.raises(Exception) as err:
-        batch_reports(_files(spark, files), territory).collect()
-    assert "orders_b00.xlsx" in str(err.value) and "code" in str(err.value)
-
-
 def test_a_faulty_workbook_fails_only_its_own_batch(spark, tmp_path):
     header = ["RequestNo", "code", "Retailer", "Status", "PGType", "Amount"]
     files = {
@@ -131,10 +123,13 @@ def test_a_faulty_workbook_fails_only_its_own_batch(spark, tmp_path):
         "/landing/exports/2026-10-06/orders_b01.xlsx": build_xlsx({1: header, 2: ORDER_ROWS[2][:6]}),
         "/landing/exports/2026-10-06/payments_b01.xlsx": build_xlsx({1: ["Order Id", "Status"], 2: ["1", "Accepted"]}),
     }
-    failed = failed_batches(_files(spark, files)).collect()
-    assert [(r["batch"], r["path"][-17:], r["missing"]) for r in failed] == [
-        ("2026-10-06/b01.xlsx", "payments_b01.xlsx", ["Total Amount"])
-    ]
+    files["/landing/exports/2026-10-06/orders_b02.xlsx"] = build_xlsx({1: ["RequestNo", "CODE", *header[2:]]})
+    files["/landing/exports/2026-10-06/orders_b03.xlsx"] = b"no workbook at all"
+    _, batches = _decoded(spark, files)
+    assert {r.batch: r.missing for r in bat.rejected_batches(batches).collect()} == {
+        "2026-10-06/b01.xlsx": ["payments_b01.xlsx: Total Amount"], "2026-10-06/b02.xlsx": ["orders_b02.xlsx: code"],
+        "2026-10-06/b03.xlsx": ["orders_b03.xlsx"],
+    }
     reports = {}
     for code in ("DB1", "unused"):
         folder = str(tmp_path / code)
@@ -147,13 +142,12 @@ def test_a_faulty_workbook_fails_only_its_own_batch(spark, tmp_path):
     assert reports["unused"].count() == 0 and reports["unused"].columns == reports["DB1"].columns
 
 
-def test_payment_scan_reads_absent_headers_as_null():
-    from payrecon.sources.workbook import PAYMENT_SHEET
-
-    rows = {1: ["STATUS", "Order Id", "Status"], 2: ["x", "4000000000005", "Accepted"]}
+def test_payment_headers_are_exact_and_three_are_required():
+    rows = {1: ["STATUS", "Order Id", "Status", "Total Amount", "pgtype"], 2: ["x", "4000000000005", "Accepted", Num("3"), "PG-2"]}
     recs = list(decode_workbook("/x/payments_b2.xlsx", build_xlsx(rows), PAYMENT_SHEET))
-    # the exact 'Status' wins over the earlier 'STATUS'; absent headers give null
-    assert recs == [("/x/payments_b2.xlsx", 2, None, "4000000000005", "Accepted", None, None, None)]
+    assert recs == [("/x/payments_b2.xlsx", 2, None, "4000000000005", "Accepted", "3", None, None)]
+    with pytest.raises(WorkbookHeaderError, match="payments_b2.xlsx.*Order Id, Total Amount"):
+        list(decode_workbook("/x/payments_b2.xlsx", build_xlsx({1: ["ORDER ID", "Status"]}), PAYMENT_SHEET))
 
 
 def test_order_headers_take_the_first_match_from_the_left():

@@ -19,6 +19,15 @@ class Num(str):
     """A cell written as a number; the text is what the file stores."""
 
 
+class Styled(Num):
+    """A number shown with the cell format ``style``, a position in the file's list of formats."""
+
+    def __new__(cls, text: str, style: int):
+        cell = super().__new__(cls, text)
+        cell.style = style
+        return cell
+
+
 def _col(i: int) -> str:
     s = ""
     i += 1
@@ -28,8 +37,11 @@ def _col(i: int) -> str:
     return s
 
 
-def build_xlsx(rows: dict[int, list], shared: bool = True) -> bytes:
-    """``rows`` maps a 1-based sheet row to its cells (None leaves a gap)."""
+def build_xlsx(rows: dict[int, list], shared: bool = True, formats: list[int | str] = (), from_1904: bool = False) -> bytes:
+    """``rows`` maps a 1-based sheet row to its cells (None leaves a gap).
+
+    ``formats`` lists the cell formats: a built-in number or a format text each.
+    """
     strings: list[str] = []
     index: dict[str, int] = {}
     body = []
@@ -39,7 +51,9 @@ def build_xlsx(rows: dict[int, list], shared: bool = True) -> bytes:
             ref = f"{_col(c)}{r}"
             if v is None:
                 continue
-            if isinstance(v, Num):
+            if isinstance(v, Styled):
+                cells.append(f'<c r="{ref}" s="{v.style}"><v>{v}</v></c>')
+            elif isinstance(v, Num):
                 cells.append(f'<c r="{ref}"><v>{v}</v></c>')
             elif shared:
                 if v not in index:
@@ -54,7 +68,13 @@ def build_xlsx(rows: dict[int, list], shared: bool = True) -> bytes:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CT)
         z.writestr("_rels/.rels", _RELS)
-        z.writestr("xl/workbook.xml", _WB)
+        settings = '<workbookPr date1904="1"/>' if from_1904 else ""
+        z.writestr("xl/workbook.xml", _WB.replace("<sheets>", settings + "<sheets>"))
+        if formats:
+            own = "".join(f'<numFmt numFmtId="{200 + i}" formatCode="{escape(f, {chr(34): "&quot;"})}"/>'
+                          for i, f in enumerate(formats) if isinstance(f, str))
+            cell_formats = "".join(f'<xf numFmtId="{200 + i if isinstance(f, str) else f}"/>' for i, f in enumerate(formats))
+            z.writestr("xl/styles.xml", f'<styleSheet xmlns="{_NS}"><numFmts>{own}</numFmts><cellXfs>{cell_formats}</cellXfs></styleSheet>')
         z.writestr("xl/_rels/workbook.xml.rels", _WB_RELS)
         z.writestr("xl/worksheets/sheet1.xml", sheet)
         if shared:
