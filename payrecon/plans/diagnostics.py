@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from payrecon.functions.money import TOTAL_TYPE, as_total
 from payrecon.operators import attribution as att
-from payrecon.operators.summary import is_active
+from payrecon.operators.report import grand_total, head_subtotals
+from payrecon.operators.summary import asm_totals, is_active, summary, unmatched_totals
 from payrecon.plans.reconciliation import Reconciliation
+from payrecon.plans.storage import computed_once
 
 LEAKAGE_CATEGORIES = (
     "pg2_credited", "pg2_suppressed", "pg2_code_not_mapped", "pg2_no_head", "pg2_no_asm",
@@ -81,10 +83,9 @@ def idle_asms(rec: Reconciliation) -> DataFrame:
 def money_leakage(rec: Reconciliation) -> DataFrame:
     """Rows and money of each channel by where they end up; always all eleven categories.
 
-    One pass over the attributed rows: they are first reduced to one row per
-    (channel, head, asm, base category) with a map-side partial aggregate.  The
-    suppressed pairs (credited pairs without positive money in either channel)
-    come from that small table, so the inputs are not read a second time.
+    The attributed rows are first reduced to one row per (channel, head, asm, base
+    category) with a map-side partial aggregate.  That small table is computed once; the
+    suppressed pairs (credited pairs without positive money in either channel) come from it too.
     """
     def base(df: DataFrame, prefix: str, amount: str, has_order: bool) -> DataFrame:
         order_found = F.col("order_found") if has_order else F.lit(True)
@@ -105,9 +106,9 @@ def money_leakage(rec: Reconciliation) -> DataFrame:
     rows = base(rec.attributed_orders, "pg2_", "amount", False).unionByName(
         base(rec.attributed_payments, "pg5_", "total_amount", True)
     )
-    grouped = rows.groupBy("prefix", "base", "head", "asm").agg(
+    grouped = computed_once(rows.groupBy("prefix", "base", "head", "asm").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
-    )
+    ))
     per_pair = grouped.where(F.col("base") == "credited").groupBy("head", "asm").agg(
         F.sum(F.when(F.col("prefix") == "pg2_", F.col("amount"))).alias("_m2"),
         F.sum(F.when(F.col("prefix") == "pg5_", F.col("amount"))).alias("_m5"),
@@ -187,15 +188,17 @@ def payment_fanout(rec: Reconciliation) -> DataFrame:
     )
 
 
-def _reported_outlets(rec: Reconciliation) -> DataFrame:
-    """Per-outlet totals of credited pairs that the report shows, retailer non-null."""
-    outlets = rec.outlets.where(F.col("head").isNotNull() & F.col("retailer").isNotNull())
-    return outlets.join(_pairs(rec, rec.asm_summary), ["head", "asm"], "left_semi")
+def _reported_outlets(rec: Reconciliation) -> tuple[DataFrame, DataFrame]:
+    """The report's detail rows, and the per-outlet totals behind them (retailer non-null), from one pass."""
+    outlets = computed_once(rec.outlets)
+    details = summary(asm_totals(outlets))
+    named = outlets.where(F.col("head").isNotNull() & F.col("retailer").isNotNull())
+    return details, named.join(_pairs(rec, details), ["head", "asm"], "left_semi")
 
 
 def multi_asm_retailers(rec: Reconciliation) -> DataFrame:
     """Retailers active under two or more reported ASMs, which the totals count more than once."""
-    per_retailer = _reported_outlets(rec).groupBy("retailer").agg(
+    per_retailer = _reported_outlets(rec)[1].groupBy("retailer").agg(
         F.count(F.lit(1)).alias("asms"), F.count_distinct("head").alias("heads")
     )
     return per_retailer.where(F.col("asms") >= 2)
@@ -203,18 +206,14 @@ def multi_asm_retailers(rec: Reconciliation) -> DataFrame:
 
 def retailer_channel_overlap(rec: Reconciliation) -> DataFrame:
     """Per reported ASM, outlets active in both channels, only the order channel, or only payments."""
-    in2 = F.col("pg2_rows") > 0
-    in5 = F.col("pg5_rows") > 0
-    per_pair = _reported_outlets(rec).groupBy("head", "asm").agg(
-        F.count(F.when(in2 & in5, 1)).alias("both"),
-        F.count(F.when(in2 & ~in5, 1)).alias("pg2_only"),
-        F.count(F.when(in5 & ~in2, 1)).alias("pg5_only"),
-    )
-    pairs = rec.asm_summary.select("head", "asm")
-    joined = pairs.join(per_pair, ["head", "asm"], "left")
-    return joined.select(
-        "head", "asm", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("both", "pg2_only", "pg5_only")]
+    named, in2, in5 = F.col("retailer").isNotNull(), F.col("pg2_rows") > 0, F.col("pg5_rows") > 0
+    per_pair = rec.outlets.where(F.col("head").isNotNull()).groupBy("head", "asm").agg(
+        F.sum("pg2_amount").alias("ftd_pg2"), F.sum("pg5_amount").alias("ftd_pg5"),
+        F.count(F.when(named & in2 & in5, 1)).alias("both"),
+        F.count(F.when(named & in2 & ~in5, 1)).alias("pg2_only"),
+        F.count(F.when(named & in5 & ~in2, 1)).alias("pg5_only"),
     )
+    return per_pair.where(is_active()).select("head", "asm", "both", "pg2_only", "pg5_only")
 
 
 def outlet_activity(rec: Reconciliation) -> DataFrame:
@@ -232,8 +231,9 @@ def outlet_activity(rec: Reconciliation) -> DataFrame:
 
 def head_distinct_outlets(rec: Reconciliation) -> DataFrame:
     """Per reported head: the report's added-up outlet count next to the truly distinct count."""
-    distinct = _reported_outlets(rec).groupBy("head").agg(F.count_distinct("retailer").alias("distinct_outlets"))
-    summed = rec.asm_summary.groupBy("head").agg(F.sum("total_outlets").cast("bigint").alias("summed_outlets"))
+    details, outlets = _reported_outlets(rec)
+    distinct = outlets.groupBy("head").agg(F.count_distinct("retailer").alias("distinct_outlets"))
+    summed = details.groupBy("head").agg(F.sum("total_outlets").cast("bigint").alias("summed_outlets"))
     return summed.join(distinct, "head", "left").select(
         "head", "summed_outlets", F.coalesce(F.col("distinct_outlets"), F.lit(0)).cast("bigint").alias("distinct_outlets")
     )
@@ -241,9 +241,10 @@ def head_distinct_outlets(rec: Reconciliation) -> DataFrame:
 
 def balance_check(rec: Reconciliation) -> DataFrame:
     """Grand total against head subtotals plus the unmatched amount; no row for an empty report."""
-    subtotals = rec.head_subtotals.select(F.lit("sub").alias("_k"), "ftd_pg5", "total_pg")
-    grand = rec.grand_total.select(F.lit("grand").alias("_k"), "ftd_pg5", "total_pg")
-    bucket = rec.unmatched.select(F.lit("unmatched").alias("_k"), F.col("amount").alias("ftd_pg5"), F.col("amount").alias("total_pg"))
+    per_asm = computed_once(rec.per_asm)
+    subtotals = head_subtotals(per_asm).select(F.lit("sub").alias("_k"), "ftd_pg5", "total_pg")
+    grand = grand_total(per_asm).select(F.lit("grand").alias("_k"), "ftd_pg5", "total_pg")
+    bucket = unmatched_totals(per_asm).select(F.lit("unmatched").alias("_k"), F.col("amount").alias("ftd_pg5"), F.col("amount").alias("total_pg"))
     parts = subtotals.unionByName(grand).unionByName(bucket)
 
     def total(kind: str, col: str) -> Column:

@@ -47,14 +47,14 @@ def territory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sch.conform_territory(tab.read_table(spark, tables_dir, tab.TERRITORY_TABLE))
 
 
-def raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_orders(spark: SparkSession, tables_dir: str, numbered: bool = True) -> DataFrame:
     """The order export with its file order."""
-    return tab.read_with_file_order(spark, tab.table_path(tables_dir, tab.ORDERS_TABLE))
+    return tab.read_with_file_order(spark, tab.table_path(tables_dir, tab.ORDERS_TABLE), numbered)
 
 
-def raw_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_payments(spark: SparkSession, tables_dir: str, numbered: bool = True) -> DataFrame:
     """The payment export with its file order."""
-    return tab.read_with_file_order(spark, tab.table_path(tables_dir, tab.PAYMENTS_TABLE))
+    return tab.read_with_file_order(spark, tab.table_path(tables_dir, tab.PAYMENTS_TABLE), numbered)
 
 
 def orders(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> DataFrame:
@@ -67,11 +67,14 @@ def payments(spark: SparkSession, tables_dir: str, keep_raw: bool = False) -> Da
     return sch.conform_payments(raw_payments(spark, tables_dir), keep_raw=keep_raw)
 
 
-def reconciliation(spark: SparkSession, tables_dir: str, **kw) -> Reconciliation:
-    """The reconciliation of the folder's three tables, headers checked first."""
+def reconciliation(spark: SparkSession, tables_dir: str, numbered: bool = False, **kw) -> Reconciliation:
+    """The reconciliation of the folder's three tables, headers checked first.
+
+    ``numbered`` is for results that show row numbers.
+    """
     raw_t = tab.read_table(spark, tables_dir, tab.TERRITORY_TABLE)
-    raw_o = raw_orders(spark, tables_dir)
-    raw_p = raw_payments(spark, tables_dir)
+    raw_o = raw_orders(spark, tables_dir, numbered)
+    raw_p = raw_payments(spark, tables_dir, numbered)
     sch.check_headers(raw_t.columns, [c for c in raw_o.columns if c != tab.ROW_ORDER],
                       [c for c in raw_p.columns if c != tab.ROW_ORDER])
     return Reconciliation(sch.conform_territory(raw_t), sch.conform_orders(raw_o), sch.conform_payments(raw_p), **kw)
@@ -172,12 +175,12 @@ def late_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def captured_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order channel's input: orders of gateway PG-2 with status captured."""
-    return reconciliation(spark, tables_dir).captured_orders.select("row_order", "request_no", "code", "retailer", "amount")
+    return reconciliation(spark, tables_dir, numbered=True).captured_orders.select("row_order", "request_no", "code", "retailer", "amount")
 
 
 def accepted_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payment channel's input: accepted payments of gateway PG-5."""
-    return reconciliation(spark, tables_dir).accepted_payments.select("row_order", "payment_id", "order_id", "total_amount")
+    return reconciliation(spark, tables_dir, numbered=True).accepted_payments.select("row_order", "payment_id", "order_id", "total_amount")
 
 
 def accepted_payments_from(payments_df: DataFrame) -> DataFrame:
@@ -187,7 +190,7 @@ def accepted_payments_from(payments_df: DataFrame) -> DataFrame:
 
 def attribute_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured orders with the head and ASM of every territory row sharing their code."""
-    return reconciliation(spark, tables_dir).attributed_orders.select(
+    return reconciliation(spark, tables_dir, numbered=True).attributed_orders.select(
         "row_order", "request_no", "code", "retailer", "amount", "head", "asmname", "mapped"
     )
 
@@ -197,12 +200,12 @@ MATCH_COLUMNS = ("row_order", "payment_id", "order_id", "total_amount", "request
 
 def match_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted payments with the code and retailer of every order sharing their order number."""
-    return reconciliation(spark, tables_dir).matched_payments.select(*MATCH_COLUMNS)
+    return reconciliation(spark, tables_dir, numbered=True).matched_payments.select(*MATCH_COLUMNS)
 
 
 def attribute_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched payments with the head and ASM of every territory row sharing their order's code."""
-    return reconciliation(spark, tables_dir).attributed_payments.select(*MATCH_COLUMNS, "head", "asmname", "mapped")
+    return reconciliation(spark, tables_dir, numbered=True).attributed_payments.select(*MATCH_COLUMNS, "head", "asmname", "mapped")
 
 
 # -- per-ASM figures ------------------------------------------------------------------
@@ -315,12 +318,12 @@ def unmatched_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmapped_pg2_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured orders credited nowhere, with the reason; their money is in no total."""
-    return diag.unmapped_orders(reconciliation(spark, tables_dir))
+    return diag.unmapped_orders(reconciliation(spark, tables_dir, numbered=True))
 
 
 def vanished_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of either channel that reach a head but no ASM: neither credited nor unmatched."""
-    return diag.vanished_rows(reconciliation(spark, tables_dir))
+    return diag.vanished_rows(reconciliation(spark, tables_dir, numbered=True))
 
 
 def money_leakage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,12 +333,12 @@ def money_leakage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def double_channel_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured orders that also have accepted payments, money credited in both channels."""
-    return diag.double_channel_orders(reconciliation(spark, tables_dir))
+    return diag.double_channel_orders(reconciliation(spark, tables_dir, numbered=True))
 
 
 def payment_order_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted payments multiplied by repeated order numbers or codes, and the money added."""
-    return diag.payment_fanout(reconciliation(spark, tables_dir))
+    return diag.payment_fanout(reconciliation(spark, tables_dir, numbered=True))
 
 
 def unmatched_by_order_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +348,7 @@ def unmatched_by_order_reference(spark: SparkSession, tables_dir: str) -> DataFr
 
 def payment_amount_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted payments whose amount differs from their order's amount."""
-    return diag.payment_amount_mismatch(reconciliation(spark, tables_dir))
+    return diag.payment_amount_mismatch(reconciliation(spark, tables_dir, numbered=True))
 
 
 # -- what to do about it --------------------------------------------------------------
@@ -430,12 +433,12 @@ def report_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first valid order date in file order and its label."""
-    return rep.report_date(orders(spark, tables_dir))
+    return rep.report_date(sch.conform_orders(raw_orders(spark, tables_dir, numbered=False)))
 
 
 def report_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report's title line, dated by the report date or today."""
-    return rep.report_title(orders(spark, tables_dir))
+    return rep.report_title(sch.conform_orders(raw_orders(spark, tables_dir, numbered=False)))
 
 
 # -- workbooks ------------------------------------------------------------------------

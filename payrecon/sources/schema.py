@@ -158,7 +158,12 @@ def _order_column(df: DataFrame, order_col: str | None) -> Column:
         return F.lit(None).cast("bigint")
     if order_col not in df.columns:
         raise ValueError(f"file-order column {order_col!r} not found; read the table with read_with_file_order")
-    return F.col(order_col).cast("bigint")
+    return _as_order(df, order_col, F.col(order_col))
+
+
+def _as_order(df: DataFrame, order_col: str, col: Column) -> Column:
+    # a pair of file and position stays as it is
+    return col if isinstance(df.schema[order_col].dataType, T.StructType) else col.cast("bigint")
 
 
 def conform_territory(raw: DataFrame, table: str = "asm_territory") -> DataFrame:
@@ -187,7 +192,7 @@ def conform_orders(raw: DataFrame, table: str = "pg_orders", order_col: str | No
     found = require(names, fields, table)
     df, cols = _positional(raw)
     if order_col:
-        order = F.col(cols[raw.columns.index(order_col)]).cast("bigint")
+        order = _as_order(raw, order_col, F.col(cols[raw.columns.index(order_col)]))
 
     def pos(name: str) -> int | None:
         p = found[name]
@@ -258,7 +263,7 @@ def conform_payments(raw: DataFrame, table: str = "pg_payments", order_col: str
     found = require(names, fields, table)
     df, cols = _positional(raw)
     if order_col:
-        order = F.col(cols[raw.columns.index(order_col)]).cast("bigint")
+        order = _as_order(raw, order_col, F.col(cols[raw.columns.index(order_col)]))
 
     def pos(name: str) -> int | None:
         p = found[name]

@@ -2,7 +2,8 @@
 
 The report date is the first valid order date *in file order*, and several
 checks report a row's position, so every export row gets a 0-based
-``row_order``: files in ascending path order, then rows within a file.
+``row_order``: files in ascending path order, then rows within a file.  Jobs that only need
+the first row, such as the report, compare file and position instead of numbering rows.
 
 For Parquet the position inside a file is Spark's hidden ``_metadata.row_index``
 column, read together with the data; no extra pass is made over a table stored as
@@ -70,14 +71,21 @@ def number_like_source(df: DataFrame, path: str, file_col: str, pos: Column, out
     return df.join(file_offsets(source, file_col), file_col, "left").withColumn(out, F.col("_offset") + pos).drop("_offset")
 
 
-def read_with_file_order(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet at ``path`` and add ``row_order`` in file order."""
+def read_with_file_order(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Read Parquet at ``path`` and add ``row_order``: the row's number in file order.
+
+    Jobs that only compare rows need no numbers.  With ``numbered`` false, ``row_order`` is the pair of
+    file path and position wherever a table has several files; it sorts alike and needs no join.
+    """
     raw = spark.read.parquet(path)
     n_files = len(raw.inputFiles())
     if n_files <= 1:
         # one file: the position in the file is the row's place in the table
         return raw.select("*", F.col("_metadata.row_index").cast("bigint").alias(ROW_ORDER))
-    scan = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")]
+    if not numbered:
+        return raw.select("*", F.struct(*place).alias(ROW_ORDER))
+    scan = raw.select("*", *place)
     return number_rows(scan, "_file", F.col("_pos"), n_files).drop("_file", "_pos")
 
 

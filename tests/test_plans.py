@@ -1,7 +1,9 @@
 """Physical-plan shape of the report: pushed filters, broadcast lookups, no Python, no pair explosion."""
 
-from payrecon.plans import jobs
+import pytest
+
 from payrecon.operators import approx as apx
+from payrecon.plans import diagnostics, jobs, reconciliation, storage
 from tests.conftest import data_root
 
 SOURCE = str(data_root() / "sf0.001")
@@ -44,3 +46,33 @@ def test_sketches_avoid_exact_distinct(spark):
     text = formatted(apx.approx_outlet_counts(apx.pair_sketches(rec.activity)))
     assert "Expand" not in text
     assert "hll_sketch_agg" in text.lower() or "HllSketchAgg" in text
+
+
+@pytest.mark.parametrize("query", ["multi_asm_retailers", "retailer_channel_overlap", "head_distinct_outlets",
+                                   "money_leakage_summary", "report_balance_check"])
+def test_inputs_are_read_once_per_use(spark, monkeypatch, query):
+    plans = []
+
+    def computed_once(df):
+        plans.append(formatted(df))
+        return storage.computed_once(df)
+
+    monkeypatch.setattr(diagnostics, "computed_once", computed_once)
+    monkeypatch.setattr(reconciliation.att, "fits_broadcast", lambda df: True)
+    plans.append(formatted(getattr(jobs, query)(spark, SOURCE)))
+    # once as the order channel and once as the payments' lookup; payments once
+    assert sum(p.count("pg_orders.parquet]") for p in plans) == 2
+    assert sum(p.count("pg_payments.parquet]") for p in plans) == 1
+
+
+def test_a_report_over_many_files_numbers_no_rows(spark, tmp_path):
+    for table in ("asm_territory", "pg_orders", "pg_payments"):
+        rows = spark.read.parquet(f"{SOURCE}/{table}.parquet")
+        rows.repartitionByRange(3, rows.columns[0]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    rec = jobs.reconciliation(spark, str(tmp_path))
+    assert "_offset" not in formatted(rec.report) and "_offset" not in formatted(rec.report_title())
+    want = jobs.reconciliation(spark, SOURCE).report
+    assert sorted(map(tuple, rec.report.collect())) == sorted(map(tuple, want.collect()))
+    numbered = jobs.reconciliation(spark, str(tmp_path), numbered=True)
+    assert rec.report_title("2020-01-01").collect() == numbered.report_title("2020-01-01").collect()
+    assert numbered.orders.selectExpr("count(distinct row_order) = max(row_order) + 1").first()[0]
