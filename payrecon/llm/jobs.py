@@ -68,7 +68,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score, the decision and the toxic spans of every document, learned outside the held-out fold."""
     documents = table(spark, tables_dir, "documents").withColumn("held_out", held_out(F.col("doc_id")))
     labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(documents.where(~F.col("held_out")).join(labels, "doc_id"))
+    sample, totals = toxicity.labelled_sample(documents, labels.where(~held_out(F.col("doc_id"))))
+    model = toxicity.fit(sample, totals=totals)
     scored = toxicity.score(documents.select("doc_id", "held_out", "text"), model)
     return scored.select(
         "doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic_spans"

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrecon.llm.common import bounded_sample
+from payrecon.llm.common import bounded_sample, persisted
 
 SAMPLE_PER_LABEL = 3_000
 #: Longer texts are left out of the training sample, which bounds what the driver reads.
 SAMPLE_MAX_CHARS = 20_000
 #: Texts of the sample that the chain is fitted to; the document regression uses all of it.
 CHAIN_TEXTS = 1_000
+#: Contexts in toxic texts that a word needs to count as toxic, whatever the size of the sample.
+SEED_CONTEXTS = 3
 SPAN_MARGINAL = 0.5
 TOKENS_AT_ONCE = 1 << 20
 _TOKEN = re.compile(r"\w+")
@@ -92,8 +94,7 @@ def _seed_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
         contexts[label].update(zip(words, ["", *words], [*words[1:], ""]))
     inside, outside = (Counter(w for w, _, _ in contexts[label]) for label in (1, 0))
     n_in, n_out = max(1, int(toxic.sum())), max(1, int((toxic == 0).sum()))
-    least = max(3, 0.05 * n_in)
-    return {w for w, n in inside.items() if n >= least and n / n_in > 10 * (outside[w] + 0.5) / n_out}
+    return {w for w, n in inside.items() if n >= SEED_CONTEXTS and n / n_in > 10 * (outside[w] + 0.5) / n_out}
 
 
 def _fit_chain(ids: np.ndarray, starts: np.ndarray, labels: np.ndarray, n_words: int, rounds: int = 60):
@@ -147,15 +148,30 @@ def _laid_out(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate([ids[i] for i in used]), starts, used
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_label: int = SAMPLE_PER_LABEL):
+def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL):
+    """Texts with their label for about ``per_label`` ids of each label, and how many ids have each label.
+
+    ``labels`` has ``doc_id`` and ``toxic``.  The sample is drawn from the ids, so that only its texts are
+    looked up; it is small enough to broadcast whatever the size of both tables.
+    """
+    rows = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1)).distinct()
+    drawn = persisted(bounded_sample(rows, "toxic", per_label, 2))
+    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    return persisted(texts.dropDuplicates()), dict(rows.groupBy("toxic").count().collect())
+
+
+def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_label: int = SAMPLE_PER_LABEL,
+        totals: Mapping[int, int] | None = None):
     """Learn from at most about ``per_label`` labelled texts of each label.
 
+    ``totals`` says how common each label is, if ``labelled`` is a sample that doesn't tell.
     Without labelled texts every score is one half.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).dropna()
     rows = rows.where(F.col("toxic").isin(0, 1) & (F.length("text") <= SAMPLE_MAX_CHARS))
-    totals = dict(rows.groupBy("toxic").count().collect())
-    sample = bounded_sample(rows, "toxic", per_label, 2).toPandas().drop_duplicates("text").sort_values("text", key=lambda t: t.map(hash_order))
+    totals = totals or dict(rows.groupBy("toxic").count().collect())
+    sample = bounded_sample(rows, "toxic", per_label, 2).toPandas().drop_duplicates("text")
+    sample = sample.sort_values("text", key=lambda t: t.map(hash_order))
     labels = sample["toxic"].to_numpy(int)
     texts = [list(map(str.lower, _TOKEN.findall(t))) for t in sample["text"]]
     seeds = _seed_words(texts, labels)

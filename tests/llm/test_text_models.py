@@ -63,6 +63,23 @@ def test_toxic_spans_and_scores(spark):
     assert [(s.start, s.end) for s in found[4].toxic_spans] == [(100_000, 100_007)]
 
 
+def test_a_rare_insult_is_found(spark):
+    # made-up insults in made-up text: one of them stands in 1 % of the toxic texts
+    rng = random.Random(2)
+    words = [a + b for a in "bdfgklmn" for b in ("ala", "ero", "ino", "uta")]
+    text = lambda *more: " ".join(rng.sample([*rng.choices(words, k=14), *more], 14 + len(more)))
+    labels = [0] * 1500 + [1] * 1000
+    texts = [text(*(["zwipnik"] if i % 100 == 7 else ["grobnik"]) * label) for i, label in enumerate(labels)]
+    documents = spark.createDataFrame([*enumerate(texts), (None, "grobnik")], "doc_id long, text string")
+    marks = spark.createDataFrame([*enumerate(labels), (7, None), (None, 1)], "doc_id long, toxic int")
+    sample, totals = toxicity.labelled_sample(documents, marks)
+    assert totals == {0: 1500, 1: 1001}
+    model = toxicity.fit(sample, totals=totals)
+    new = spark.createDataFrame([(i, text(*["zwipnik"] * (i < 50))) for i in range(300)], "id int, text string")
+    found = {r.id: r.score >= 0.3 for r in toxicity.score(new, model).collect()}
+    assert sum(found[i] for i in range(50)) >= 48 and sum(found[i] for i in range(50, 300)) <= 5
+
+
 def measured(text):
     """The measures worked out word by word."""
     words = WORD.findall(text or "")
