@@ -22,7 +22,9 @@ shared by all payments without an order) spreads over that many reducers
 instead of one.  The payment-to-order join
 is the one large-to-large join; payments without an order number cannot match,
 so their null key is replaced by a value no order number can take, spread by
-the row's position, to keep those rows from piling onto one reducer.
+the row's position, to keep those rows from piling onto one reducer.  Adaptive
+execution splits a very frequent order number; sessions without it find such
+numbers with a sketch first and salt them.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ from payrecon.sources.schema import known_absent
 TERRITORY_BROADCAST_MAX_ROWS = 500_000
 #: Copies of each territory row in a shuffled lookup; a hot code spreads over this many tasks.
 SALT_BUCKETS = 32
+#: An order number with more than this share of all payments is joined apart where Spark doesn't split it.
+HOT_ORDER_SHARE = 0.001
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = TERRITORY_BROADCAST_MAX_ROWS) -> bool:
@@ -154,12 +158,23 @@ def _spread_null_key(key: Column, spread: Column) -> Column:
     return F.coalesce(key, F.concat(F.lit("\u0000"), spread.cast("string")))
 
 
-def match_payments(payments: DataFrame, orders: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+def hot_order_ids(payments: DataFrame, share: float = HOT_ORDER_SHARE) -> list[str]:
+    """Order numbers that may hold more than ``share`` of the payments: all that do, and at most 1 / share.
+
+    They come from Spark's frequent-items sketch, one pass over a single column.
+    """
+    named = payments.select("order_id").where(F.col("order_id").isNotNull())
+    return list(named.stat.freqItems(["order_id"], share).first()[0] or [])
+
+
+def match_payments(payments: DataFrame, orders: DataFrame, scope: Sequence[str] = (), carry: Sequence[str] = (),
+                   hot: Sequence[str] = (), salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Payments with ``request_no``, ``code``, ``retailer`` and ``order_found`` from equal orders.
 
     Orders of any status and gateway match.  Order numbers compare as exact text.
     ``scope`` columns (for example an export batch) must match too; ``carry`` names further
-    columns of the order that the payment takes on.
+    columns of the order that the payment takes on.  Payments of ``hot`` order numbers are dealt
+    over ``salt_buckets`` tasks, and only those orders are copied to each.
     """
     lookup = orders_lookup(orders, scope, carry)
     spread = F.col("row_order") if "row_order" in payments.columns else F.xxhash64(*payments.columns)
@@ -168,7 +183,13 @@ def match_payments(payments: DataFrame, orders: DataFrame, scope: Sequence[str]
     cond = F.col("_p_key") == F.col("_o_request_no")
     for c in scope:
         cond = cond & (F.col(c) == F.col(f"_o_{c}"))
-    joined = keyed.join(lookup, cond, "left").drop(*[f"_o_{c}" for c in scope])
+    if hot:
+        buckets = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+        copies = F.when(F.col("_o_request_no").isin(*hot), buckets).otherwise(F.array(F.lit(0)))
+        lookup = lookup.withColumn("_o_salt", F.explode(copies))
+        keyed = keyed.withColumn("_salt", F.when(F.col("order_id").isin(*hot), _bucket(payments, salt_buckets)).otherwise(0))
+        cond = cond & (F.col("_salt") == F.col("_o_salt"))
+    joined = keyed.join(lookup, cond, "left").drop("_salt", "_o_salt", *[f"_o_{c}" for c in scope])
     return (
         joined.withColumn("request_no", F.col("_o_request_no"))
         .withColumn("order_found", F.coalesce(F.col("_o_hit"), F.lit(False)))

@@ -89,7 +89,9 @@ class Reconciliation:
 
     @cached_property
     def matched_payments(self) -> DataFrame:
-        return att.match_payments(self.accepted_payments, self.orders, self.scope)
+        adaptive = self.payments.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        hot = () if adaptive else att.hot_order_ids(self.accepted_payments)
+        return att.match_payments(self.accepted_payments, self.orders, self.scope, hot=hot)
 
     @cached_property
     def attributed_payments(self) -> DataFrame:
