@@ -100,6 +100,15 @@ class VantagePointTree:
         return best, found
 
 
+def _with_ties(tree: VantagePointTree, query: np.ndarray, scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``places``, or, if the two last of them tie, those of all vectors that are as near: the search keeps any of these."""
+    if len(places) == len(tree.order):
+        return places
+    last, before = np.sort(scores)[:2]
+    rounding = 1e-12 * np.sqrt(tree.square * (query @ query))
+    return places if before - last > rounding else np.flatnonzero(tree.vectors @ query >= last - rounding)
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int, relax: float = DEFAULT_RELAX, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
@@ -127,8 +136,9 @@ def nearest(
         if len(shard) and len(block):
             tree = VantagePointTree(shard["vec_id"].to_numpy(), np.stack(shard["v"]), k + 1)
             asked_for = np.stack(block["v"])
-            _, found = tree.search(asked_for, k + 1, relax)
-            for query_id, query, places in zip(block["vec_id"], asked_for, found):
+            # one for the query itself, and one more that shows whether others tie with the last place
+            for query_id, query, *hit in zip(block["vec_id"], asked_for, *tree.search(asked_for, k + 2, relax)):
+                places = _with_ties(tree, query, *hit)
                 exact = np.einsum("ij,ij->i", tree.vectors[places], np.broadcast_to(query, (len(places), width)))
                 hits = sorted((-s, i) for s, p in zip(exact.tolist(), places) for i in tree.ids[p].tolist() if i != query_id)
                 out["query_id"] += [query_id] * len(hits[:k])

@@ -108,13 +108,22 @@ def test_exact_vector_search_with_many_equal_vectors(spark):
     assert vector_search.nearest(table.limit(0), queries.limit(0), 20).count() == 0
 
 
+@pytest.mark.parametrize("relax", [1.0, vector_search.DEFAULT_RELAX])
+def test_equal_scores_of_different_vectors_go_to_the_smaller_ids(spark, relax):
+    rows = [(i, [1.0, float(i * 7919 % 400)]) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    query = spark.createDataFrame([(1000, [1.0, 0.0])], table.schema)
+    found = vector_search.nearest(table, query, 20, relax=relax).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(20))
+
+
 def test_relaxed_vector_search_keeps_its_recall(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(3000, 16))
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     found = vector_search.nearest(table, table.where("vec_id % 50 = 0"), 10, shard_rows=1500).collect()
     best = {q: set(np.argsort(-(points @ points[q]))[:11]) - {q} for q in range(0, 3000, 50)}
-    assert sum(r.vec_id in best[r.query_id] for r in found) >= 0.9 * len(found)
+    assert sum(r.vec_id in best[r.query_id] for r in found) >= 0.9 * 10 * len(best)
 
 
 def luhn(digits):
