@@ -13,6 +13,7 @@ import io
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from itertools import chain
 
 import pyarrow as pa
@@ -46,14 +47,14 @@ def find_revisits(pages: DataFrame, payload: Column, least_bytes: int = LEAST_RE
     long_enough = pages.where(F.length("payload") >= least_bytes).select("payload_digest", "page_id")
     first = (
         long_enough.groupBy("payload_digest")
-        .agg(F.min("page_id").alias("first_page"), F.count("*").alias("n"))
+        .agg(F.min("page_id").alias("__first_page"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("payload_digest", "first_page")
+        .select("payload_digest", "__first_page")
     )
     joined = pages.join(first, "payload_digest", "left")
     return joined.withColumn(
-        "refers_to", F.when(F.col("first_page") != F.col("page_id"), F.col("first_page"))
-    ).drop("first_page")
+        "refers_to", F.when(F.col("__first_page") != F.col("page_id"), F.col("__first_page"))
+    ).drop("__first_page")
 
 
 def build_dictionary(pages: DataFrame) -> bytes:
@@ -78,15 +79,24 @@ def build_dictionary(pages: DataFrame) -> bytes:
         return b""
 
 
-def record(page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object, length: int) -> bytes:
-    """One WARC record.  A revisit's block is the HTTP header alone."""
+def record(
+    run: uuid.UUID, date: str, page_id: object, url: str | None, payload: bytes, digest: str, refers_to: object, length: int
+) -> bytes:
+    """One WARC record.  A revisit's block is the HTTP header alone.
+
+    Record ids are UUIDs made from the run and the page, so a revisit can name a record of another archive.
+    The pages' own ids stand in further fields.
+    """
+    record_id = lambda page: f"<urn:uuid:{uuid.uuid5(run, str(page))}>"
     revisit = refers_to is not None
     block = _HTTP.format(length).encode() + (b"" if revisit else payload)
     uri = "".join(c for c in url or "" if c not in "\r\n")
     header = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: {record_id(page_id)}",
+        f"WARC-Date: {date}",
+        f"Page-ID: {page_id}",
         f"WARC-Target-URI: {uri}",
         f"WARC-Payload-Digest: sha256:{digest}",
         "Content-Type: application/http; msgtype=response",
@@ -95,7 +105,8 @@ def record(page_id: object, url: str | None, payload: bytes, digest: str, refers
     if revisit:
         header += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-            f"WARC-Refers-To: <urn:page:{refers_to}>",
+            f"WARC-Refers-To: {record_id(refers_to)}",
+            f"Refers-To-Page-ID: {refers_to}",
         ]
     return "\r\n".join([*header, "", ""]).encode("utf-8", "replace") + block + b"\r\n\r\n"
 
@@ -121,6 +132,8 @@ def write(pages: DataFrame, folder: str, dictionary: bytes) -> DataFrame:
         "length": F.length("payload"),
     }
 
+    run, date = uuid.uuid4(), f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
+
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
         store.create_dir(root, recursive=True)
@@ -132,7 +145,7 @@ def write(pages: DataFrame, folder: str, dictionary: bytes) -> DataFrame:
             with store.open_output_stream(f"{root}/{name}", compression=None) as out:
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
                 for row in chain([first], rows):
-                    out.write(pack(record(*row)))
+                    out.write(pack(record(run, date, *row)))
                     n += 1
                     if out.tell() >= ARCHIVE_BYTES:
                         break
@@ -178,14 +191,13 @@ def read(spark: SparkSession, paths: list[str]) -> DataFrame:
             for content in batch.column("content"):
                 for header, block in records(content.as_py()):
                     http, _, payload = block.partition(b"\r\n\r\n")
-                    kind, page = header["WARC-Type"], header["WARC-Record-ID"]
+                    kind, page = header["WARC-Type"], header["Page-ID"]
                     if kind == "revisit":
                         size = int(http.rpartition(b": ")[2])
                         digest, body = header["WARC-Payload-Digest"].removeprefix("sha256:"), None
                     else:
                         size, digest, body = len(payload), hashlib.sha256(payload).hexdigest(), payload
-                    refers = header.get("WARC-Refers-To")
-                    out.append((_page(page), kind, refers and _page(refers), size, digest, body))
+                    out.append((page, kind, header.get("Refers-To-Page-ID"), size, digest, body))
                     if len(out) >= 1000:
                         yield _batch(out, names)
                         out = []
@@ -197,10 +209,6 @@ def read(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").load(paths).select("content").mapInArrow(parse, schema)
 
 
-def _page(uri: str) -> str:
-    return uri.removeprefix("<urn:page:").removesuffix(">")
-
-
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names=names)
