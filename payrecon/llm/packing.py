@@ -44,6 +44,9 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if ids("One  TWO,\n") != [*ids("one"), *ids("two"), *ids(",")]:
+            raise ValueError(f"{path} keeps case or white space, so the ids of a text are not those of its words")
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -105,35 +108,37 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def cut(df: DataFrame, tokenizer_path: str, text: str = "text", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of each document: start, length, CRC-32 of its ids, and a random group seed."""
+    """One row per piece of each document: start, length, CRC-32 of its ids, and of all the document's ids."""
     id_type = dict(df.dtypes)["doc_id"]
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, row = _tokenizer(tokenizer_path), 0
+        tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             out = []
             for doc_id, value in zip(batch["doc_id"], batch["text"]):
-                ids, row = tokenizer.encode(value), row + 1
+                ids = tokenizer.encode(value)
+                document_crc32 = zlib.crc32(ids)
                 for start in range(0, len(ids) // 4, capacity):
                     piece = ids[4 * start : 4 * (start + capacity)]
-                    out.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, row))
-            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "row"])
+                    out.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, document_crc32))
+            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "document_crc32"])
 
-    schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, row long"
+    schema = f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, document_crc32 long"
     return df.select("doc_id", F.col(text).cast("string").alias("text")).mapInPandas(pieces, schema)
 
 
 def pack(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place pieces into sequences; the documents are dealt at random into ``groups`` packed apart."""
     schema = PIECE_COLUMNS.format(id=dict(pieces.dtypes)["doc_id"])
-    seed = F.xxhash64("doc_id", "row", "doc_tokens")
+    # values of the document alone, so that a task that runs again deals its pieces to the same groups
+    seed = F.xxhash64("doc_id", "document_crc32", "doc_tokens")
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
-        order = ["length", "ids_crc32", "doc_id", "start", "row"]
+        order = ["length", "ids_crc32", "doc_id", "start", "document_crc32"]
         group = group.sort_values(order, ascending=False, ignore_index=True)
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), capacity)
         group["sequence_id"], group["offset"] = group["group"].astype("int64") * (1 << 32) + bins, offsets
-        return group.drop(columns=["group", "row"])
+        return group.drop(columns=["group", "document_crc32"])
 
     return pieces.withColumn("group", F.pmod(seed, F.lit(groups))).groupBy("group").applyInPandas(place, schema)
 

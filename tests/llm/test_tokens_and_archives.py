@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import uuid
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -58,6 +60,20 @@ def test_pieces_hold_every_id_once_and_sequences_have_no_gaps(spark):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 2048
 
 
+def test_packing_refuses_a_tokenizer_that_keeps_case():
+    with pytest.raises(ValueError, match="keeps case"):
+        packing.WordTokenizer(f"{FOLDER}/byte_bpe_50k.json")
+
+
+def test_records_hold_the_fields_that_the_format_requires():
+    run = uuid.uuid4()
+    text = warc.record(run, "2026-10-01T00:00:00Z", 7, "http://a.org", b"x", "00", 3, 1).decode()
+    fields = dict(line.split(": ", 1) for line in text.split("\r\n\r\n")[0].split("\r\n")[1:])
+    assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(fields)
+    first = warc.record(run, "2026-10-01T00:00:00Z", 3, None, b"x", "00", None, 1).decode()
+    assert f"WARC-Record-ID: {fields['WARC-Refers-To']}" in first
+
+
 def test_first_fit_decreasing_equals_a_linear_search():
     rng = np.random.default_rng(3)
     for _ in range(50):
