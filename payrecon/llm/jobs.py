@@ -45,7 +45,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
     base = [t.rule for t in quality_rules.BASE_RULES]
     m = F.col("measures")
     return judged.select(

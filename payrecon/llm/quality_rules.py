@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from payrecon.llm.common import SPACE_CLASS, WORD_CLASS, bound
 #: Words of a window whose repetition within a text counts.
 WINDOW_WORDS = 5
 
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "and", "of", "to", "in", "is", "that", "for", "with", "was", "this", "be", "on", "are", "it", "as",
-    "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "auf", "nicht", "ein", "eine",
-    "le", "la", "les", "des", "et", "un", "une", "est", "que", "pour", "dans", "qui", "par", "pas",
-    "el", "los", "las", "de", "en", "y", "del", "por", "con", "para", "su", "no",
-)
+#: Frequent function words by language.
+STOP_WORDS = {
+    "en": ("the", "and", "of", "to", "in", "is", "that", "for", "with", "was", "this", "be", "on", "are", "it", "as"),
+    "de": ("der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "auf", "nicht", "ein", "eine"),
+    "fr": ("le", "la", "les", "des", "et", "un", "une", "est", "que", "pour", "dans", "qui", "par", "pas"),
+    "es": ("el", "los", "las", "de", "en", "y", "del", "por", "con", "para", "su", "no"),
+}
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,12 @@ def _repeats(words: Column) -> Column:
     )
 
 
-def measures(text: str = "text") -> Column:
-    """All measures of a text as one struct, which a query computes once wherever it uses them."""
+def measures(text: str = "text", lang: Column | None = None) -> Column:
+    """All measures of a text as one struct, which a query computes once wherever it uses them.
+
+    The share of stop words is null, and so breaks no rule, unless ``lang`` is a language whose stop words are known.
+    """
+    listed = F.lit(False) if lang is None else F.coalesce(F.lower(lang.cast("string")).isin(*STOP_WORDS), F.lit(False))
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
     words = F.filter(F.split(value, f"{SPACE_CLASS}+"), lambda w: w != "")
     lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(WORD_CLASS))
@@ -101,7 +106,7 @@ def measures(text: str = "text") -> Column:
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             _repeats(w).alias("n_repeat_words"),
-            F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(w, lambda x: F.lower(x).isin(*chain(*STOP_WORDS.values())))).cast("long").alias("n_stop_words"),
         ),
     )
     by_line = bound(
@@ -123,11 +128,11 @@ def measures(text: str = "text") -> Column:
             share(c["n_repeat_words"], c["n_words"]).alias("repeat_share"),
             share(c["word_chars"], c["n_words"]).alias("mean_word_chars"),
             share(m["n_symbols"], c["n_words"]).alias("symbols_per_word"),
-            share(c["n_stop_words"], c["n_words"]).alias("stop_word_share"),
+            F.when(m["listed"], share(c["n_stop_words"], c["n_words"])).alias("stop_word_share"),
             share(line["n_dup_lines"], line["n_lines"]).alias("duplicate_line_share"),
         )
 
-    return bound(F.struct(counts.alias("c"), by_line.alias("l"), symbols.alias("n_symbols")), described)
+    return bound(F.struct(counts.alias("c"), by_line.alias("l"), symbols.alias("n_symbols"), listed.alias("listed")), described)
 
 
 def broken_rules(measured: Column, thresholds: Sequence[Threshold]) -> Column:
@@ -148,12 +153,13 @@ def broken_rules(measured: Column, thresholds: Sequence[Threshold]) -> Column:
 def judge(df: DataFrame, thresholds: Sequence[Threshold] = BASE_RULES + PROSE_RULES, text: str = "text") -> DataFrame:
     """``df`` with ``measures`` and ``broken``; a document is kept if ``broken`` is empty.
 
-    Columns of those names are replaced.
+    Columns of those names are replaced.  The column ``lang``, if there is one, says whose stop words a text needs.
     """
     # one expression for both: a filter on ``broken`` moves below the projection and takes along
     # a copy of the measures for each time that it names them
     both = bound(
-        measures(text), lambda m: F.struct(m.alias("measures"), broken_rules(m, thresholds).alias("broken"))
+        measures(text, F.col("lang") if "lang" in df.columns else None),
+        lambda m: F.struct(m.alias("measures"), broken_rules(m, thresholds).alias("broken"))
     )
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in ("measures", "broken")]
     return df.select(*kept, both.alias("__judged")).select(*kept, "__judged.measures", "__judged.broken")
