@@ -107,10 +107,14 @@ def _spans(text: Column, pattern: Column, passes: Callable[[Column], Column]) ->
 
 
 def find(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with one array column per kind, named ``<kind>_spans``: start, end, value."""
+    """``df`` with one array column per kind, named ``<kind>_spans``: start, end, value.
+
+    Columns of those names are replaced.
+    """
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in {f"{k.name}_spans" for k in KINDS}]
     value = F.col(text).cast("string")
     none = F.array().cast(_SPANS)
-    return df.select("*", *[
+    return df.select(*kept, *[
         F.when(value.rlike(k.needs), _spans(value, F.lit(k.pattern), k.passes)).otherwise(none).alias(f"{k.name}_spans")
         for k in KINDS
     ])
@@ -145,7 +149,7 @@ def revealing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``found`` is what ``find`` returns for the whole corpus.  Each of n equal texts weighs 1 / n,
     so that sums of weights count different texts and are combined before they are shuffled.
     """
-    found = found.withColumn("digest", F.xxhash64("text"))
+    found = found.select("doc_id", "text", *[f"{k.name}_spans" for k in KINDS], F.xxhash64("text").alias("digest"))
     copies = persisted(found.groupBy("digest").agg(F.count("*").alias("copies")))
     texts = copies.count()
     repeated = _repeated_values(found, texts)
@@ -178,21 +182,24 @@ def revealing_terms(found: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def find_all(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with the spans of every kind and ``term_spans``, the revealing terms of its text."""
+    """``df`` with the spans of every kind and ``term_spans``, the revealing terms of its text.
+
+    Columns of those names are replaced; ``__terms`` lists the terms themselves.
+    """
     found = find(df, text)
     _, users = revealing_terms(found.withColumn("text", F.col(text).cast("string")))
-    terms = persisted(users.groupBy("doc_id").agg(F.collect_set("term").alias("terms")))
-    terms = small(terms, BROADCAST_ROWS).withColumnRenamed("doc_id", "term_doc_id")
-    joined = found.join(terms, found["doc_id"].eqNullSafe(F.col("term_doc_id")), "left")
+    terms = persisted(users.groupBy("doc_id").agg(F.collect_set("term").alias("__terms")))
+    terms = small(terms, BROADCAST_ROWS).withColumnRenamed("doc_id", "__doc_id")
+    joined = found.join(terms, found["doc_id"].eqNullSafe(F.col("__doc_id")), "left")
     spans = _spans(F.col(text).cast("string"), _terms_pattern(), lambda v: F.lit(True))
     return joined.withColumn(
-        "term_spans", F.when(F.col("terms").isNotNull(), spans).otherwise(F.array().cast(_SPANS))
-    ).drop("term_doc_id")
+        "term_spans", F.when(F.col("__terms").isNotNull(), spans).otherwise(F.array().cast(_SPANS))
+    ).drop("__doc_id")
 
 
 def _terms_pattern() -> Column:
-    """Any of the column ``terms`` as a whole word; terms hold letters alone."""
-    return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    """Any of the column ``__terms`` as a whole word; terms hold letters alone."""
+    return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("__terms", "|"), F.lit(r")(?!\p{L})"))
 
 
 def described(columns: list[str]) -> Column:
@@ -218,11 +225,14 @@ def _generalised(text: Column, kind: Kind) -> Column:
 
 def sanitise(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with personal data in its text generalised to its kind, and revealing terms removed."""
-    found = find_all(df, text)
+    others = [c for c in df.columns if c not in ("doc_id", text)]
+    # other columns wait in one struct, where their names can't clash with those of spans
+    kept = F.struct(F.lit(True), *[F.col(f"`{c}`") for c in others]).alias("__others")
+    found = find_all(df.select("doc_id", text, kept), text)
     value = F.col(text)
     # a phone number may hold the digits of a card or an address, so it goes first
     for kind in sorted(KINDS, key=lambda k: ["email", "phone", "card", "ip"].index(k.name)):
         clean = _generalised(value, kind)
         found = found.withColumn(text, F.when(F.size(f"{kind.name}_spans") > 0, clean).otherwise(value))
     found = found.withColumn(text, F.when(F.size("term_spans") > 0, F.regexp_replace(value, _terms_pattern(), "")).otherwise(value))
-    return found.select(*[F.col(f"`{c}`") for c in df.columns])
+    return found.select(*[F.col("__others")[c].alias(c) if c in others else F.col(f"`{c}`") for c in df.columns])
