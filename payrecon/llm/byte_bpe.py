@@ -1,14 +1,15 @@
 """Byte-level BPE encoding and decoding of a table, with one merge run per distinct word.
 
-``encode`` cuts every text into pre-tokens, shuffles the distinct ones of the whole table so
-that each is encoded once, and joins their ids back to the texts.  To keep the shuffles small,
-texts travel in blocks: a block lists its distinct pre-tokens, and its texts hold only places
-in that list.  ``decode`` looks ids up in the table of token bytes.
+``encode`` cuts every text into words, shuffles the distinct ones of the whole table so that
+each is encoded once, and joins their ids back to the texts.  To keep the shuffles small, texts
+travel in blocks: a block lists its distinct words, packed in buckets, and its texts hold only
+places in that list.  ``decode`` looks ids up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -16,6 +17,8 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -27,6 +30,12 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block ends with the text that takes it past this many characters.
 BLOCK_CHARS = 12_000_000
+#: Equal words of all blocks meet in one of these.
+BUCKETS = 512
+#: Words whose ids a task remembers; it starts anew when there are more.
+REMEMBERED_WORDS = 1_000_000
+#: Where a cut before a space could part white space that the split pattern keeps together.
+_UNCUT = regex.compile(r"\0|\s (?:\s|$)")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,21 +46,43 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 @lru_cache(maxsize=2)
 def _encoding(path: str) -> tiktoken.Encoding:
-    """An encoder that takes what it gets as one pre-token."""
-    return tiktoken.Encoding("pre-tokens", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(path), special_tokens={})
+    return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> pa.Array:
+    """The bytes of each token, at the place of its id."""
+    tokens = {rank: token for token, rank in read_ranks(path).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+
+def cut_words(text: str) -> list[str]:
+    """Parts of a text that the split pattern never joins: from one space to the next, as a rule."""
+    if _UNCUT.search(text):
+        return regex.findall(PATTERN, text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers, the bytes of equal weight together, compressed."""
+    return zstandard.compress(numbers.astype("<u4").view("u1").reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), "u1").reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def _blocks(
     rows: Iterator[tuple[object, str | None]], pack: Callable[[np.ndarray], bytes | None]
 ) -> Iterator[tuple[int, dict[str, int], list]]:
-    """(block, places of its distinct pre-tokens, its documents as packed places) for consecutive texts."""
-    split = regex.compile(PATTERN).findall
+    """(block, places of its distinct words, its documents as packed places) for consecutive texts."""
     block = TaskContext.get().partitionId() << 32
-    # a pre-token gets the next place at its first use, which is the same each time the table is read
+    # a word gets the next place at its first use, which is the same each time the table is read
     places: dict[str, int] = defaultdict(count().__next__)
     documents, size = [], 0
     for doc_id, text in rows:
-        found = split(text or "")
+        found = cut_words(text or "")
         documents.append((doc_id, pack(np.fromiter(map(places.__getitem__, found), "<u4", len(found)))))
         size += len(text or "")
         if size >= BLOCK_CHARS:
@@ -61,6 +92,16 @@ def _blocks(
         yield block, places, documents
 
 
+def _buckets(places: dict[str, int]) -> Iterator[tuple[int, bytes, bytes]]:
+    """(bucket, places, words) of a block's words; no UTF-8 text holds the byte between two words."""
+    words = [word.encode() for word in places]
+    bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % BUCKETS
+    order = np.argsort(bucket, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        listed = b"\xff".join(map(words.__getitem__, part.tolist()))
+        yield int(bucket[part[0]]), _pack(np.diff(part, prepend=0)), zstandard.compress(listed, 3)
+
+
 def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """One row per document: its other columns' ``doc_id`` and ``ids``, the token ids in order.
 
@@ -73,58 +114,69 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 
     def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, places, _ in _blocks(pairs(batches), lambda _: None):
-            words = list(places)
-            for start in range(0, len(words), 50_000):
-                part = words[start : start + 50_000]
-                yield pd.DataFrame({"block": block, "place": np.arange(start, start + len(part)), "word": part})
+            found = pd.DataFrame(_buckets(places), columns=["bucket", "places", "words"])
+            yield found.assign(block=block)
 
     def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor(level=1).compress
-        for block, _, documents in _blocks(pairs(batches), pack):
+        for block, _, documents in _blocks(pairs(batches), _pack):
             for start in range(0, len(documents), 1000):
                 part = documents[start : start + 1000]
                 yield pd.DataFrame({"block": block, "doc_id": [d for d, _ in part], "places": [p for _, p in part]})
 
     def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merge, last, ids = _encoding(ranks_path).encode_ordinary, None, b""
+        merge, known = _encoding(ranks_path).encode_ordinary, {}
         for batch in batches:
-            encoded = []
-            for word in batch["word"]:
-                if word != last:
-                    last, ids = word, np.array(merge(word), "<u2").tobytes()
-                encoded.append(ids)
-            yield pd.DataFrame({"block": batch["block"], "place": batch["place"], "word_ids": encoded})
-
-    def reassemble(words: pd.DataFrame, documents: pd.DataFrame) -> pd.DataFrame:
-        by_place = [b""] * len(words)
-        for place, ids in zip(words["place"], words["word_ids"]):
-            by_place[place] = ids
-        unpack, get = zstandard.ZstdDecompressor().decompress, by_place.__getitem__
-        ids = [
-            np.frombuffer(b"".join(map(get, np.frombuffer(unpack(p), "<u4").tolist())), "<u2").astype(np.int32)
-            for p in documents["places"]
-        ]
-        return pd.DataFrame({"doc_id": documents["doc_id"], "ids": ids})
-
-    # equal words meet in one task, one after the other; each comes once per block, however frequent
-    listed = rows.mapInPandas(list_words, "block long, place int, word string")
-    met = listed.repartition("word").sortWithinPartitions("word")
-    known = met.mapInPandas(encode_words, "block long, place int, word_ids binary")
+            lengths, ids = [], []
+            for words in batch["words"]:
+                words = zstandard.decompress(words).split(b"\xff")
+                if len(known) > REMEMBERED_WORDS:
+                    known = {}
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(merge(word.decode()), "<u4").tobytes()
+                found = [*map(known.__getitem__, words)]
+                lengths.append(_pack(np.fromiter(map(len, found), np.int64, len(found)) // 4))
+                ids.append(_pack(np.frombuffer(b"".join(found), "<u4")))
+            yield pd.DataFrame({"block": batch["block"], "places": batch["places"], "lengths": lengths, "ids": ids})
+
+    def reassemble(words: pa.Table, documents: pa.Table) -> pa.Table:
+        at, length, ids = (
+            np.concatenate([f(_unpack(p)) for p in words[c].to_pylist()]).astype(np.int64)
+            for c, f in (("places", np.cumsum), ("lengths", np.asarray), ("ids", np.asarray))
+        )
+        starts, lengths = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        starts[at], lengths[at] = np.cumsum(length) - length, length
+        found = []
+        for packed in documents["places"].to_pylist():
+            places = _unpack(packed)
+            sizes = lengths[places]
+            shift = starts[places] - (np.cumsum(sizes) - sizes)
+            found.append(ids[np.repeat(shift, sizes) + np.arange(sizes.sum())].astype(np.int32))
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+        return pa.table({"doc_id": documents["doc_id"], "ids": lists})
+
+    # equal words meet in one task, one bucket after the other; each comes once per block, however frequent
+    listed = rows.mapInPandas(list_words, "bucket int, places binary, words binary, block long")
+    met = listed.repartition("bucket").sortWithinPartitions("bucket")
+    known = met.mapInPandas(encode_words, "block long, places binary, lengths binary, ids binary")
     placed = rows.mapInPandas(place_words, f"block long, doc_id {id_type}, places binary")
     return (
         known.groupBy("block")
         .cogroup(placed.groupBy("block"))
-        .applyInPandas(reassemble, f"doc_id {id_type}, ids array<int>")
+        .applyInArrow(reassemble, f"doc_id {id_type}, ids array<int>")
     )
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """``df`` with ``decoded``, the bytes of its token ids; null ids give null."""
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = {rank: token for token, rank in read_ranks(ranks_path).items()}
-        for batch in batches:
-            yield pd.Series([None if x is None else b"".join(map(table.__getitem__, x.tolist())) for x in batch])
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+        tokens = _token_bytes(ranks_path).take(lists.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
+        return pc.if_else(lists.is_null(), pa.scalar(None, pa.binary()), joined)
 
     return df.withColumn("decoded", decoded(ids))

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -40,6 +41,32 @@ def test_byte_bpe_equals_tiktoken_and_decodes_exactly(spark):
     assert byte_bpe.encode(table.limit(0), path).count() == 0
 
 
+def test_cuts_between_words_change_no_ids():
+    own = byte_bpe._encoding(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    rng = random.Random(5)
+    spaces = ["a", " ", "  ", "\n", "\r\n", "\t", "\x00", "\x85", "\xa0", "'s", " 1", "?!"]
+    for text in [*("".join(rng.choices(spaces, k=rng.randint(0, 8))) for _ in range(5000)), *filter(None, odd_texts())]:
+        assert [i for word in byte_bpe.cut_words(text) for i in own.encode_ordinary(word)] == own.encode_ordinary(text)
+
+
+def test_the_words_of_a_block_travel_in_few_rows():
+    words = [f"word{i}" for i in range(20_000)]
+    rows = list(byte_bpe._buckets({word: place for place, word in enumerate(words)}))
+    assert len(rows) <= byte_bpe.BUCKETS
+    found = {}
+    for _, places, packed in rows:
+        listed = zstandard.decompress(packed).decode("latin-1").split("\xff")
+        found |= zip(np.cumsum(byte_bpe._unpack(places)).tolist(), listed, strict=True)
+    assert [found[place] for place in range(len(words))] == words
+
+
+def test_decoding_keeps_nulls_and_empty_lists(spark):
+    path = f"{FOLDER}/byte_bpe_50k.tiktoken"
+    df = spark.createDataFrame([(1, None), (2, []), (3, [64, 65]), (4, None), (5, [66])], "doc_id long, ids array<int>")
+    found = {r.doc_id: r.decoded for r in byte_bpe.decode(df.coalesce(1), path).collect()}
+    assert found == {1: None, 2: b"", 3: b"ab", 4: None, 5: b"c"}
+
+
 def test_pieces_hold_every_id_once_and_sequences_have_no_gaps(spark):
     path = f"{FOLDER}/word_bpe_49k.json"
     tokenizer = Tokenizer.from_file(path)
