@@ -1,10 +1,9 @@
 """How the tokens of two tokenizers correspond, text by text.
 
 Both tokenizers cut the same bytes.  Where their cuts coincide a group ends, and two tokens are
-linked if they share bytes.  The spans that the tokenizers report give the cuts between
-characters; tokens that hold only part of a character, byte-fallback tokens among them, are
-placed by their own bytes.  ``link_counts`` also tells, for every text, how common its links are in the whole
-table: texts are stored in blocks that list their distinct links once, so that only these lists
+linked if they share bytes.  Tokens are placed by their own bytes; where a SentencePiece token
+holds part of a character, the spans that the model reports give the cuts between characters.
+``link_counts`` also tells, for every text, how common its links are in the whole table: texts are stored in blocks that list their distinct links once, so that only these lists
 are counted and joined back.
 
 A text that is null or empty, or that a tokenizer doesn't give back byte by byte (one that
@@ -17,7 +16,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,10 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from payrecon.llm.byte_bpe import PATTERN
 from payrecon.llm.common import stored
+from payrecon.llm.merges import byte_level_letters, ranked
 
 #: Texts are tokenised together up to this many characters, and share a block up to this many.
 BATCH_CHARS, BLOCK_CHARS = 1_000_000, 24_000_000
+#: Settings of a byte-level tokenizer that cuts texts by the usual pattern.
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -50,13 +52,6 @@ class Alignment(NamedTuple):
         return self.a_ids[np.searchsorted(self.a_ends, self.cuts)], self.b_ids[np.searchsorted(self.b_ends, self.cuts)]
 
 
-def byte_level_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: itself if it prints, else one from U+0100 on."""
-    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printed]
-    return {chr(b): b for b in printed} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 def _holds_part(token: bytes) -> bool:
     """Whether a token starts or ends within a character."""
     try:
@@ -73,23 +68,23 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a, self.b = Tokenizer.from_file(a_path), sentencepiece.SentencePieceProcessor(model_file=b_path)
         self.a.encode_special_tokens = True
+        self.a_ranked = ranked(self.a, None, BYTE_LEVEL, PATTERN)
         letters, vocabulary = byte_level_letters(), self.a.get_vocab(with_added_tokens=False)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(letters.__getitem__, token))
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(len(self.b))]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if fallback else p.replace("▁", " ").encode() for p, fallback in pieces]
-        self.a_partial, self.b_partial = (np.array([*map(_holds_part, t)]) for t in (self.a_bytes, self.b_bytes))
+        self.b_partial = np.array([*map(_holds_part, self.b_bytes)])
         self.a_lengths, self.b_lengths = (np.array([*map(len, t)]) for t in (self.a_bytes, self.b_bytes))
         # ids as text, followed by each of the marks that may come next
         self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in ",|;"]
 
     def align(self, texts: list[str]) -> Iterator[Alignment | None]:
         """The alignment of each text, None for one without tokens."""
-        found = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b_ids in zip(texts, found, self.b.encode(texts, return_type="numpy", num_threads=1)):
+        for text, a, b_ids in zip(texts, self._a_ids(texts), self.b.encode(texts, return_type="numpy", num_threads=1)):
             whole = (" " + text).encode()
-            a_ids = np.fromiter(a.ids, np.int64, len(a))
+            a_ids = np.fromiter(a, np.int64, len(a))
             if not text or not self._gives_back(a_ids, whole):
                 yield None
             elif b"".join(map(self.b_bytes.__getitem__, b_ids.tolist())) != whole:
@@ -97,9 +92,6 @@ class Aligner:
             else:
                 a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
                 # a token of whole characters is as long as its span, so spans are only asked for where one isn't
-                if self.a_partial[a_ids].any():
-                    spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
-                    a_ends = self._byte_level_ends(text, spans, a_ends)
                 if self.b_partial[b_ids].any():
                     b_ends = self._piece_ends(text, self.b_partial[b_ids], b_ends)
                 ends = np.zeros(len(whole) + 1, np.int8)
@@ -107,18 +99,17 @@ class Aligner:
                 ends[b_ends] += 1
                 yield Alignment(a_ids, a_ends, b_ids, b_ends, np.flatnonzero(ends == 2), np.flatnonzero(ends))
 
+    def _a_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        if self.a_ranked:
+            return (self.a_ranked.encode_ordinary(" " + t) for t in texts)
+        return (found.ids for found in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False))
+
     def _gives_back(self, a_ids: np.ndarray, whole: bytes) -> bool:
         # without a normaliser a byte-level tokenizer changes no byte, but it may leave out unknown ones
         if self.a.normalizer is None:
             return self.a_lengths[a_ids].sum() == len(whole)
         return b"".join(map(self.a_bytes.__getitem__, a_ids.tolist())) == whole
 
-    def _byte_level_ends(self, text: str, spans: np.ndarray, own: np.ndarray) -> np.ndarray:
-        points = np.frombuffer((" " + text).encode("utf-32-le"), "<u4")
-        widths = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
-        within = np.append(spans[1:, 0] < spans[:-1, 1], False)
-        return np.where(within, own, np.cumsum(widths)[spans[:, 1] - 1])
-
     def _piece_ends(self, text: str, partial: np.ndarray, own: np.ndarray) -> np.ndarray:
         spans = np.array([piece.end for piece in self.b.encode(text, return_type="proto").pieces])
         return np.where(partial, own, spans + 1)
