@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from payrecon.llm.merges import ranked
+
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 END_BYTES = END_ID.to_bytes(4, "little")
@@ -26,8 +30,35 @@ DOCUMENTS_PER_GROUP = 4096
 #: Words whose ids a task remembers; it starts anew when there are more.
 REMEMBERED_WORDS = 1_000_000
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Letters that lower-case to one letter each, without combining marks.
-_LATIN_1 = re.compile("[\x21-\xff]+")
+_BEYOND_LATIN_1 = re.compile("[^\x00-\xff]")
+#: Settings of a tokenizer that lower-cases, drops white space and cuts words from marks and digits.
+LOWER_CASE = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+    ],
+}
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLITS = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+
+
+def _latin_1(kind: str) -> str:
+    return "".join(c for c in map(chr, range(256)) if unicodedata.category(c)[0] == kind)
+
+
+_LETTERS, _DIGITS, _SPACES = _latin_1("L"), _latin_1("N"), r"\t-\r\x85\xa0"
+_MARKS = rf"[^{_LETTERS}{_DIGITS}{_SPACES}\x20]"
+#: What that pattern finds in lower-case Latin-1 texts besides words, and white space other than the space.  The search is
+#: fast because one set holds all first characters.
+_APART = re.compile(
+    rf"[^{_LETTERS}\x20](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<={_MARKS}){_MARKS}*|(?<=[{_SPACES}])[{_SPACES}]*|)"
+)
 PIECE_COLUMNS = (
     "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -36,9 +67,9 @@ PIECE_COLUMNS = (
 class WordTokenizer:
     """Ids, as little-endian 32-bit numbers, from a tokenizer that drops white space.
 
-    Such a tokenizer joins nothing across white space, nor letters with the punctuation after
-    them, and it lower-cases.  So the ids of a text are those of its words in order, and words
-    that differ in case or closing punctuation share the work.
+    Such a tokenizer joins nothing across white space, and it lower-cases.  So the ids of a text
+    are those of its words in order.  Latin-1 words are encoded by ranks, others by the tokenizer
+    itself, which is slower.
     """
 
     def __init__(self, path: str):
@@ -47,34 +78,35 @@ class WordTokenizer:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if ids("One  TWO,\n") != [*ids("one"), *ids("two"), *ids(",")]:
             raise ValueError(f"{path} keeps case or white space, so the ids of a text are not those of its words")
+        self.ranked = ranked(self.tokenizer, LOWER_CASE, WORD_SPLITS, r"\S+ ")
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text and the end mark."""
         text = text or ""
+        if self._has_ranks(text):
+            return self._by_ranks(text) + END_BYTES
         # str.split() also cuts at the separators U+001C to U+001F, which are no white space
         words = text.split(" ") if _SEPARATORS.search(text) else text.split()
+        runs = groupby(words, self._has_ranks)
+        return b"".join([*(self._by_ranks(" ".join(run)) if plain else self._by_word([*run]) for plain, run in runs), END_BYTES])
+
+    def _has_ranks(self, text: str) -> bool:
+        return self.ranked is not None and (text.isascii() or not _BEYOND_LATIN_1.search(text))
+
+    def _by_ranks(self, text: str) -> bytes:
+        # every word, mark and digit gets a space behind it, which stands for its end
+        apart = _APART.sub(r" \g<0> ", text.lower()) + " "
+        return np.array(self.ranked.encode_ordinary(apart), "<u4").tobytes()
+
+    def _by_word(self, words: list[str]) -> bytes:
         if new := {w for w in words if w not in self.words}:
             if len(self.words) + len(new) > REMEMBERED_WORDS:
-                self.words, self.parts, new = {}, {}, set(words)
-            self._learn(new)
-        return b"".join([*map(self.words.__getitem__, words), END_BYTES])
-
-    def _learn(self, words: set[str]) -> None:
-        split = {w: _parts(w) for w in words}
-        new = sorted({p for parts in split.values() for p in parts if p not in self.parts})
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(encoded.ids, "<u4").tobytes()
-        for word, parts in split.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
-
-
-def _parts(word: str) -> tuple[str, ...]:
-    """A word in lower case, apart from its closing punctuation, where both change no id."""
-    stem = word.rstrip(".,;:!?*#$%&|")
-    parts = (stem, word[len(stem) :]) if stem != word and _LATIN_1.fullmatch(stem[-1:]) and stem[-1].isalnum() else (word,)
-    return tuple(p.lower() if p.isascii() or _LATIN_1.fullmatch(p) else p for p in parts)
+                self.words, new = {}, set(words)
+            new = sorted(new)
+            for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.words[word] = np.array(encoded.ids, "<u4").tobytes()
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

@@ -87,6 +87,16 @@ def test_pieces_hold_every_id_once_and_sequences_have_no_gaps(spark):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 2048
 
 
+def test_words_by_ranks_have_the_tokenizers_ids():
+    path = f"{FOLDER}/word_bpe_49k.json"
+    words, rng = packing.WordTokenizer(path), random.Random(6)
+    assert words.ranked is not None
+    letters = [*map(chr, range(256)), *["a", "'", "s", " ", "LL", "word"] * 20]
+    for text in ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(5000)] + [*filter(None, odd_texts())]:
+        ids = [*words.tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == ids
+
+
 def test_packing_refuses_a_tokenizer_that_keeps_case():
     with pytest.raises(ValueError, match="keeps case"):
         packing.WordTokenizer(f"{FOLDER}/byte_bpe_50k.json")
