@@ -11,12 +11,12 @@ from __future__ import annotations
 import base64
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -32,8 +32,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_CHARS = 12_000_000
 #: Equal words of all blocks meet in one of these.
 BUCKETS = 512
-#: Words whose ids a task remembers; it starts anew when there are more.
+#: Words of a bucket whose ids a task remembers; it starts anew when there are more.
 REMEMBERED_WORDS = 1_000_000
+#: So many rows are worked on at a time, so that a task holds few texts beside the batches that it gets.
+PART_ROWS = 500
 #: Where a cut before a space could part white space that the split pattern keeps together.
 _UNCUT = regex.compile(r"\0|\s (?:\s|$)")
 
@@ -73,23 +75,28 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + PART_ROWS] for batch in batches for at in range(0, batch.num_rows, PART_ROWS))
+
+
 def _blocks(
-    rows: Iterator[tuple[object, str | None]], pack: Callable[[np.ndarray], bytes | None]
-) -> Iterator[tuple[int, dict[str, int], list]]:
-    """(block, places of its distinct words, its documents as packed places) for consecutive texts."""
-    block = TaskContext.get().partitionId() << 32
+    batches: Iterator[pa.RecordBatch], pack: Callable[[np.ndarray], bytes | None]
+) -> Iterator[tuple[int, dict[str, int], pa.Array, list[bytes | None]]]:
+    """(block, places of its distinct words so far, ids of some documents, their packed places) in the table's order."""
+    block, size = TaskContext.get().partitionId() << 32, 0
     # a word gets the next place at its first use, which is the same each time the table is read
     places: dict[str, int] = defaultdict(count().__next__)
-    documents, size = [], 0
-    for doc_id, text in rows:
-        found = cut_words(text or "")
-        documents.append((doc_id, pack(np.fromiter(map(places.__getitem__, found), "<u4", len(found)))))
-        size += len(text or "")
-        if size >= BLOCK_CHARS:
-            yield block, places, documents
-            block, places, documents, size = block + 1, defaultdict(count().__next__), [], 0
-    if documents:
-        yield block, places, documents
+    for part in _parts(batches):
+        packed, start = [], 0
+        for end, text in enumerate(part["text"].to_pylist(), 1):
+            found = cut_words(text or "")
+            packed.append(pack(np.fromiter(map(places.__getitem__, found), "<u4", len(found))))
+            size += len(text or "")
+            if size >= BLOCK_CHARS:
+                yield block, places, part["doc_id"][start:end], packed
+                block, places, packed, start, size = block + 1, defaultdict(count().__next__), [], end, 0
+        if packed:
+            yield block, places, part["doc_id"][start:], packed
 
 
 def _buckets(places: dict[str, int]) -> Iterator[tuple[int, bytes, bytes]]:
@@ -102,6 +109,24 @@ def _buckets(places: dict[str, int]) -> Iterator[tuple[int, bytes, bytes]]:
         yield int(bucket[part[0]]), _pack(np.diff(part, prepend=0)), zstandard.compress(listed, 3)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], merge: Callable[[str], list[int]]) -> Iterator[pa.RecordBatch]:
+    """The packed ids of listed words and how many each has; only the words of one bucket are remembered at a time."""
+    last, known = None, {}
+    for part in _parts(batches):
+        lengths, ids = [], []
+        for bucket, packed in zip(part["bucket"].to_pylist(), part["words"].to_pylist()):
+            words = zstandard.decompress(packed).split(b"\xff")
+            if bucket != last or len(known) > REMEMBERED_WORDS:
+                last, known = bucket, {}
+            for word in words:
+                if word not in known:
+                    known[word] = np.array(merge(word.decode()), "<u4").tobytes()
+            found = [*map(known.__getitem__, words)]
+            lengths.append(_pack(np.fromiter(map(len, found), np.int64, len(found)) // 4))
+            ids.append(_pack(np.frombuffer(b"".join(found), "<u4")))
+        yield pa.record_batch({"block": part["block"], "places": part["places"], "lengths": lengths, "ids": ids})
+
+
 def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """One row per document: its other columns' ``doc_id`` and ``ids``, the token ids in order.
 
@@ -110,57 +135,48 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """
     rows = df.select("doc_id", F.col(text).cast("string").alias("text"))
     id_type = dict(rows.dtypes)["doc_id"]
-    pairs = lambda batches: ((d, t) for b in batches for d, t in zip(b["doc_id"], b["text"]))
-
-    def list_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, places, _ in _blocks(pairs(batches), lambda _: None):
-            found = pd.DataFrame(_buckets(places), columns=["bucket", "places", "words"])
-            yield found.assign(block=block)
-
-    def place_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block, _, documents in _blocks(pairs(batches), _pack):
-            for start in range(0, len(documents), 1000):
-                part = documents[start : start + 1000]
-                yield pd.DataFrame({"block": block, "doc_id": [d for d, _ in part], "places": [p for _, p in part]})
-
-    def encode_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merge, known = _encoding(ranks_path).encode_ordinary, {}
-        for batch in batches:
-            lengths, ids = [], []
-            for words in batch["words"]:
-                words = zstandard.decompress(words).split(b"\xff")
-                if len(known) > REMEMBERED_WORDS:
-                    known = {}
-                for word in words:
-                    if word not in known:
-                        known[word] = np.array(merge(word.decode()), "<u4").tobytes()
-                found = [*map(known.__getitem__, words)]
-                lengths.append(_pack(np.fromiter(map(len, found), np.int64, len(found)) // 4))
-                ids.append(_pack(np.frombuffer(b"".join(found), "<u4")))
-            yield pd.DataFrame({"block": batch["block"], "places": batch["places"], "lengths": lengths, "ids": ids})
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in groupby(_blocks(batches, lambda _: None), itemgetter(0)):
+            for _, places, _, _ in parts:
+                pass
+            bucket, at, words = zip(*_buckets(places))
+            columns = {"bucket": pa.array(bucket, pa.int32()), "places": pa.array(at, pa.binary())}
+            columns |= {"words": pa.array(words, pa.binary()), "block": pa.array([block] * len(bucket), pa.int64())}
+            yield pa.record_batch(columns)
+
+    def place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, doc_ids, packed in _blocks(batches, _pack):
+            yield pa.record_batch({"block": pa.array([block] * len(packed)), "doc_id": doc_ids, "places": packed})
+
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encoded(batches, _encoding(ranks_path).encode_ordinary)
 
     def reassemble(words: pa.Table, documents: pa.Table) -> pa.Table:
+        # Arrow keeps what earlier tasks of this process have freed
+        pa.default_memory_pool().release_unused()
         at, length, ids = (
             np.concatenate([f(_unpack(p)) for p in words[c].to_pylist()]).astype(np.int64)
             for c, f in (("places", np.cumsum), ("lengths", np.asarray), ("ids", np.asarray))
         )
         starts, lengths = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
         starts[at], lengths[at] = np.cumsum(length) - length, length
-        found = []
-        for packed in documents["places"].to_pylist():
-            places = _unpack(packed)
-            sizes = lengths[places]
-            shift = starts[places] - (np.cumsum(sizes) - sizes)
-            found.append(ids[np.repeat(shift, sizes) + np.arange(sizes.sum())].astype(np.int32))
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
-        return pa.table({"doc_id": documents["doc_id"], "ids": lists})
+        lists = []
+        for part in _parts(documents.to_batches()):
+            found = []
+            for places in map(_unpack, part["places"].to_pylist()):
+                sizes = lengths[places]
+                shift = starts[places] - (np.cumsum(sizes) - sizes)
+                found.append(ids[np.repeat(shift, sizes) + np.arange(sizes.sum())].astype(np.int32))
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))))
+        return pa.table({"doc_id": documents["doc_id"], "ids": pa.chunked_array(lists)})
 
     # equal words meet in one task, one bucket after the other; each comes once per block, however frequent
-    listed = rows.mapInPandas(list_words, "bucket int, places binary, words binary, block long")
+    listed = rows.mapInArrow(list_words, "bucket int, places binary, words binary, block long")
     met = listed.repartition("bucket").sortWithinPartitions("bucket")
-    known = met.mapInPandas(encode_words, "block long, places binary, lengths binary, ids binary")
-    placed = rows.mapInPandas(place_words, f"block long, doc_id {id_type}, places binary")
+    known = met.mapInArrow(encode_words, "block long, places binary, lengths binary, ids binary")
+    placed = rows.mapInArrow(place_words, f"block long, doc_id {id_type}, places binary")
     return (
         known.groupBy("block")
         .cogroup(placed.groupBy("block"))
@@ -171,12 +187,18 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
 def decode(df: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     """``df`` with ``decoded``, the bytes of its token ids; null ids give null."""
 
-    @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
+    def joined(lists: pa.Array) -> pa.Array:
         lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
         ends = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
         tokens = _token_bytes(ranks_path).take(lists.flatten())
-        joined = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
-        return pc.if_else(lists.is_null(), pa.scalar(None, pa.binary()), joined)
+        found = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), b"")
+        return pc.if_else(lists.is_null(), pa.scalar(None, pa.binary()), found)
+
+    @F.arrow_udf("binary")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            pa.default_memory_pool().release_unused()
+            for at in range(0, len(lists), PART_ROWS):
+                yield joined(lists[at : at + PART_ROWS])
 
     return df.withColumn("decoded", decoded(ids))

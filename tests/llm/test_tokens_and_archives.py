@@ -3,10 +3,13 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import uuid
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
@@ -60,6 +63,31 @@ def test_the_words_of_a_block_travel_in_few_rows():
     assert [found[place] for place in range(len(words))] == words
 
 
+def test_encoding_remembers_the_words_of_one_bucket_only():
+    listed = [[b"%d-%d" % (bucket, i) for i in range(5000)] for bucket in range(20)]
+    columns = {"block": [0] * 20, "places": [b""] * 20, "bucket": [*range(20)]}
+    batch = pa.record_batch(columns | {"words": [zstandard.compress(b"\xff".join(words)) for words in listed]})
+
+    def peak(batches):
+        tracemalloc.start()
+        for _ in byte_bpe._encoded(batches, lambda word: [len(word)]):
+            pass
+        try:
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak([batch]) < 3 * peak([batch[:1]])
+
+
+def test_placed_texts_leave_before_their_block_ends(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batches = (pa.record_batch({"doc_id": [i], "text": [f"text {i}"]}) for i in range(3))
+    placed = byte_bpe._blocks(batches, byte_bpe._pack)
+    assert next(placed)[2].to_pylist() == [0]
+    assert next(batches)["doc_id"].to_pylist() == [1]
+
+
 def test_decoding_keeps_nulls_and_empty_lists(spark):
     path = f"{FOLDER}/byte_bpe_50k.tiktoken"
     df = spark.createDataFrame([(1, None), (2, []), (3, [64, 65]), (4, None), (5, [66])], "doc_id long, ids array<int>")
